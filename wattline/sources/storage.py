@@ -39,12 +39,6 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def rename_path(spark: SparkSession, source: str, target: str) -> bool:
-    fs, s = _fs_and_path(spark, source)
-    _, t = _fs_and_path(spark, target)
-    return bool(fs.rename(s, t))
-
-
 def staging_path(path: str) -> str:
     """A sibling folder for staging a rewrite of ``path``."""
     return f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"

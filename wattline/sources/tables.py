@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattline.sources.storage import has_data_files, remove_own_path, rename_path, staging_path
+from wattline.sources.storage import has_data_files, remove_own_path, staging_path
 
 
 class SchemaMismatchError(ValueError):
@@ -30,19 +30,34 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def table_scan(spark: SparkSession, path: str, schema: StructType,
-               partition_columns: list[str] | None = None) -> DataFrame:
+def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored layer with its declared schema and column order.
 
-    Storage-only partition columns are read (so filters on them prune
-    folders) and then dropped from the result. A missing table reads as empty.
+    Storage-only partition columns (such as a date folder) are left out of the
+    result; filters on them still prune folders. A missing table reads as empty.
     """
-    extra = [c for c in (partition_columns or []) if c not in schema.fieldNames()]
     if not has_data_files(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.option("mergeSchema", "false").parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]) if not extra else \
-        df.drop(*extra).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def partitioned_scan(spark: SparkSession, path: str, schema: StructType, partition_column: str,
+                     values: list | None = None) -> DataFrame:
+    """Like ``table_scan`` but keeps the partition column, optionally reading
+    only the given partition values (static pruning: other folders are never
+    listed into the scan)."""
+    if not has_data_files(spark, path):
+        return spark.createDataFrame([], schema).withColumn(partition_column, F.lit(None).cast("date"))
+    df = spark.read.option("mergeSchema", "false").parquet(path)
+    if values is not None:
+        known = [v for v in values if v is not None]
+        keep = F.col(partition_column).isin(known) if known else F.lit(False)
+        if len(known) < len(values):
+            keep = keep | F.col(partition_column).isNull()
+        df = df.filter(keep)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != partition_column]
+    return df.select(*cols, F.col(partition_column).cast("date").alias(partition_column))
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
@@ -90,52 +105,49 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     """Replace the table's rows and schema with ``df``.
 
     When ``df`` is computed from the table itself, a direct overwrite would
-    delete its own input; the result is then written to a staging folder first
-    and swapped in.
+    delete its own input before reading it; the result is then written to a
+    staging folder first, and the table is overwritten from that copy.
     """
     spark = df.sparkSession
-    writer_cols = partition_by or []
+    cols = partition_by or []
+
+    def write(frame: DataFrame, target: str) -> None:
+        w = frame.write.mode("overwrite")
+        (w.partitionBy(*cols) if cols else w).parquet(target)
+
     if has_data_files(spark, path) and _reads_from(df, path):
         stage = staging_path(path)
-        w = df.write.mode("overwrite")
-        (w.partitionBy(*writer_cols) if writer_cols else w).parquet(stage)
-        remove_own_path(spark, path)
-        if not rename_path(spark, stage, path):
-            staged = spark.read.parquet(stage)
-            w2 = staged.write.mode("overwrite")
-            (w2.partitionBy(*writer_cols) if writer_cols else w2).parquet(path)
-            remove_own_path(spark, stage)
-        return
-    w = df.write.mode("overwrite")
-    (w.partitionBy(*writer_cols) if writer_cols else w).parquet(path)
+        write(df, stage)
+        write(spark.read.schema(df.schema).parquet(stage), path)
+        remove_own_path(spark, stage)
+    else:
+        write(df, path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Rewrite only the partitions present in ``df``; all others stay as stored.
 
-    ``df`` usually reads the table (old rows of the touched partitions), so it
-    is staged first; the dynamic overwrite then reads only the staging copy.
+    ``df`` may read the very partitions it replaces: a dynamic partition
+    overwrite writes its files to a job staging folder and swaps each touched
+    partition in only when the job commits, after every task has read its
+    input. A failed job leaves the table as it was.
     """
-    spark = df.sparkSession
-    stage = staging_path(path)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
-    staged = spark.read.parquet(stage)
-    (staged.select(*df.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_by).parquet(path))
-    remove_own_path(spark, stage)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(path))
 
 
 def append_new_rows(rows: DataFrame, path: str, schema: StructType) -> None:
     """Append the rows not stored yet, as a multiset: a row occurring n times in
     ``rows`` and m times in the table is appended max(n - m, 0) times, so true
-    repeats are kept and rerunning the same input adds nothing."""
-    spark = rows.sparkSession
-    stored = table_scan(spark, path, schema)
-    new = rows.select(*schema.fieldNames()).exceptAll(stored)
-    if has_data_files(spark, path):
-        stage = staging_path(path)
-        new.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).write.mode("append").parquet(path)
-        remove_own_path(spark, stage)
-    else:
-        new.write.mode("append").parquet(path)
+    repeats are kept and rerunning the same input adds nothing.
+
+    An append never deletes, and the scan of the stored rows is planned before
+    the new files appear, so no staging copy is needed.
+    """
+    stored = table_scan(rows.sparkSession, path, schema)
+    rows.select(*schema.fieldNames()).exceptAll(stored).write.mode("append").parquet(path)
+
+
+def append_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Append rows to a partitioned table (appends never remove stored files)."""
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
