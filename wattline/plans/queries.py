@@ -408,3 +408,20 @@ def run_audit(spark: SparkSession, root: str, run_id: str = "run-0001", environm
     wh = _warehouse(spark, "run_audit")
     return jobs.audited_curation(spark, Layers(spark, root).bronze, wh, jobs.PIPELINE_NAME, run_id, environment,
                                  stepping_clock())
+
+
+# ------------------------------------------------------------------ models
+
+def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from wattline.operators import models
+    return models.consumption_forecast(Layers(spark, root).kpis)
+
+
+def reading_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    from wattline.operators import models
+    return models.reading_anomaly_flags(Layers(spark, root).silver)
+
+
+def meter_load_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from wattline.operators import models
+    return models.meter_load_clusters(Layers(spark, root).fact)
