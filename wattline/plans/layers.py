@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import curate, dimensions, measures
+from wattline.session import configure
 from wattline.sources.tables import read_input
 
 
 class Layers:
     def __init__(self, spark: SparkSession, root: str, first_version_start: dt.date = dimensions.DEFAULT_FIRST_VERSION_START):
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.first_version_start = first_version_start
 

@@ -16,6 +16,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A union keeps its inputs' hash partitioning only while both sides have
+    # the same partition count; adaptive coalescing can change one side, so
+    # the union re-shuffles instead.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -36,6 +40,20 @@ def build_session(master: str | None = None, app_name: str = "wattline", shuffle
     return builder.getOrCreate()
 
 
+# Settings that can be changed on a running session (the others are fixed at start).
+RUNTIME_SETTINGS = {k: SESSION_SETTINGS[k] for k in (
+    "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled",
+    "spark.sql.adaptive.skewJoin.enabled", "spark.sql.unionOutputPartitioning")}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply wattline's runtime settings to a session created elsewhere."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
