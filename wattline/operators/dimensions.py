@@ -104,6 +104,15 @@ def fact_readings(silver: DataFrame, dimension: DataFrame) -> DataFrame:
     return with_time_attributes(silver.join(lookup, "meter_id", "left")).select(*FACT_COLUMNS)
 
 
+def fact_with_own_dimension(silver: DataFrame) -> DataFrame:
+    """The reading fact when the meter dimension is ``dim_meter`` of this same
+    silver: that dimension holds exactly one current row for every silver
+    meter, keyed by XXH64(meter_id), so the lookup is the key function itself.
+    Same rows as ``fact_readings(silver, dim_meter(silver))`` without a second
+    pass over silver or a join of the reading table."""
+    return with_time_attributes(silver).withColumn("meter_key", meter_key("meter_id")).select(*FACT_COLUMNS)
+
+
 def star_join(fact: DataFrame, dates: DataFrame, meters: DataFrame) -> DataFrame:
     """Each fact row with its date attributes and its meter's dimension region.
 

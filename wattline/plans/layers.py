@@ -14,15 +14,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import curate, dimensions, measures
-from wattline.session import configure
+from wattline.schemas import SILVER_SCHEMA
+from wattline.session import configure, new_work_dir
 from wattline.sources.tables import read_input
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, root: str, first_version_start: dt.date = dimensions.DEFAULT_FIRST_VERSION_START):
+    """``stored=True`` writes silver once (Parquet, below the shared checkpoint
+    root) and reads it back, for reports that use silver in several branches:
+    each branch then scans the stored rows with column pruning instead of
+    repeating the parse and the deduplication shuffle over the raw input."""
+
+    def __init__(self, spark: SparkSession, root: str,
+                 first_version_start: dt.date = dimensions.DEFAULT_FIRST_VERSION_START, stored: bool = False):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.first_version_start = first_version_start
+        self.stored = stored
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.root, name)
@@ -37,7 +45,12 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return curate.keep_latest(self.classified)
+        silver = curate.keep_latest(self.classified)
+        if not self.stored:
+            return silver
+        path = new_work_dir(self.spark, "silver")
+        silver.write.parquet(path)
+        return self.spark.read.schema(SILVER_SCHEMA).parquet(path)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -47,13 +60,20 @@ class Layers:
     def dim_meter(self) -> DataFrame:
         return dimensions.dim_meter(self.silver, self.first_version_start)
 
+    @cached_property
+    def date_bounds(self) -> DataFrame:
+        """First and last reading date of silver. Silver holds exactly the keys
+        of the VALID rows, so the bounds are taken from those rows directly,
+        before the deduplication shuffle."""
+        return dimensions.date_bounds(self.silver if self.stored else curate.valid_rows(self.classified))
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.dim_date(self.silver)
+        return dimensions.calendar(self.date_bounds)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return dimensions.fact_readings(self.silver, self.dim_meter)
+        return dimensions.fact_with_own_dimension(self.silver)
 
     @cached_property
     def kpis(self) -> DataFrame:

@@ -43,7 +43,7 @@ def time_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.date_bounds(Layers(spark, root).silver)
+    return Layers(spark, root).date_bounds
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -67,12 +67,12 @@ def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return dimensions.star_join(L.fact, L.dim_date, L.dim_meter)
 
 
 def point_in_time_fact(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return dimensions.point_in_time_fact(L.silver, L.table("meter_versions"))
 
 
@@ -89,7 +89,7 @@ def region_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_energy(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return measures.total_energy(dimensions.star_join(L.fact, L.dim_date, L.dim_meter))
 
 
@@ -114,12 +114,12 @@ def meter_average_consumption(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reading_completeness(spark: SparkSession, root: str, expected: int = 24) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return measures.reading_completeness(L.dim_meter, L.dim_date, L.fact, expected)
 
 
 def hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return measures.hourly_load_profile(L.fact, L.dim_date)
 
 
@@ -164,7 +164,7 @@ def quality_gate(spark: SparkSession, root: str, thresholds: quality.QualityThre
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return quality.layer_counts({
         "bronze": L.bronze, "silver": L.silver, "quarantine": L.quarantine, "dim_meter": L.dim_meter,
         "dim_date": L.dim_date, "fact_energy": L.fact, "energy_daily_kpis": L.kpis,
@@ -172,7 +172,7 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_contract_checks(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return quality.data_contract_checks(L.silver, L.fact, L.table("meter_versions"), L.table("meter_accounts"),
                                         L.table("billing_statements"))
 
@@ -199,12 +199,12 @@ def effective_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return billing.daily_revenue(L.silver, L.table("meter_accounts"), L.table("tariffs"))
 
 
 def monthly_revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return billing.monthly_revenue_by_segment(L.silver, L.table("meter_accounts"), L.table("tariffs"))
 
 
@@ -214,7 +214,7 @@ def billing_variance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unbilled_consumption(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return billing.unbilled_consumption(L.silver, L.table("meter_accounts"), L.table("billing_statements"))
 
 
@@ -259,7 +259,7 @@ def fact_upsert_source(L: Layers) -> DataFrame:
 
 
 def kpi_upsert(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root)
+    L = Layers(spark, root, stored=True)
     return merges.kpi_upsert(L.kpis, measures.daily_kpis(fact_upsert_source(L)))
 
 
