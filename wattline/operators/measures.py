@@ -143,3 +143,29 @@ def top_meters_per_region(fact: DataFrame, k: int = 10) -> DataFrame:
     return (totals.withColumn("rank", F.row_number().over(w))
                   .filter(F.col("rank") <= k)
                   .select("region", F.col("rank").cast("int"), "meter_id", "total_kwh"))
+
+
+def meter_region_changes(fact: DataFrame) -> DataFrame:
+    """Region moves seen in the readings: per meter and reading day, the region
+    of its latest reading; a change is a day whose region differs from the
+    meter's previous reading day. The per-day reduction is a map-side
+    combined aggregate, so the window runs over reading days, not readings."""
+    last = F.max(F.struct("reading_timestamp", "region"))
+    daily = (fact.groupBy("meter_id", "date_key").agg(last.alias("_l"))
+                 .select("meter_id", "date_key", F.col("_l.region").alias("region")))
+    w = Window.partitionBy("meter_id").orderBy("date_key")
+    return (daily.withColumn("from_region", F.lag("region").over(w))
+                 .filter(F.col("from_region").isNotNull() & (F.col("from_region") != F.col("region")))
+                 .select("meter_id", F.col("date_key").alias("change_date"), "from_region",
+                         F.col("region").alias("to_region")))
+
+
+def source_system_daily_mix(fact: DataFrame) -> DataFrame:
+    """Readings and kWh per day and origin system, with the system's share of
+    the day's readings."""
+    per = (fact.groupBy("date_key", "source_system")
+               .agg(F.count(F.lit(1)).alias("reading_count"), F.sum("energy_kwh").alias("total_kwh")))
+    day = fact.groupBy("date_key").agg(F.count(F.lit(1)).alias("_day"))
+    return (per.join(day, "date_key")
+               .select("date_key", "source_system", "reading_count", "total_kwh",
+                       (F.col("reading_count") / F.col("_day")).alias("reading_share")))

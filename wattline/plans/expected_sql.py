@@ -280,6 +280,15 @@ cur AS (SELECT meter_id, arg_max(region, (effective_from, meter_key)) AS region
         FROM meter_versions WHERE is_current GROUP BY meter_id)
 SELECT i.meter_id, i.region FROM incoming i LEFT JOIN cur c ON c.meter_id = i.meter_id
 WHERE c.meter_id IS NULL OR i.region IS DISTINCT FROM c.region"""
+METER_REGION_CHANGES_SQL = _with("""
+SELECT meter_id, date_key AS change_date, from_region, region AS to_region FROM (
+  SELECT meter_id, date_key, region, lag(region) OVER (PARTITION BY meter_id ORDER BY date_key) AS from_region
+  FROM (SELECT meter_id, date_key, arg_max(region, (reading_timestamp, region)) AS region FROM fact GROUP BY ALL))
+WHERE from_region IS NOT NULL AND from_region <> region""")
+SOURCE_SYSTEM_DAILY_MIX_SQL = _with("""
+SELECT date_key, source_system, CAST(count(*) AS BIGINT) AS reading_count, sum(energy_kwh) AS total_kwh,
+       count(*) / sum(count(*)) OVER (PARTITION BY date_key) AS reading_share
+FROM fact GROUP BY date_key, source_system""")
 
 ALL: dict[str, str] = {
     "standardize": STANDARDIZE_SQL,
@@ -322,4 +331,6 @@ ALL: dict[str, str] = {
     "weather_enriched_kpis": WEATHER_ENRICHED_KPIS_SQL,
     "point_in_time_fact": POINT_IN_TIME_FACT_SQL,
     "scd2_changes": SCD2_CHANGES_SQL,
+    "meter_region_changes": METER_REGION_CHANGES_SQL,
+    "source_system_daily_mix": SOURCE_SYSTEM_DAILY_MIX_SQL,
 }

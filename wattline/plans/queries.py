@@ -425,3 +425,11 @@ def reading_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
 def meter_load_clusters(spark: SparkSession, root: str) -> DataFrame:
     from wattline.operators import models
     return models.meter_load_clusters(Layers(spark, root).fact)
+
+
+def meter_region_changes(spark: SparkSession, root: str) -> DataFrame:
+    return measures.meter_region_changes(Layers(spark, root).fact)
+
+
+def source_system_daily_mix(spark: SparkSession, root: str) -> DataFrame:
+    return measures.source_system_daily_mix(Layers(spark, root, stored=True).fact)
