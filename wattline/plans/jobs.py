@@ -113,8 +113,15 @@ def _with_ingest_date(rows: DataFrame) -> DataFrame:
     return rows.select(*SILVER_COLUMNS).withColumn("ingest_date", utc_date("ingested_at"))
 
 
+def _by_day(df: DataFrame, day: str) -> DataFrame:
+    """Rows clustered by their date partition, then meter and reading time."""
+    return tables.clustered(df, [day], READING_KEYS)
+
+
 def store_silver(silver: DataFrame, wh: Warehouse, observation: Observation | None = None) -> None:
-    rows = _with_reading_date(silver)
+    # The observation sits above the range repartition, whose sampling pass
+    # would otherwise be counted too.
+    rows = _by_day(_with_reading_date(silver), "reading_date")
     if observation is not None:
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     tables.overwrite_table(rows, wh.silver, ["reading_date"])
@@ -128,7 +135,7 @@ def append_quarantine(rejected: DataFrame, wh: Warehouse, ingest_days: list | No
     days = distinct_values(rows, "ingest_date") if ingest_days is None else ingest_days
     stored = tables.partitioned_scan(spark, wh.quarantine, SILVER_SCHEMA, "ingest_date", days)
     new = rows.exceptAll(stored.select(*rows.columns))
-    tables.append_partitions(new, wh.quarantine, ["ingest_date"])
+    tables.append_partitions(_by_day(new, "ingest_date"), wh.quarantine, ["ingest_date"])
 
 
 def distinct_values(df: DataFrame, column: str) -> list:
@@ -205,9 +212,10 @@ def gold_model_job(spark: SparkSession, silver: DataFrame, wh: Warehouse,
     store("dim_meter", dimensions.dim_meter(silver, first_version_start), wh.dim_meter)
     meters = tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)
     store("dim_date", dimensions.dim_date(silver), wh.dim_date)
-    store("fact_energy", dimensions.fact_readings(silver, meters), wh.fact, ["date_key"])
+    store("fact_energy", _by_day(dimensions.fact_readings(silver, meters), "date_key"), wh.fact, ["date_key"])
     fact = read_fact(spark, wh)
-    store("energy_daily_kpis", measures.daily_kpis(fact), wh.kpis, ["date_key"])
+    store("energy_daily_kpis", tables.clustered(measures.daily_kpis(fact), ["date_key"], ["region"]), wh.kpis,
+          ["date_key"])
     return GoldResult(measures.kpi_report(read_kpis(spark, wh)), counts)
 
 
@@ -228,7 +236,7 @@ def merge_silver(spark: SparkSession, source: DataFrame, wh: Warehouse, days: li
         return
     target = tables.partitioned_scan(spark, wh.silver, SILVER_SCHEMA, "reading_date", days)
     merged = merges.upsert_newer(target.select(*src.columns), src, READING_KEYS + ["reading_date"])
-    tables.replace_partitions(merged, wh.silver, ["reading_date"])
+    tables.replace_partitions(_by_day(merged, "reading_date"), wh.silver, ["reading_date"])
 
 
 def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse, days: list | None = None) -> list:
@@ -238,7 +246,7 @@ def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse, days:
         return days
     target = tables.partitioned_scan(spark, wh.fact, FACT_SCHEMA, "date_key", days)
     merged = merges.upsert_newer(target.select(*FACT_COLUMNS), source_fact, READING_KEYS + ["date_key"])
-    tables.replace_partitions(merged, wh.fact, ["date_key"])
+    tables.replace_partitions(_by_day(merged, "date_key"), wh.fact, ["date_key"])
     return days
 
 
@@ -247,7 +255,8 @@ def refresh_kpis(spark: SparkSession, wh: Warehouse, days: list) -> None:
     if not days:
         return
     fact = tables.partitioned_scan(spark, wh.fact, FACT_SCHEMA, "date_key", days)
-    tables.replace_partitions(measures.daily_kpis(fact), wh.kpis, ["date_key"])
+    kpis = tables.clustered(measures.daily_kpis(fact), ["date_key"], ["region"])
+    tables.replace_partitions(kpis, wh.kpis, ["date_key"])
 
 
 def touched_days(classified: DataFrame) -> tuple[list, list]:

@@ -124,6 +124,15 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
         write(df, path)
 
 
+def clustered(df: DataFrame, partition_by: list[str], within: list[str]) -> DataFrame:
+    """Range-partition rows by (partition columns, then ``within``) before a
+    partitioned write. Each task then writes a contiguous range: a few files
+    per date folder instead of one per task and date, sorted by ``within`` so
+    Parquet min/max statistics prune on those columns too. The range includes
+    the row key, so a hot day or meter still splits across tasks."""
+    return df.repartitionByRange(*partition_by, *within)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Rewrite only the partitions present in ``df``; all others stay as stored.
 
