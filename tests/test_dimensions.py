@@ -3,8 +3,6 @@ version lookups."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from wattline.operators import dimensions
 from wattline.schemas import DIM_DATE_COLUMNS, SILVER_SCHEMA
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wattline.functions.keys import meter_key
 from wattline.functions.timeparts import utc_date
 from wattline.operators import curate, dimensions, measures, merges, quality, scd2
-from wattline.schemas import (AUDIT_SCHEMA, DIM_DATE_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
+from wattline.schemas import (AUDIT_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
                               KPI_SCHEMA, READING_KEYS, SILVER_COLUMNS, SILVER_SCHEMA)
 from wattline.sources import files, tables
 

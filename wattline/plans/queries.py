@@ -11,11 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattline.operators import billing, curate, dimensions, measures, merges, quality, scd2, sketches, timeseries
+from wattline.operators import (billing, curate, dimensions, measures, merges, models, quality, scd2, sketches,
+                                timeseries)
+from wattline.plans import jobs
+from wattline.plans.jobs import Warehouse
 from wattline.plans.layers import Layers
-from wattline.schemas import BRONZE_COLUMNS, READING_KEYS, SILVER_COLUMNS
+from wattline.schemas import BRONZE_COLUMNS, DIM_METER_SCHEMA, READING_KEYS, SILVER_COLUMNS
+from wattline.session import new_work_dir
+from wattline.sources import tables
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
@@ -252,10 +256,7 @@ def change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_upsert_source(L: Layers) -> DataFrame:
     """The correction batch as fact rows keyed by XXH64(meter_id)."""
-    from wattline.functions.keys import meter_key
-    from wattline.schemas import FACT_COLUMNS
-    return dimensions.with_time_attributes(L.updates_source).withColumn("meter_key", meter_key("meter_id")) \
-        .select(*FACT_COLUMNS)
+    return jobs.batch_fact_rows(L.updates_source)
 
 
 def kpi_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -266,13 +267,10 @@ def kpi_upsert(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ stored jobs
 
 def _warehouse(spark: SparkSession, name: str):
-    from wattline.plans.jobs import Warehouse
-    from wattline.session import new_work_dir
     return Warehouse(new_work_dir(spark, name))
 
 
 def _stored_curation(spark: SparkSession, root: str, name: str):
-    from wattline.plans import jobs
     wh = _warehouse(spark, name)
     jobs.silver_curation_job(spark, Layers(spark, root).bronze, wh)
     return wh
@@ -280,21 +278,18 @@ def _stored_curation(spark: SparkSession, root: str, name: str):
 
 def silver_curation_job(spark: SparkSession, root: str) -> DataFrame:
     """Curate all raw readings into stored silver and quarantine; returns silver."""
-    from wattline.plans import jobs
     wh = _warehouse(spark, "silver_curation")
     return jobs.silver_curation_job(spark, Layers(spark, root).bronze, wh).silver
 
 
 def gold_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the star schema from stored silver; returns KPIs in report order."""
-    from wattline.plans import jobs
     wh = _stored_curation(spark, root, "gold_model")
     return jobs.gold_model_job(spark, jobs.read_silver(spark, wh), wh).report
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """Store silver partitioned by reading date and read it back with its declared schema."""
-    from wattline.plans import jobs
     wh = _warehouse(spark, "table_scan")
     jobs.store_silver(Layers(spark, root).silver, wh)
     return jobs.read_silver(spark, wh)
@@ -302,7 +297,6 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_sink(spark: SparkSession, root: str) -> DataFrame:
     """Append the rejected rows to an empty quarantine twice; the rerun adds nothing."""
-    from wattline.plans import jobs
     wh = _warehouse(spark, "quarantine_sink")
     rejected = Layers(spark, root).quarantine
     jobs.append_quarantine(rejected, wh)
@@ -311,7 +305,6 @@ def quarantine_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _silver_and_gold(spark: SparkSession, root: str, name: str):
-    from wattline.plans import jobs
     wh = _stored_curation(spark, root, name)
     jobs.gold_model_job(spark, jobs.read_silver(spark, wh), wh)
     return wh
@@ -319,7 +312,6 @@ def _silver_and_gold(spark: SparkSession, root: str, name: str):
 
 def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the correction batch into stored silver; returns the stored table."""
-    from wattline.plans import jobs
     wh = _warehouse(spark, "silver_upsert")
     L = Layers(spark, root)
     jobs.store_silver(L.silver, wh)
@@ -329,7 +321,6 @@ def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the correction batch's fact rows into the stored fact."""
-    from wattline.plans import jobs
     wh = _silver_and_gold(spark, root, "fact_upsert")
     jobs.merge_fact(spark, jobs.batch_fact_rows(Layers(spark, root).updates_source), wh)
     return jobs.read_fact(spark, wh)
@@ -337,7 +328,6 @@ def fact_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Merge the batch into the stored fact and rewrite only its KPI dates."""
-    from wattline.plans import jobs
     wh = _silver_and_gold(spark, root, "kpi_refresh")
     days = jobs.merge_fact(spark, jobs.batch_fact_rows(Layers(spark, root).updates_source), wh)
     jobs.refresh_kpis(spark, wh, days)
@@ -347,7 +337,6 @@ def kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
 def incremental_update_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the correction batch to stored silver, fact and KPIs (twice: the
     replay must change nothing); returns the KPI table."""
-    from wattline.plans import jobs
     wh = _silver_and_gold(spark, root, "incremental_update")
     batch = Layers(spark, root).table("reading_updates")
     jobs.incremental_update_job(spark, batch, wh)
@@ -356,23 +345,18 @@ def incremental_update_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
     """Feed corrections of quarantined readings back into stored silver."""
-    from wattline.plans import jobs
     wh = _stored_curation(spark, root, "quarantine_replay")
     return jobs.quarantine_replay(spark, Layers(spark, root).table("reading_updates"), wh)
 
 
 def replay_daily_batches(spark: SparkSession, root: str) -> DataFrame:
     """Process the raw readings day by day of ingestion; returns the final KPIs."""
-    from wattline.plans import jobs
     wh = _warehouse(spark, "replay_daily")
     return jobs.replay_daily_batches(spark, Layers(spark, root).bronze, wh)
 
 
 def scd2_apply(spark: SparkSession, root: str, change_date: dt.date = scd2.DEFAULT_CHANGE_DATE) -> DataFrame:
     """Expire changed meters and add their new versions at ``change_date``; stored and returned."""
-    from wattline.plans import jobs
-    from wattline.schemas import DIM_METER_SCHEMA
-    from wattline.sources import tables
     wh = _warehouse(spark, "scd2_apply")
     L = Layers(spark, root)
     versions = L.table("meter_versions")
@@ -383,7 +367,6 @@ def scd2_apply(spark: SparkSession, root: str, change_date: dt.date = scd2.DEFAU
 
 def meter_scd2_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the whole attribute feed in as_of order to the stored dimension."""
-    from wattline.plans import jobs
     wh = _warehouse(spark, "meter_scd2")
     L = Layers(spark, root)
     return jobs.meter_scd2_job(spark, L.table("meter_versions"), L.table("meter_changes"), wh)
@@ -404,7 +387,6 @@ def stepping_clock(start: dt.datetime = AUDIT_CLOCK_START, step: dt.timedelta =
 
 def run_audit(spark: SparkSession, root: str, run_id: str = "run-0001", environment: str = "dev") -> DataFrame:
     """Run the curation with an injected clock and return the audit table."""
-    from wattline.plans import jobs
     wh = _warehouse(spark, "run_audit")
     return jobs.audited_curation(spark, Layers(spark, root).bronze, wh, jobs.PIPELINE_NAME, run_id, environment,
                                  stepping_clock())
@@ -413,17 +395,14 @@ def run_audit(spark: SparkSession, root: str, run_id: str = "run-0001", environm
 # ------------------------------------------------------------------ models
 
 def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
-    from wattline.operators import models
     return models.consumption_forecast(Layers(spark, root).kpis)
 
 
 def reading_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
-    from wattline.operators import models
     return models.reading_anomaly_flags(Layers(spark, root).silver)
 
 
 def meter_load_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from wattline.operators import models
     return models.meter_load_clusters(Layers(spark, root).fact)
 
 
