@@ -32,6 +32,8 @@ from wattline.schemas import (AUDIT_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT
 from wattline.sources import files, tables
 
 PIPELINE_NAME = "energy_daily_pipeline"
+# Stands for a missing ingestion day inside collected day sets.
+NO_DAY = dt.date(1, 1, 1)
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 
 
@@ -181,10 +183,14 @@ def silver_curation_job(spark: SparkSession, bronze: DataFrame, wh: Warehouse,
     distinct keys) and the silver count is observed during its write.
     """
     classified = curate.classify_rows(curate.standardize(bronze))
-    metrics = quality.quality_metrics(classified, keys or READING_KEYS).first().asDict()
+    rejected_days = F.collect_set(F.when(F.col("dq_status") == curate.REJECTED,
+                                         F.coalesce(utc_date("ingested_at"), F.lit(NO_DAY.isoformat()).cast("date")))).alias("_days")
+    metrics = quality.quality_metrics(classified, keys or READING_KEYS, [rejected_days]).first().asDict()
+    ingest_days = [None if d == NO_DAY else d for d in metrics.pop("_days")]
     obs = Observation("silver_rows")
     store_silver(curate.keep_latest(classified), wh, obs)
-    append_quarantine(curate.rejected_rows(classified), wh)
+    if ingest_days:
+        append_quarantine(curate.rejected_rows(classified), wh, ingest_days)
     silver = read_silver(spark, wh)
     return CurationResult(int(metrics["total_rows"]), int(obs.get["rows"]), int(metrics["rejected_rows"]),
                           silver, read_quarantine(spark, wh), measures.region_totals(silver), metrics)
@@ -265,9 +271,8 @@ def touched_days(classified: DataFrame) -> tuple[list, list]:
     valid = F.col("dq_status") == curate.VALID
     row = classified.agg(
         F.collect_set(F.when(valid, utc_date("reading_timestamp"))).alias("r"),
-        F.collect_set(F.when(~valid, F.coalesce(utc_date("ingested_at"), F.lit("0001-01-01").cast("date"))))
-        .alias("i")).first()
-    ingest = [None if d == dt.date(1, 1, 1) else d for d in row["i"]]
+        F.collect_set(F.when(~valid, F.coalesce(utc_date("ingested_at"), F.lit(NO_DAY.isoformat()).cast("date")))).alias("i")).first()
+    ingest = [None if d == NO_DAY else d for d in row["i"]]
     return sorted(row["r"]), ingest
 
 
