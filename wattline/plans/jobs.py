@@ -116,7 +116,12 @@ def _with_ingest_date(rows: DataFrame) -> DataFrame:
 
 
 def _by_day(df: DataFrame, day: str) -> DataFrame:
-    """Rows clustered by their date partition, then meter and reading time."""
+    """Rows clustered by their date partition, then meter and reading time.
+
+    Used for full-table writes. Incremental rewrites of a few days write
+    straight from their merge shuffle, which adaptive execution coalesces to
+    few tasks; a range repartition would add a sampling pass per batch.
+    """
     return tables.clustered(df, [day], READING_KEYS)
 
 
@@ -137,7 +142,7 @@ def append_quarantine(rejected: DataFrame, wh: Warehouse, ingest_days: list | No
     days = distinct_values(rows, "ingest_date") if ingest_days is None else ingest_days
     stored = tables.partitioned_scan(spark, wh.quarantine, SILVER_SCHEMA, "ingest_date", days)
     new = rows.exceptAll(stored.select(*rows.columns))
-    tables.append_partitions(_by_day(new, "ingest_date"), wh.quarantine, ["ingest_date"])
+    tables.append_partitions(new, wh.quarantine, ["ingest_date"])
 
 
 def distinct_values(df: DataFrame, column: str) -> list:
@@ -242,7 +247,7 @@ def merge_silver(spark: SparkSession, source: DataFrame, wh: Warehouse, days: li
         return
     target = tables.partitioned_scan(spark, wh.silver, SILVER_SCHEMA, "reading_date", days)
     merged = merges.upsert_newer(target.select(*src.columns), src, READING_KEYS + ["reading_date"])
-    tables.replace_partitions(_by_day(merged, "reading_date"), wh.silver, ["reading_date"])
+    tables.replace_partitions(merged, wh.silver, ["reading_date"])
 
 
 def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse, days: list | None = None) -> list:
@@ -252,7 +257,7 @@ def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse, days:
         return days
     target = tables.partitioned_scan(spark, wh.fact, FACT_SCHEMA, "date_key", days)
     merged = merges.upsert_newer(target.select(*FACT_COLUMNS), source_fact, READING_KEYS + ["date_key"])
-    tables.replace_partitions(_by_day(merged, "date_key"), wh.fact, ["date_key"])
+    tables.replace_partitions(merged, wh.fact, ["date_key"])
     return days
 
 
@@ -261,8 +266,7 @@ def refresh_kpis(spark: SparkSession, wh: Warehouse, days: list) -> None:
     if not days:
         return
     fact = tables.partitioned_scan(spark, wh.fact, FACT_SCHEMA, "date_key", days)
-    kpis = tables.clustered(measures.daily_kpis(fact), ["date_key"], ["region"])
-    tables.replace_partitions(kpis, wh.kpis, ["date_key"])
+    tables.replace_partitions(measures.daily_kpis(fact), wh.kpis, ["date_key"])
 
 
 def touched_days(classified: DataFrame) -> tuple[list, list]:
