@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
+import zipfile
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every wattline job relies on: UTC wall clock for anything printed,
@@ -46,8 +50,27 @@ RUNTIME_SETTINGS = {k: SESSION_SETTINGS[k] for k in (
     "spark.sql.adaptive.skewJoin.enabled", "spark.sql.unionOutputPartitioning")}
 
 
+_shared_with: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, also where it is not installed.
+
+    Sends its modules once per context, through Spark's own file distribution.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context not in _shared_with:
+        archive = f"{tempfile.mkdtemp(prefix='wattline-package-')}/wattline-modules.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for module in sorted(package.rglob("*.py")):
+                out.write(module, module.relative_to(package.parent))
+        context.addPyFile(archive)
+        _shared_with.add(context)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply wattline's runtime settings to a session created elsewhere."""
+    """Apply wattline's runtime settings to a session created elsewhere and share the package with its workers."""
+    share_package(spark)
     for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
