@@ -165,8 +165,9 @@ def _draw_slots(spark, sources: pd.DataFrame, shard_slots: int, seed: int) -> Da
                  pa.array(permuted(order % size, size, key))], names=["shard", "slot", "place", "block"])
 
     before = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    return (draws.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-            .mapInArrow(expand, "shard long, slot long, place int, block long"))
+    # Stored, so that later joins know its size: it is far larger than the table of draws that it comes from.
+    return stored(draws.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
+                  .mapInArrow(expand, "shard long, slot long, place int, block long"), "mix-slots")
 
 
 def taken_words(mix: Mix) -> DataFrame:
