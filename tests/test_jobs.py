@@ -47,6 +47,89 @@ def test_overwrite_from_the_table_itself_keeps_new_rows(spark, tmp_path):
     assert sorted(x.id for x in spark.read.parquet(path).collect()) == [10, 11, 12, 13, 14]
 
 
+@pytest.mark.parametrize("spelling", ["{}", "file:{}", "{}/", "//{}", "relative"])
+def test_overwrite_notices_its_own_table_however_the_path_is_written(spark, tmp_path, spelling):
+    import os
+    path = str(tmp_path / "my table")
+    tables.overwrite_table(spark.range(5), path)
+    written = os.path.relpath(path) if spelling == "relative" else spelling.format(path)
+    tables.overwrite_table(spark.read.parquet(path).withColumn("id", F.col("id") + 10), written)
+    assert sorted(x.id for x in spark.read.parquet(path).collect()) == [10, 11, 12, 13, 14]
+
+
+def files_of(path):
+    return {str(f) for f in path.rglob("*.parquet")}
+
+
+def test_upsert_appends_accepted_rows_only_and_compaction_keeps_them(spark, wh, tmp_path):
+    day = dt.datetime(2025, 1, 2)
+    base = [r(f"M{i}", "2025-01-01 00:00:00", "1.0", day) for i in range(50)]
+    jobs.gold_model_job(spark, jobs.silver_curation_job(spark, raw(spark, base), wh).silver, wh)
+    before = files_of(tmp_path / "warehouse" / "silver") | files_of(tmp_path / "warehouse" / "fact_energy")
+    batch = raw(spark, [r("M1", "2025-01-01 00:00:00", "7.0", day + dt.timedelta(days=1)),
+                        r("M2", "2025-01-01 00:00:00", "8.0", day), r("M3", "2025-01-01 00:00:00", "9.0", None),
+                        r("NEW", "2025-01-05 00:00:00", "2.0", day)])
+    for _ in range(2):  # the second run changes nothing
+        jobs.incremental_update_job(spark, batch, wh)
+        assert spark.read.parquet(wh.silver + "_changes").count() == 2
+        assert spark.read.parquet(wh.fact + "_changes").count() == 2
+    assert before <= files_of(tmp_path / "warehouse")
+    fact = jobs.read_fact(spark, wh)
+    assert {x.meter_id: x.energy_kwh for x in fact.collect() if x.energy_kwh != 1.0} == {"M1": 7.0, "NEW": 2.0}
+    dates, meters = spark.read.parquet(wh.dim_date), spark.read.parquet(wh.dim_meter)
+    assert fact.join(dates, "date_key").join(meters, "meter_key").count() == fact.count() == 51
+    silver = spark_result(jobs.read_silver(spark, wh))
+    jobs.compact(spark, wh)
+    assert spark.read.parquet(wh.silver + "_changes").count() == 0
+    assert compare(spark_result(jobs.read_silver(spark, wh)), silver) == []
+
+
+def test_null_ingestion_time_is_never_replaced(spark, wh):
+    for kwh, at in (("1.0", None), ("2.0", dt.datetime(2025, 1, 2)), ("3.0", None)):
+        jobs.incremental_update_job(spark, raw(spark, [r("M1", "2025-01-01 00:00:00", kwh, at)]), wh)
+    assert [x.energy_kwh for x in jobs.read_silver(spark, wh).collect()] == [1.0]
+
+
+@pytest.mark.parametrize("broken,layers", [("bronze_ingest_job", ["bronze"]), ("silver_curation_job", ["bronze", "silver"]),
+                                           ("gold_model_job", ["bronze", "gold", "silver"])])
+def test_a_failed_layer_leaves_an_audit_row(spark, wh, tmp_path, monkeypatch, broken, layers):
+    (tmp_path / "export.csv").write_text("meter_id,reading_timestamp,region,energy_kwh\nMTR1,2026-08-01 00:00:00,north,1\n")
+
+    def fail(*_):
+        raise RuntimeError("disk full")
+
+    monkeypatch.setattr(jobs, broken, fail)
+    with pytest.raises(RuntimeError, match="disk full"):
+        jobs.daily_energy_job(spark, str(tmp_path / "export.csv"), wh, "run-1", "dev", dt.datetime(2026, 8, 2))
+    rows = sorted(jobs.read_audit(spark, wh).collect(), key=lambda a: a.layer)
+    assert [a.layer for a in rows] == layers
+    assert [(a.layer, a.error_message) for a in rows if a.status == "FAILED"] == [
+        ({"bronze_ingest_job": "bronze", "silver_curation_job": "silver"}.get(broken, "gold"), "disk full")]
+
+
+@pytest.mark.parametrize("dies_after", ["append_quarantine", "merge_silver"])
+def test_ingest_batch_that_dies_half_way_counts_once(spark, wh, tmp_path, monkeypatch, dies_after):
+    from wattline.streaming import jobs as streaming
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A made-up export with one good line and one negative reading.
+    (landing / "export_1.csv").write_text("meter_id,reading_timestamp,region,energy_kwh\n"
+                                          "MTR1,2026-08-01 00:00:00,north,1\nMTR2,2026-08-01 00:00:00,north,-1\n")
+    run = lambda: streaming.incremental_file_ingest(spark, str(landing), wh, str(tmp_path / "checkpoint"))
+    step = getattr(jobs, dies_after)
+
+    def die(*args, **kwargs):
+        step(*args, **kwargs)
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, dies_after, die)
+        with pytest.raises(Exception, match="executor lost"):
+            run()
+    assert run().count() == 1
+    assert jobs.read_quarantine(spark, wh).count() == 1
+
+
 def test_quarantine_rerun_adds_nothing_and_keeps_true_repeats(spark, wh):
     bad = r("M1", "bad", "1.0", dt.datetime(2025, 1, 2))
     rejected = curate.rejected_rows(curate.classify_rows(curate.standardize(raw(spark, [bad, bad]))))

@@ -52,14 +52,3 @@ def test_kpi_upsert_replaces_matched_groups_and_keeps_others(spark):
     source = kpi_rows(spark, [(d, "north", 1.0, 1.0, 1, 1, 1.0), (d, "east", 2.0, 2.0, 1, 1, 2.0)])
     out = {r.region: r.total_energy_kwh for r in merges.kpi_upsert(target, source).collect()}
     assert out == {"north": 1.0, "south": 5.0, "east": 2.0}
-
-
-def test_kpi_refresh_drops_emptied_groups(spark):
-    fact_schema = "date_key date, region string, meter_id string, energy_kwh double"
-    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
-    old_fact = spark.createDataFrame([(d1, "north", "A", 1.0), (d2, "north", "B", 2.0)], fact_schema)
-    stored = measures.daily_kpis(old_fact)
-    merged = spark.createDataFrame([(d1, "south", "A", 1.5), (d2, "north", "B", 2.0)], fact_schema)
-    refreshed = merges.kpi_refresh(stored, merged, spark.createDataFrame([(d1,)], "date_key date"))
-    assert compare(spark_result(refreshed), spark_result(measures.daily_kpis(merged))) == []
-    assert refreshed.filter(F.col("region") == "north").count() == 1

@@ -3,7 +3,7 @@
 import pytest
 
 from wattline.operators import quality
-from wattline.operators.quality import QualityThresholds
+from wattline.operators.quality import GateLimits
 
 SCHEMA = "meter_id string, reading_timestamp string, dq_status string"
 
@@ -18,10 +18,11 @@ def test_clean_input_passes(spark):
     assert r.passed and r.valid_rate == 1.0 and r.duplicate_rows == 0
 
 
-def test_two_rejects_in_three_rows_fail(spark):
-    rows = [("MTR001", "t0", "VALID"), ("MTR002", "t0", "REJECTED"), ("MTR003", "t0", "REJECTED")]
-    r = metrics(spark, rows, QualityThresholds(0.10, 0.01, 0.90))
-    assert not r.passed and r.rejected_rows == 2
+def test_gate_fails_on_rejects_alone(spark):
+    """Ten distinct readings of one hour, three of them rejected."""
+    rows = [(f"M{i}", "2025-02-03 10:00:00", "REJECTED" if i % 4 == 1 else "VALID") for i in range(10)]
+    r = metrics(spark, rows, GateLimits(rejected_at_most=0.25, repeated_at_most=0.0, valid_at_least=0.5))
+    assert (r.passed, r.rejected_rows, r.duplicate_rows) == (False, 3, 0)
 
 
 def test_empty_input_gives_zeros_and_fails(spark):
@@ -43,7 +44,7 @@ def test_null_keys_count_as_equal_duplicates(spark):
 
 def test_valid_rate_uses_double_arithmetic(spark):
     rows = [(f"M{i}", "t", "REJECTED" if i < 7 else "VALID") for i in range(100)]
-    r = metrics(spark, rows, QualityThresholds(0.10, 0.01, 0.93))
+    r = metrics(spark, rows, GateLimits(rejected_at_most=0.10, repeated_at_most=0.01, valid_at_least=0.93))
     assert r.valid_rate == 1 - 7 / 100 and r.valid_rate < 0.93 and not r.passed
 
 

@@ -105,12 +105,6 @@ def keep_latest(classified: DataFrame, keys: list[str] | None = None, only_valid
                 .drop("_version_rank"))
 
 
-def curate(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """standardize -> classify -> (classified, silver, quarantine)."""
-    classified = classify_rows(standardize(raw))
-    return classified, keep_latest(classified), rejected_rows(classified)
-
-
 def rule_violation_counts(classified: DataFrame) -> DataFrame:
     """Per rule: rows breaking it regardless of other rules, rows for which it is
     the first failing rule, and the violation share of all rows. One pass."""

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.operators.measures import daily_kpis
-
 
 def _as_struct(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.select(*keys, F.struct(*[F.col(c) for c in df.columns]).alias(name))
@@ -65,14 +63,3 @@ def replace_groups(target: DataFrame, source: DataFrame, keys: list[str]) -> Dat
 def kpi_upsert(target_kpis: DataFrame, batch_kpis: DataFrame) -> DataFrame:
     """Upsert daily KPI rows on (date_key, region): a matched group takes the batch row."""
     return replace_groups(target_kpis, batch_kpis, ["date_key", "region"])
-
-
-def kpi_refresh(stored_kpis: DataFrame, merged_fact: DataFrame, touched_dates: DataFrame) -> DataFrame:
-    """Recompute KPIs of the touched dates from the merged fact; other dates stay
-    as stored. A group left without readings disappears. ``touched_dates`` is a
-    distinct list of days, bounded by the calendar, so both semi and anti joins
-    against it stay cheap."""
-    days = touched_dates.select("date_key").distinct()
-    kept = stored_kpis.join(days, "date_key", "left_anti")
-    fresh = daily_kpis(merged_fact.join(days, "date_key", "left_semi"))
-    return kept.unionByName(fresh)

@@ -50,7 +50,7 @@ def scd2_expire(versions: DataFrame, changes: DataFrame, change_date: dt.date |
     """Close every open row of each changed meter at ``change_date``.
 
     A change date before the start of a changed meter's current version fails
-    the query when it runs (``raise_error``), without a separate action.
+    the query when it runs, whichever columns it uses: the check is a filter.
     """
     d = F.lit(change_date).cast("date")
     changed = changes.select("meter_id").distinct().withColumn("_changed", F.lit(True))
@@ -60,9 +60,9 @@ def scd2_expire(versions: DataFrame, changes: DataFrame, change_date: dt.date |
     guard = F.when(hit & (d < F.col("_start")),
                    F.raise_error(F.concat(F.lit("change date before current version start of meter "),
                                           F.col("meter_id"))))
-    return j.select(
+    return j.filter(guard.isNull()).select(
         "meter_id", "region", "meter_key", "effective_from",
-        F.when(hit, F.coalesce(guard.cast("date"), d)).otherwise(F.col("effective_to")).alias("effective_to"),
+        F.when(hit, d).otherwise(F.col("effective_to")).alias("effective_to"),
         F.when(hit, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
 

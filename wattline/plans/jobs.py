@@ -11,8 +11,10 @@ Layout below the warehouse root (all Parquet):
 * ``audit``              one row per layer and run
 * ``refused_changes``    back-dated attribute changes the type 2 job refused
 
-Incremental steps read and rewrite only the date partitions a batch touches,
-so their cost follows the batch, not the size of the history.
+Incremental steps append the accepted rows of a batch to a change log beside
+silver and the fact (``silver_changes``, ``fact_energy_changes``) and rewrite
+only the KPIs of the days it touches. Readers apply the logs; ``compact`` folds
+them into the tables.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from pyspark.sql import functions as F
 from wattline.functions.keys import meter_key
 from wattline.functions.timeparts import utc_date
 from wattline.operators import curate, dimensions, measures, merges, quality, scd2
-from wattline.schemas import (AUDIT_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
+from wattline.schemas import (AUDIT_SCHEMA, DIM_DATE_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
                               KPI_SCHEMA, READING_KEYS, SILVER_COLUMNS, SILVER_SCHEMA)
 from wattline.sources import files, tables
 
-PIPELINE_NAME = "energy_daily_pipeline"
+PIPELINE_NAME = "meter_readings_to_kpis"
 # Stands for a missing ingestion day inside collected day sets.
 NO_DAY = dt.date(1, 1, 1)
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
@@ -87,16 +89,20 @@ class Warehouse:
 
 # ---------------------------------------------------------------- layer I/O
 
-def read_silver(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return tables.table_scan(spark, wh.silver, SILVER_SCHEMA)
+def read_silver(spark: SparkSession, wh: Warehouse, days: list | None = None) -> DataFrame:
+    """Silver with all upserts applied, optionally only the readings of some UTC days."""
+    return tables.current_rows(spark, wh.silver, SILVER_SCHEMA, READING_KEYS, "ingested_at", "reading_date",
+                               days).select(*SILVER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return tables.table_scan(spark, wh.quarantine, SILVER_SCHEMA)
 
 
-def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return tables.table_scan(spark, wh.fact, FACT_SCHEMA)
+def read_fact(spark: SparkSession, wh: Warehouse, days: list | None = None) -> DataFrame:
+    """The reading fact with all upserts applied, optionally only some ``date_key`` days."""
+    return tables.current_rows(spark, wh.fact, FACT_SCHEMA, READING_KEYS, "ingested_at", "date_key",
+                               days).select(*FACT_COLUMNS)
 
 
 def read_kpis(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -131,7 +137,21 @@ def store_silver(silver: DataFrame, wh: Warehouse, observation: Observation | No
     rows = _by_day(_with_reading_date(silver), "reading_date")
     if observation is not None:
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-    tables.overwrite_table(rows, wh.silver, ["reading_date"])
+    tables.replace_rows(rows, wh.silver, SILVER_SCHEMA, "reading_date")
+
+
+def store_fact(rows: DataFrame, wh: Warehouse, observation: Observation) -> None:
+    tables.replace_rows(rows.observe(observation, F.count(F.lit(1)).alias("rows")), wh.fact, FACT_SCHEMA, "date_key")
+
+
+def compact(spark: SparkSession, wh: Warehouse) -> None:
+    """Fold the change logs into silver and the fact. Run it now and then: readers apply the whole logs.
+
+    Each table is written first and its log emptied after, so a crash between
+    the two leaves rows twice with equal values and readers see no change.
+    """
+    store_silver(read_silver(spark, wh), wh)
+    store_fact(_by_day(read_fact(spark, wh), "date_key"), wh, Observation("compacted_fact"))
 
 
 def append_quarantine(rejected: DataFrame, wh: Warehouse, ingest_days: list | None = None) -> None:
@@ -223,7 +243,8 @@ def gold_model_job(spark: SparkSession, silver: DataFrame, wh: Warehouse,
     store("dim_meter", dimensions.dim_meter(silver, first_version_start), wh.dim_meter)
     meters = tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)
     store("dim_date", dimensions.dim_date(silver), wh.dim_date)
-    store("fact_energy", _by_day(dimensions.fact_readings(silver, meters), "date_key"), wh.fact, ["date_key"])
+    store_fact(_by_day(dimensions.fact_readings(silver, meters), "date_key"), wh, counted := Observation("fact_energy"))
+    counts["fact_energy"] = int(counted.get["rows"])
     fact = read_fact(spark, wh)
     store("energy_daily_kpis", tables.clustered(measures.daily_kpis(fact), ["date_key"], ["region"]), wh.kpis,
           ["date_key"])
@@ -238,35 +259,52 @@ def batch_fact_rows(source_silver: DataFrame) -> DataFrame:
             .select(*FACT_COLUMNS))
 
 
-def merge_silver(spark: SparkSession, source: DataFrame, wh: Warehouse, days: list | None = None) -> None:
-    """Upsert a reduced batch (one row per key) into stored silver under the
-    strictly-newer rule, rewriting only the reading dates it touches."""
+def merge_silver(spark: SparkSession, source: DataFrame, wh: Warehouse, days: list | None = None,
+                 with_fact: bool = False) -> None:
+    """Upsert a reduced batch (one row per key) into stored silver under the strictly-newer rule.
+
+    ``with_fact`` also adds the accepted rows to the fact, before silver: a run
+    that dies between the two leaves rows that silver still accepts when the
+    batch is run again, and the fact reads a repeated change as one.
+    """
     src = _with_reading_date(source)
     days = distinct_values(src, "reading_date") if days is None else days
     if not days:
         return
-    target = tables.partitioned_scan(spark, wh.silver, SILVER_SCHEMA, "reading_date", days)
-    merged = merges.upsert_newer(target.select(*src.columns), src, READING_KEYS + ["reading_date"])
-    tables.replace_partitions(merged, wh.silver, ["reading_date"])
+    accepted = tables.accepted_rows(src, wh.silver, SILVER_SCHEMA, READING_KEYS, "ingested_at", "reading_date", days)
+    if with_fact:
+        accepted = accepted.cache()
+        tables.append_changes(batch_fact_rows(accepted), wh.fact, FACT_SCHEMA, "date_key")
+    tables.append_changes(accepted, wh.silver, SILVER_SCHEMA, "reading_date")
+    accepted.unpersist()
 
 
-def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse, days: list | None = None) -> list:
+def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse) -> list:
     """Upsert batch fact rows into the stored fact on the reading key; returns the touched dates."""
-    days = distinct_values(source_fact, "date_key") if days is None else days
-    if not days:
-        return days
-    target = tables.partitioned_scan(spark, wh.fact, FACT_SCHEMA, "date_key", days)
-    merged = merges.upsert_newer(target.select(*FACT_COLUMNS), source_fact, READING_KEYS + ["date_key"])
-    tables.replace_partitions(merged, wh.fact, ["date_key"])
+    days = distinct_values(source_fact, "date_key")
+    if days:
+        tables.append_changes(tables.accepted_rows(source_fact, wh.fact, FACT_SCHEMA, READING_KEYS, "ingested_at",
+                                                   "date_key", days), wh.fact, FACT_SCHEMA, "date_key")
     return days
 
 
 def refresh_kpis(spark: SparkSession, wh: Warehouse, days: list) -> None:
     """Recompute the KPI partitions of ``days`` from the stored (merged) fact."""
-    if not days:
-        return
-    fact = tables.partitioned_scan(spark, wh.fact, FACT_SCHEMA, "date_key", days)
-    tables.replace_partitions(measures.daily_kpis(fact), wh.kpis, ["date_key"])
+    if days:
+        tables.replace_partitions(measures.daily_kpis(read_fact(spark, wh, days)), wh.kpis, ["date_key"])
+
+
+def extend_dimensions(spark: SparkSession, source: DataFrame, wh: Warehouse) -> None:
+    """Add the meters and days of ``source`` that the stored dimensions lack; stored rows stay as they are."""
+    meters = tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)
+    new = dimensions.dim_meter(source).join(meters.select("meter_id"), "meter_id", "left_anti")
+    new.select(*DIM_METER_SCHEMA.fieldNames()).write.mode("append").parquet(wh.dim_meter)
+    dates = tables.table_scan(spark, wh.dim_date, DIM_DATE_SCHEMA)
+    span = dimensions.date_bounds(source).unionByName(
+        dates.agg(F.min("date_key").alias("min_date"), F.max("date_key").alias("max_date")))
+    days = dimensions.calendar(span.agg(F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date")))
+    (days.join(dates.select("date_key"), "date_key", "left_anti").select(*DIM_DATE_SCHEMA.fieldNames())
+     .write.mode("append").parquet(wh.dim_date))
 
 
 def touched_days(classified: DataFrame) -> tuple[list, list]:
@@ -280,10 +318,12 @@ def touched_days(classified: DataFrame) -> tuple[list, list]:
     return sorted(row["r"]), ingest
 
 
-def incremental_update_job(spark: SparkSession, batch_raw: DataFrame, wh: Warehouse) -> DataFrame:
+def incremental_update_job(spark: SparkSession, batch_raw: DataFrame, wh: Warehouse,
+                           with_dimensions: bool = True) -> DataFrame:
     """Apply a correction batch: quarantine its rejects, upsert silver and
-    fact, then refresh the KPI dates it touched. Replaying the same batch
-    changes nothing. Returns the stored KPI table.
+    fact, add new meters and days to the dimensions, then refresh the KPI dates
+    it touched. Replaying the same batch changes nothing. Returns the stored
+    KPI table.
 
     The classified batch is cached for its four uses (it is a batch, not the
     history; a lost block is recomputed from its lineage).
@@ -294,8 +334,9 @@ def incremental_update_job(spark: SparkSession, batch_raw: DataFrame, wh: Wareho
         if ingest_days:
             append_quarantine(curate.rejected_rows(classified), wh, ingest_days)
         source = curate.keep_latest(classified)
-        merge_silver(spark, source, wh, reading_days)
-        merge_fact(spark, batch_fact_rows(source), wh, reading_days)
+        merge_silver(spark, source, wh, reading_days, with_fact=True)
+        if with_dimensions and reading_days:
+            extend_dimensions(spark, source, wh)
         refresh_kpis(spark, wh, reading_days)
     finally:
         classified.unpersist()
@@ -309,7 +350,7 @@ def replay_daily_batches(spark: SparkSession, raw: DataFrame, wh: Warehouse) ->
     The raw rows are first copied once into folders per ingestion day, so
     each batch reads only its own folder instead of scanning the whole input.
     Only the list of ingestion days (bounded by the calendar) reaches the
-    driver. Rows without an ingestion time come last.
+    driver. The dimensions are built once, after the last batch. Rows without an ingestion time come last.
     """
     landed = wh.path("replay_landing")
     staged = raw.withColumn("_ingest_day", utc_date("ingested_at"))
@@ -317,9 +358,11 @@ def replay_daily_batches(spark: SparkSession, raw: DataFrame, wh: Warehouse) ->
     days = distinct_values(spark.read.parquet(landed), "_ingest_day")
     batches = spark.read.schema(staged.schema).parquet(landed)
     for day in sorted(d for d in days if d is not None):
-        incremental_update_job(spark, batches.filter(F.col("_ingest_day") == F.lit(day)).drop("_ingest_day"), wh)
+        incremental_update_job(spark, batches.filter(F.col("_ingest_day") == F.lit(day)).drop("_ingest_day"), wh,
+                               False)
     if any(d is None for d in days):
-        incremental_update_job(spark, batches.filter(F.col("_ingest_day").isNull()).drop("_ingest_day"), wh)
+        incremental_update_job(spark, batches.filter(F.col("_ingest_day").isNull()).drop("_ingest_day"), wh, False)
+    extend_dimensions(spark, read_silver(spark, wh), wh)
     return read_kpis(spark, wh)
 
 
@@ -356,54 +399,76 @@ def append_audit(rows: DataFrame, wh: Warehouse) -> None:
     tables.append_checked(rows, wh.audit, schema=AUDIT_SCHEMA)
 
 
+@dataclass(frozen=True)
+class RunLog:
+    """Audit rows of one run: every layer that was reached leaves one, also when it failed."""
+
+    spark: SparkSession
+    wh: Warehouse
+    pipeline_name: str
+    run_id: str
+    environment: str
+    clock: Callable[[], dt.datetime]
+
+    def layer(self, name: str, step: Callable[[], tuple], inputs: tuple[int, int] = (0, 0)):
+        """Run ``step``, which returns (result, input rows, output rows, rejected rows), and record it.
+
+        A failed step is recorded as FAILED with its error text, the known
+        ``inputs`` (input and rejected rows) and no output, and raised again.
+        """
+        started = self.clock()
+
+        def record(status, rows, out, rejected, error=None):
+            append_audit(quality.audit_row(self.spark, self.pipeline_name, self.run_id, self.environment, name, status,
+                                           rows, out, rejected, started, self.clock(), error), self.wh)
+
+        try:
+            result, *counts = step()
+        except Exception as exc:
+            record(FAILED, inputs[0], 0, inputs[1], str(exc))
+            raise
+        record(SUCCEEDED, *counts)
+        return result
+
+
+def _curation_step(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> tuple:
+    result = silver_curation_job(spark, bronze, wh)
+    return result, result.input_rows, result.silver_rows, result.rejected_rows
+
+
 def audited_curation(spark: SparkSession, bronze: DataFrame, wh: Warehouse, pipeline_name: str, run_id: str,
                      environment: str, clock: Callable[[], dt.datetime] = utc_now) -> DataFrame:
-    """Run the curation job and append one audit row for layer silver; a failed
-    step is recorded as FAILED with its error text and re-raised."""
-    started = clock()
-    try:
-        result = silver_curation_job(spark, bronze, wh)
-    except Exception as exc:
-        append_audit(quality.audit_row(spark, pipeline_name, run_id, environment, "silver", FAILED, 0, 0, 0,
-                                       started, clock(), str(exc)), wh)
-        raise
-    append_audit(quality.audit_row(spark, pipeline_name, run_id, environment, "silver", SUCCEEDED,
-                                   result.input_rows, result.silver_rows, result.rejected_rows, started, clock()), wh)
+    """Run the curation job and append one audit row for layer silver, whether it succeeds or fails."""
+    log = RunLog(spark, wh, pipeline_name, run_id, environment, clock)
+    log.layer("silver", lambda: _curation_step(spark, bronze, wh))
     return read_audit(spark, wh)
 
 
 def daily_energy_job(spark: SparkSession, landing_paths: str | list[str], wh: Warehouse, run_id: str,
                      environment: str, run_time: dt.datetime,
-                     thresholds: quality.QualityThresholds | None = None,
+                     thresholds: quality.GateLimits | None = None,
                      clock: Callable[[], dt.datetime] = utc_now, pipeline_name: str = PIPELINE_NAME) -> DataFrame:
     """One run: ingest, curate, gate, then build gold only if the gate passes.
 
-    Appends one audit row per layer reached. A failed gate records gold as
-    FAILED, publishes no gold table and raises ``QualityGateError``.
+    Appends one audit row per layer reached, whatever ends it. A failed gate
+    records gold as FAILED, publishes no gold table and raises ``QualityGateError``.
     """
-    def audit(layer, status, inp, out, rej, started, error=None):
-        append_audit(quality.audit_row(spark, pipeline_name, run_id, environment, layer, status, inp, out, rej,
-                                       started, clock(), error), wh)
-
-    started = clock()
-    ingest = bronze_ingest_job(spark, landing_paths, wh, run_time)
-    audit("bronze", SUCCEEDED, ingest.rows_ingested, ingest.rows_ingested, 0, started)
-
-    started = clock()
-    cur = silver_curation_job(spark, ingest.bronze, wh)
-    audit("silver", SUCCEEDED, cur.input_rows, cur.silver_rows, cur.rejected_rows, started)
-
-    started = clock()
-    m = cur.metrics
-    gate = quality.quality_gate(spark.createDataFrame([m]).select(
-        F.col("total_rows").cast("long"), F.col("rejected_rows").cast("long"), F.col("duplicate_rows").cast("long"),
-        F.col("rejection_rate").cast("double"), F.col("duplicate_rate").cast("double"),
-        F.col("valid_rate").cast("double")), thresholds)
-    try:
-        quality.enforce_gate(gate)
-    except quality.QualityGateError as exc:
-        audit("gold", FAILED, cur.input_rows, 0, cur.rejected_rows, started, str(exc))
-        raise
-    gold = gold_model_job(spark, cur.silver, wh)
-    audit("gold", SUCCEEDED, cur.input_rows, gold.row_counts["energy_daily_kpis"], cur.rejected_rows, started)
+    log = RunLog(spark, wh, pipeline_name, run_id, environment, clock)
+
+    def ingest() -> tuple:
+        landed = bronze_ingest_job(spark, landing_paths, wh, run_time)
+        return landed.bronze, landed.rows_ingested, landed.rows_ingested, 0
+
+    bronze = log.layer("bronze", ingest)
+    curated = log.layer("silver", lambda: _curation_step(spark, bronze, wh))
+
+    def publish() -> tuple:
+        rates = spark.createDataFrame([curated.metrics]).select(
+            *[F.col(c).cast("long") for c in ("total_rows", "rejected_rows", "duplicate_rows")],
+            *[F.col(c).cast("double") for c in ("rejection_rate", "duplicate_rate", "valid_rate")])
+        quality.enforce_gate(quality.quality_gate(rates, thresholds))
+        gold = gold_model_job(spark, curated.silver, wh)
+        return gold, curated.input_rows, gold.row_counts["energy_daily_kpis"], curated.rejected_rows
+
+    log.layer("gold", publish, (curated.input_rows, curated.rejected_rows))
     return read_audit(spark, wh)

@@ -163,7 +163,7 @@ def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_metrics(Layers(spark, root).classified, READING_KEYS)
 
 
-def quality_gate(spark: SparkSession, root: str, thresholds: quality.QualityThresholds | None = None) -> DataFrame:
+def quality_gate(spark: SparkSession, root: str, thresholds: quality.GateLimits | None = None) -> DataFrame:
     return quality.quality_gate(quality.quality_metrics(Layers(spark, root).classified, READING_KEYS), thresholds)
 
 
@@ -243,12 +243,6 @@ def scd2_expire(spark: SparkSession, root: str, change_date: dt.date = scd2.DEFA
     return scd2.scd2_expire(versions, scd2.scd2_changes(versions, L.table("meter_changes")), change_date)
 
 
-def silver_upsert_result(spark: SparkSession, root: str) -> DataFrame:
-    """Silver of the readings merged with the correction batch (not stored)."""
-    L = Layers(spark, root)
-    return merges.upsert_newer(L.silver, L.updates_source.select(*SILVER_COLUMNS), READING_KEYS)
-
-
 def change_feed(spark: SparkSession, root: str) -> DataFrame:
     L = Layers(spark, root)
     return merges.change_feed(L.silver, L.updates_source.select(*SILVER_COLUMNS), READING_KEYS)
@@ -335,12 +329,9 @@ def kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_update_job(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the correction batch to stored silver, fact and KPIs (twice: the
-    replay must change nothing); returns the KPI table."""
+    """Apply the correction batch to stored silver, fact and KPIs; returns the KPI table."""
     wh = _silver_and_gold(spark, root, "incremental_update")
-    batch = Layers(spark, root).table("reading_updates")
-    jobs.incremental_update_job(spark, batch, wh)
-    return jobs.incremental_update_job(spark, batch, wh)
+    return jobs.incremental_update_job(spark, Layers(spark, root).table("reading_updates"), wh)
 
 
 def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -49,10 +49,6 @@ KPI_SCHEMA = _schema(
     ("avg_meter_reading_kwh", DoubleType()), ("active_meter_count", LongType()),
     ("reading_count", LongType()), ("kwh_per_active_meter", DoubleType()),
 )
-QUALITY_SCHEMA = _schema(
-    ("total_rows", LongType()), ("rejected_rows", LongType()), ("duplicate_rows", LongType()),
-    ("rejection_rate", DoubleType()), ("duplicate_rate", DoubleType()), ("valid_rate", DoubleType()),
-)
 AUDIT_SCHEMA = _schema(
     ("pipeline_name", StringType()), ("run_id", StringType()), ("environment", StringType()),
     ("layer", StringType()), ("status", StringType()), ("input_rows", LongType()),

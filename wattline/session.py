@@ -81,14 +81,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     On a cluster this must be a shared file system that every executor reaches.
-    Only when the session names none, as in a local test run, a fresh local
-    folder is created and registered so that later calls agree.
+    Only a local master may do without: then a fresh local folder is created
+    and registered so that later calls agree. Elsewhere a missing setting is an
+    error, since executors would each write to a disk of their own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wattline-ckpt-")
         sc.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -14,6 +14,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with scheme, host and absolute folder, spelled one way."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))

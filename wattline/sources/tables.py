@@ -7,18 +7,20 @@ Parquet writes:
 * ``overwrite_table``: replace rows and schema; if the new rows are computed
   from the table itself, they are staged first so the table is never lost.
 * ``replace_partitions``: rewrite only the date partitions a batch touched.
-* ``append_new_rows``: append the multiset difference, so a rerun adds nothing.
+* ``accepted_rows`` and ``append_changes``: upsert by appending what is new to a
+  change log beside the table; ``current_rows`` reads both, ``replace_rows``
+  starts a new log.
 
 They assume one writer per table at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from wattline.sources.storage import has_data_files, remove_own_path, staging_path
+from wattline.sources.storage import has_data_files, qualified, remove_own_path, staging_path
 
 
 class SchemaMismatchError(ValueError):
@@ -38,10 +40,22 @@ def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     if not has_data_files(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.option("mergeSchema", "false").parquet(path)
+    df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _with_day(schema: StructType, day: str) -> StructType:
+    """The schema with the date column ``day``, if it isn't there already."""
+    return schema if day in schema.fieldNames() else StructType([*schema.fields, StructField(day, DateType())])
+
+
+def _is_one_of(column: str, values: list) -> Column:
+    """Filter for a list of values that may hold None."""
+    known = [v for v in values if v is not None]
+    keep = F.col(column).isin(known) if known else F.lit(False)
+    return keep | F.col(column).isNull() if len(known) < len(values) else keep
+
+
 def partitioned_scan(spark: SparkSession, path: str, schema: StructType, partition_column: str,
                      values: list | None = None) -> DataFrame:
     """Like ``table_scan`` but keeps the partition column, optionally reading
@@ -49,13 +63,9 @@ def partitioned_scan(spark: SparkSession, path: str, schema: StructType, partiti
     listed into the scan)."""
     if not has_data_files(spark, path):
         return spark.createDataFrame([], schema).withColumn(partition_column, F.lit(None).cast("date"))
-    df = spark.read.option("mergeSchema", "false").parquet(path)
+    df = spark.read.schema(_with_day(schema, partition_column)).parquet(path)
     if values is not None:
-        known = [v for v in values if v is not None]
-        keep = F.col(partition_column).isin(known) if known else F.lit(False)
-        if len(known) < len(values):
-            keep = keep | F.col(partition_column).isNull()
-        df = df.filter(keep)
+        df = df.filter(_is_one_of(partition_column, values))
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != partition_column]
     return df.select(*cols, F.col(partition_column).cast("date").alias(partition_column))
 
@@ -92,12 +102,26 @@ def append_checked(batch: DataFrame, path: str, schema: StructType | None = None
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:
-    prefix = path.rstrip("/") + "/"
-    stripped = prefix.replace("file://", "").replace("file:", "")
-    for f in df.inputFiles():
-        g = f.replace("file://", "").replace("file:", "")
-        if g.startswith(stripped):
+    """Whether the plan of ``df`` may read files at ``path``.
+
+    Compares the folders that the plan's file scans start from, fully
+    qualified; no file is listed. A source whose files can't be told counts as
+    reading the table.
+    """
+    spark, target = df.sparkSession, qualified(df.sparkSession, path) + "/"
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        kind = leaf.getClass().getSimpleName()
+        if kind in ("LocalRelation", "Range", "OneRowRelation"):
+            continue
+        if kind != "LogicalRelation" or not hasattr(leaf.relation(), "location"):
             return True
+        roots = leaf.relation().location().rootPaths()
+        for k in range(roots.size()):
+            root = qualified(spark, roots.apply(k).toString()) + "/"
+            if root.startswith(target) or target.startswith(root):
+                return True
     return False
 
 
@@ -139,24 +163,83 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     ``df`` may read the very partitions it replaces: a dynamic partition
     overwrite writes its files to a job staging folder and swaps each touched
     partition in only when the job commits, after every task has read its
-    input. A failed job leaves the table as it was.
+    input. A crash during that swap can leave a partition missing, so use it
+    only for tables that can be computed again.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
-def append_new_rows(rows: DataFrame, path: str, schema: StructType) -> None:
-    """Append the rows not stored yet, as a multiset: a row occurring n times in
-    ``rows`` and m times in the table is appended max(n - m, 0) times, so true
-    repeats are kept and rerunning the same input adds nothing.
+def append_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Append rows to a partitioned table (appends never remove stored files)."""
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+# ------------------------------------------------------------------ upserts
+
+def _log_path(path: str) -> str:
+    return f"{path.rstrip('/')}_changes"
 
-    An append never deletes, and the scan of the stored rows is planned before
-    the new files appear, so no staging copy is needed.
+
+def _logged(spark: SparkSession, path: str, schema: StructType, day: str, days: list | None) -> DataFrame | None:
+    """Rows of the change log, or None where there is no log."""
+    if not has_data_files(spark, _log_path(path)):
+        return None
+    rows = spark.read.schema(_with_day(schema, day)).parquet(_log_path(path))
+    return rows if days is None else rows.filter(_is_one_of(day, days))
+
+
+def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str], version: str, day: str,
+                 days: list | None = None) -> DataFrame:
+    """The table with its change log applied, optionally only for some ``days``.
+
+    A key's row in the log replaces its row in the table; of several in the
+    log the one with the greatest ``version`` counts, since each was accepted
+    for being newer than the one before.
     """
-    stored = table_scan(rows.sparkSession, path, schema)
-    rows.select(*schema.fieldNames()).exceptAll(stored).write.mode("append").parquet(path)
+    names = _with_day(schema, day).fieldNames()
+    log = _logged(spark, path, schema, day, days)
+    if log is None:
+        return partitioned_scan(spark, path, schema, day, days).select(*names)
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last())
+    latest = log.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1").select(*names)
+    if not has_data_files(spark, path):
+        return latest
+    stored = partitioned_scan(spark, path, schema, day, days)
+    return stored.join(latest.select(*keys), keys, "left_anti").select(*names).unionByName(latest)
 
 
-def append_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Append rows to a partitioned table (appends never remove stored files)."""
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+def accepted_rows(source: DataFrame, path: str, schema: StructType, keys: list[str], version: str, day: str,
+                  days: list) -> DataFrame:
+    """Rows of ``source`` (one per key, with its ``day``) that an upsert into the table takes.
+
+    These are new keys and rows with a strictly greater ``version``; a stored
+    NULL version is never replaced. Of the touched days only keys and versions
+    are read. The result keeps to the files stored when this is called, so it
+    stays the same if it is computed again after an append.
+    """
+    spark, seen = source.sparkSession, [*keys, version]
+    stored, log = None, _logged(spark, path, schema, day, days)
+    if has_data_files(spark, path):
+        stored = partitioned_scan(spark, path, schema, day, days).select(*seen)
+    if log is not None:
+        stored = log.select(*seen) if stored is None else stored.unionByName(log.select(*seen))
+    if stored is None:
+        return source
+    new, old = source.alias("new"), stored.alias("old")
+    keeps_old = ~F.coalesce(F.col(f"new.{version}") > F.col(f"old.{version}"), F.lit(False))
+    return new.join(old, [*(F.col(f"new.{k}") == F.col(f"old.{k}") for k in keys), keeps_old], "left_anti")
+
+
+def append_changes(accepted: DataFrame, path: str, schema: StructType, day: str) -> None:
+    """Append accepted rows to the table's change log. Nothing stored is rewritten: the cost follows the batch."""
+    (accepted.select(*_with_day(schema, day).fieldNames()).sortWithinPartitions(day)
+     .write.mode("append").parquet(_log_path(path)))
+
+
+def replace_rows(df: DataFrame, path: str, schema: StructType, day: str) -> None:
+    """Overwrite a table that takes upserts, and empty its log. Also compacts it, given its own current rows."""
+    spark = df.sparkSession
+    overwrite_table(df, path, [day])
+    if has_data_files(spark, _log_path(path)):
+        overwrite_table(spark.createDataFrame([], _with_day(schema, day)), _log_path(path))
