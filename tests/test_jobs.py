@@ -231,3 +231,52 @@ def test_daily_job_publishes_gold_when_gate_passes(spark, wh, tmp_path):
     assert all(b.source_file.endswith("/energy_meter_readings.csv") for b in bronze)
     assert {b.ingested_at for b in bronze} == {dt.datetime(2026, 8, 2, 6)}
     assert {b.source_system for b in bronze} == {"energy_meter_csv"}
+
+
+def test_incremental_runs_publish_once_a_batch_passes(spark, wh):
+    from wattline.operators import dimensions
+    from wattline.schemas import DIM_DATE_SCHEMA, DIM_METER_SCHEMA
+    day = dt.datetime(2025, 1, 2)
+    good = [r("M1", "2025-01-01 00:00:00", "1.0", day), r("M2", "2025-01-01 00:00:00", "2.0", day)]
+    bad = [r("M1", "2025-01-01 00:00:00", "5.0", day + dt.timedelta(days=1), region="south"),
+           r("M3", "2025-01-04 00:00:00", "-1", day + dt.timedelta(days=1))]
+    late = [r("M3", "2025-01-03 00:00:00", "3.0", day + dt.timedelta(days=2))]
+
+    def star():
+        return spark_result(dimensions.star_join(
+            jobs.read_fact(spark, wh), tables.table_scan(spark, wh.dim_date, DIM_DATE_SCHEMA),
+            tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)))
+
+    def rebuilt(rows):
+        silver = curate.keep_latest(curate.classify_rows(curate.standardize(raw(spark, rows))))
+        return spark_result(dimensions.star_join(dimensions.fact_with_own_dimension(silver), dimensions.dim_date(silver),
+                                                 dimensions.dim_meter(silver)))
+
+    jobs.incremental_energy_job(spark, raw(spark, good), wh, "run-1", "dev")
+    assert compare(star(), rebuilt(good)) == []
+    with pytest.raises(quality.QualityGateError):
+        jobs.incremental_energy_job(spark, raw(spark, bad), wh, "run-2", "dev")
+    assert compare(star(), rebuilt(good)) == []
+    for _ in range(2):  # the second run changes nothing
+        jobs.incremental_energy_job(spark, raw(spark, late), wh, "run-3", "dev")
+        assert compare(star(), rebuilt(good + bad + late)) == []
+    assert jobs.read_quarantine(spark, wh).count() == 1
+    assert {k.date_key.day: k.total_energy_kwh for k in jobs.read_kpis(spark, wh).filter("region = 'north'").collect()} == {
+        1: 2.0, 3: 3.0}
+    audit = [(a.run_id, a.layer) for a in jobs.read_audit(spark, wh).collect() if a.status == "FAILED"]
+    assert audit == [("run-2", "gold")]
+
+
+def test_history_backfill_opens_a_version_per_region_change(spark, wh):
+    from wattline.functions.keys import version_key
+    regions = {1: "north", 2: "north", 4: "south", 7: "north"}
+    rows = [r("M1", f"2025-01-0{d} 0{h}:00:00", "1.0", dt.datetime(2025, 1, 9), region=region if h else "east")
+            for d, region in regions.items() for h in (0, 1)]
+    silver = curate.keep_latest(curate.classify_rows(curate.standardize(raw(spark, rows))))
+    got = jobs.meter_history_backfill_job(spark, silver, wh)
+    spans = sorted((v.effective_from, v.effective_to, v.region, v.is_current) for v in got.collect())
+    d = lambda day: dt.date(2025, 1, day)
+    assert spans == [(d(1), d(4), "north", False), (d(4), d(7), "south", False), (d(7), dt.date(9999, 12, 31), "north", True)]
+    assert got.filter(F.col("meter_key") != version_key("meter_id", "effective_from")).count() == 0
+    joined = jobs.read_fact(spark, wh).join(got.drop("meter_id", "region"), "meter_key")
+    assert joined.filter("date_key >= effective_from and date_key < effective_to").count() == len(rows)

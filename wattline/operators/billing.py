@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.timeparts import utc_date
@@ -19,10 +19,10 @@ from wattline.functions.timeparts import utc_date
 DEFAULT_STATUS_DATE = dt.date(2025, 3, 31)
 
 
-def account_dimension(accounts: DataFrame, silver: DataFrame, on: dt.date | str = DEFAULT_STATUS_DATE) -> DataFrame:
-    """Accounts with ``is_open`` on a date and whether their meter reports in silver."""
+def account_dimension(accounts: DataFrame, readings: DataFrame, on: dt.date | str = DEFAULT_STATUS_DATE) -> DataFrame:
+    """Accounts with ``is_open`` on a date and whether their meter is in ``readings``."""
     d = F.lit(on).cast("date")
-    reporting = silver.select("meter_id").distinct().withColumn("meter_reports", F.lit(True))
+    reporting = readings.select("meter_id").distinct().withColumn("meter_reports", F.lit(True))
     return (accounts.join(reporting, "meter_id", "left")
                     .select("account_id", "meter_id", "tariff_code", "segment", "opened_on", "closed_on",
                             ((F.col("opened_on") <= d) & (F.col("closed_on").isNull() | (F.col("closed_on") > d)))
@@ -42,10 +42,11 @@ def effective_statements(statements: DataFrame) -> DataFrame:
 
 
 def meter_day_region_kwh(silver: DataFrame) -> DataFrame:
-    """Silver summed to (meter_id, date_key, region): kWh and reading count."""
+    """Silver summed to (meter_id, date_key, region): kWh, reading count, first and last reading time."""
     return (silver.withColumn("date_key", utc_date("reading_timestamp"))
                   .groupBy("meter_id", "date_key", "region")
-                  .agg(F.sum("energy_kwh").alias("kwh"), F.count(F.lit(1)).alias("readings")))
+                  .agg(F.sum("energy_kwh").alias("kwh"), F.count(F.lit(1)).alias("readings"),
+                       F.min("reading_timestamp").alias("first_at"), F.max("reading_timestamp").alias("last_at")))
 
 
 def account_on_day(meter_days: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -61,32 +62,40 @@ def account_on_day(meter_days: DataFrame, accounts: DataFrame) -> DataFrame:
                         F.col("_a.tariff_code").alias("tariff_code"), F.col("_a.segment").alias("segment")))
 
 
-def price_on_day(keys: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """For distinct (tariff_code, region, date_key): price_per_kwh valid that day."""
-    t = tariffs.dropDuplicates(["tariff_code", "region", "valid_from"]).select(
-        "tariff_code", "region", "valid_from", "valid_to", "price_per_kwh")
-    k = keys.select("tariff_code", "region", "date_key").distinct()
-    cond = ((k["tariff_code"] == t["tariff_code"]) & (k["region"] == t["region"])
-            & (t["valid_from"] <= k["date_key"]) & (t["valid_to"].isNull() | (k["date_key"] < t["valid_to"])))
-    pick = F.max(F.struct(t["valid_from"], t["price_per_kwh"]))
-    return (k.join(t, cond, "inner").groupBy(k["tariff_code"], k["region"], k["date_key"]).agg(pick.alias("_p"))
-             .select("tariff_code", "region", "date_key", F.col("_p.price_per_kwh").alias("price_per_kwh")))
+def with_tariff(rows: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Add the price and standing charge valid on each row's ``date_key`` for its
+    tariff_code and region: the latest start if several, NULL if none.
+
+    The tariffs of one code and region are gathered into one row. At most one
+    starts a day, so the calendar bounds them, and ``rows`` meets them on an equi-join.
+    """
+    steps = (tariffs.dropDuplicates(["tariff_code", "region", "valid_from"]).groupBy("tariff_code", "region")
+                    .agg(F.collect_list(F.struct("valid_from", "valid_to", "price_per_kwh", "standing_charge_per_day"))
+                         .alias("_tariffs")))
+    day = F.col("date_key")
+    valid = F.filter("_tariffs", lambda t: (t["valid_from"] <= day) & (t["valid_to"].isNull() | (day < t["valid_to"])))
+    return (rows.join(steps, ["tariff_code", "region"], "left").withColumn("_tariff", F.array_max(valid))
+                .select(*rows.columns, "_tariff.price_per_kwh", "_tariff.standing_charge_per_day"))
 
 
-def priced_meter_days(silver: DataFrame, accounts: DataFrame, tariffs: DataFrame) -> DataFrame:
+def priced_meter_days(meter_days: DataFrame, accounts: DataFrame, tariffs: DataFrame) -> DataFrame:
     """(meter, day, region) kWh with the serving account and the tariff price
     (both NULL when no account or no price applies)."""
-    md = meter_day_region_kwh(silver)
-    acc = account_on_day(md, accounts)
-    with_acc = md.join(acc, ["meter_id", "date_key"], "left")
-    prices = price_on_day(with_acc.filter(F.col("tariff_code").isNotNull()), tariffs)
-    return with_acc.join(prices, ["tariff_code", "region", "date_key"], "left")
+    served = meter_days.join(account_on_day(meter_days, accounts), ["meter_id", "date_key"], "left")
+    return with_tariff(served, tariffs)
+
 
+def revenue_fact(meter_days: DataFrame, accounts: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """One row per account, day and region with readings; price and revenue are NULL without a valid tariff."""
+    return (priced_meter_days(meter_days, accounts, tariffs).filter(F.col("account_id").isNotNull())
+            .select("account_id", "date_key", "region", "tariff_code", F.col("kwh").alias("energy_kwh"),
+                    "price_per_kwh", (F.col("kwh") * F.col("price_per_kwh")).alias("revenue")))
 
-def daily_revenue(silver: DataFrame, accounts: DataFrame, tariffs: DataFrame) -> DataFrame:
+
+def daily_revenue(meter_days: DataFrame, accounts: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Per (day, region): priced kWh, revenue (kWh x price) and unpriced kWh.
     Standing charges are not included."""
-    p = priced_meter_days(silver, accounts, tariffs)
+    p = priced_meter_days(meter_days, accounts, tariffs)
     priced = F.col("price_per_kwh").isNotNull()
     return (p.groupBy("date_key", "region")
              .agg(F.sum(F.when(priced, F.col("kwh")).otherwise(F.lit(0.0))).alias("priced_kwh"),
@@ -94,15 +103,50 @@ def daily_revenue(silver: DataFrame, accounts: DataFrame, tariffs: DataFrame) ->
                   F.sum(F.when(~priced, F.col("kwh")).otherwise(F.lit(0.0))).alias("unpriced_kwh")))
 
 
-def monthly_revenue_by_segment(silver: DataFrame, accounts: DataFrame, tariffs: DataFrame) -> DataFrame:
+def monthly_revenue_by_segment(meter_days: DataFrame, accounts: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Per (year, month, segment; NULL segment its own group): priced kWh,
     revenue and the distinct accounts with priced readings."""
-    p = priced_meter_days(silver, accounts, tariffs).filter(F.col("price_per_kwh").isNotNull())
+    p = priced_meter_days(meter_days, accounts, tariffs).filter(F.col("price_per_kwh").isNotNull())
     return (p.groupBy(F.year("date_key").alias("reading_year"), F.month("date_key").alias("reading_month"), "segment")
              .agg(F.sum("kwh").alias("priced_kwh"), F.sum(F.col("kwh") * F.col("price_per_kwh")).alias("revenue"),
                   F.count_distinct("account_id").alias("accounts")))
 
 
+def region_on_day(days: DataFrame, meter_days: DataFrame) -> DataFrame:
+    """For each (meter_id, date_key) of ``days``: the region of the meter's latest
+    reading up to the end of that day, or of its first reading if none is that
+    early. NULL for meters without readings. The window runs over days, not readings."""
+    read = meter_days.groupBy("meter_id", "date_key").agg(F.max(F.struct("last_at", "region")).alias("_last"),
+                                                          F.min(F.struct("first_at", "region")).alias("_first"))
+    every = days.select("meter_id", "date_key").distinct().join(read, ["meter_id", "date_key"], "full")
+    meter = Window.partitionBy("meter_id")
+    so_far = F.last("_last", ignorenulls=True).over(meter.orderBy("date_key").rowsBetween(Window.unboundedPreceding, 0))
+    return every.select("meter_id", "date_key",
+                        F.coalesce(so_far["region"], F.min("_first").over(meter)["region"]).alias("region"))
+
+
+def bill_amount_check(statements: DataFrame, accounts: DataFrame, meter_days: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each effective bill's amount against metered kWh at the tariffs valid on
+    the reading days, plus the standing charges of all billed days."""
+    bills = effective_statements(statements).join(accounts.select("account_id", "meter_id", "tariff_code"), "account_id")
+    days = bills.select("statement_id", "meter_id", "tariff_code",
+                        F.explode(F.sequence("period_start", "period_end")).alias("date_key"))
+    used = with_tariff(days.join(meter_days, ["meter_id", "date_key"]), tariffs).groupBy("statement_id").agg(
+        F.sum(F.col("kwh") * F.col("price_per_kwh")).alias("_energy"),
+        F.sum(F.when(F.col("price_per_kwh").isNull(), F.col("kwh"))).alias("_unpriced"))
+    standing = with_tariff(days.join(region_on_day(days, meter_days), ["meter_id", "date_key"], "left"), tariffs)
+    charged = standing.groupBy("statement_id").agg(
+        F.sum("standing_charge_per_day").alias("_standing"),
+        F.count_if(F.col("standing_charge_per_day").isNull()).alias("uncharged_days"))
+    zero = F.lit(0.0)
+    return (bills.join(used, "statement_id", "left").join(charged, "statement_id", "left")
+                 .select("statement_id", "account_id", "billed_amount", F.coalesce("_energy", zero).alias("energy_amount"),
+                         F.coalesce("_unpriced", zero).alias("unpriced_kwh"),
+                         F.coalesce("_standing", zero).alias("standing_amount"), "uncharged_days")
+                 .withColumn("expected_amount", F.col("energy_amount") + F.col("standing_amount"))
+                 .withColumn("difference", F.col("billed_amount") - F.col("expected_amount")))
+
+
 def billing_variance(statements: DataFrame, accounts: DataFrame, silver: DataFrame) -> DataFrame:
     """Billed against metered kWh of the account's meter over the billed days.
 
@@ -123,12 +167,10 @@ def billing_variance(statements: DataFrame, accounts: DataFrame, silver: DataFra
                       F.when(F.col("metered_kwh") != 0, variance / F.col("metered_kwh")).alias("variance_ratio"))
 
 
-def unbilled_consumption(silver: DataFrame, accounts: DataFrame, statements: DataFrame) -> DataFrame:
+def unbilled_consumption(meter_days: DataFrame, accounts: DataFrame, statements: DataFrame) -> DataFrame:
     """Account-months with attributed readings and no effective bill whose
     period overlaps that calendar month."""
-    md = meter_day_region_kwh(silver)
-    acc = account_on_day(md, accounts)
-    usage = (md.join(acc, ["meter_id", "date_key"], "inner")
+    usage = (meter_days.join(account_on_day(meter_days, accounts), ["meter_id", "date_key"], "inner")
                .groupBy("account_id", F.year("date_key").alias("reading_year"),
                         F.month("date_key").alias("reading_month"))
                .agg(F.sum("kwh").alias("unbilled_kwh"), F.sum("readings").alias("reading_count")))

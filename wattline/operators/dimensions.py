@@ -153,6 +153,12 @@ def point_in_time_fact(silver: DataFrame, versions: DataFrame) -> DataFrame:
                     .select("meter_id", "reading_timestamp", "date_key", "meter_key", "version_region"))
 
 
+def region_by_reading_day(fact: DataFrame) -> DataFrame:
+    """Per meter and UTC day with readings: the region of the day's latest reading."""
+    return (fact.groupBy("meter_id", "date_key").agg(F.max(F.struct("reading_timestamp", "region")).alias("_l"))
+                .select("meter_id", "date_key", F.col("_l.region").alias("region")))
+
+
 def surrogate_keys(versions: DataFrame) -> DataFrame:
     """The version key recomputed for every stored dimension row, repeats kept."""
     return versions.select("meter_id", "effective_from", version_key("meter_id", "effective_from").alias("new_key"))

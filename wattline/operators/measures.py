@@ -4,9 +4,11 @@ daily rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.timeparts import utc_date
+from wattline.operators.dimensions import region_by_reading_day
 from wattline.schemas import KPI_COLUMNS
 
 
@@ -33,9 +35,65 @@ def region_totals(silver: DataFrame) -> DataFrame:
     return silver.groupBy("region").agg(F.sum("energy_kwh").alias("total_energy_kwh"))
 
 
-def total_energy(star: DataFrame) -> DataFrame:
+def total_energy(fact: DataFrame) -> DataFrame:
     """Total kWh by calendar year, month and reading region."""
-    return star.groupBy("year", "month", "region").agg(F.sum("energy_kwh").alias("total_energy_kwh"))
+    return (fact.groupBy(F.col("reading_year").alias("year"), F.col("reading_month").alias("month"), "region")
+                .agg(F.sum("energy_kwh").alias("total_energy_kwh")))
+
+
+def measure_cube(fact: DataFrame) -> DataFrame:
+    """Total kWh, distinct meters, mean reading and kWh per active meter for every
+    combination of month, weekday and meter region, subtotals included (NULL: all).
+
+    Readings are first summed per meter, month and weekday, so the eightfold
+    expansion of the cube meets a few rows per meter instead of its readings.
+    A meter's region is that of its latest reading.
+    """
+    cells = (fact.groupBy("meter_id", F.struct(F.col("reading_year").alias("year"), F.col("reading_month").alias("month"))
+                          .alias("_month"), F.dayofweek("date_key").alias("day_of_week"))
+                 .agg(F.sum("energy_kwh").alias("_kwh"), F.count(F.lit(1)).alias("_readings"),
+                      F.max(F.struct("reading_timestamp", "region")).alias("_latest"))
+                 .withColumn("meter_region", F.max("_latest").over(Window.partitionBy("meter_id"))["region"]))
+    total, meters = F.col("total_energy_kwh"), F.col("active_meters")
+    return (cells.cube("_month", "day_of_week", "meter_region")
+                 .agg(F.sum("_kwh").alias("total_energy_kwh"), F.count_distinct("meter_id").alias("active_meters"),
+                      F.sum("_readings").alias("_readings"))
+                 .select("_month.year", "_month.month", "day_of_week", "meter_region", "total_energy_kwh", "active_meters",
+                         F.try_divide(total, F.col("_readings").cast("double")).alias("average_reading_kwh"),
+                         F.try_divide(total, meters.cast("double")).alias("kwh_per_active_meter")))
+
+
+def kpi_restatements(valid: DataFrame, lags: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Daily regional consumption as known some days after the day, against the final figures.
+
+    ``valid`` holds all valid rows, replaced ones too. The reading known at each
+    lag is a grouped maximum in the order of latest-wins curation, so one pass
+    combined on the map side serves all lags.
+    """
+    version = F.struct("ingested_at", "source_file", "energy_kwh", "region", "source_system")
+    late = F.datediff(utc_date("ingested_at"), utc_date("reading_timestamp"))
+    names = {f"_known_{lag}": lag for lag in lags}
+    best = (valid.groupBy("meter_id", "reading_timestamp")
+                 .agg(F.max(version).alias("_final"), *[F.max(F.when(late <= lag, version)).alias(n) for n, lag in names.items()]))
+    views = F.explode(F.array(*[F.struct(F.lit(lag).alias("lag"), F.col(n).alias("row"))
+                                for n, lag in {**names, "_final": None}.items()])).alias("_v")
+    totals = (best.select(utc_date("reading_timestamp").alias("date_key"), views).filter(F.col("_v.row").isNotNull())
+                  .groupBy("date_key", F.col("_v.row.region").alias("region"), F.col("_v.lag").alias("_lag"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("_v.row.energy_kwh").alias("kwh")))
+
+    def at(lag) -> list[Column]:
+        here = F.col("_lag").eqNullSafe(F.lit(lag))
+        return [F.coalesce(F.max(F.when(here, F.col("n"))), F.lit(0)).alias("readings"),
+                F.coalesce(F.max(F.when(here, F.col("kwh"))), F.lit(0.0)).alias("kwh")]
+
+    return (totals.groupBy("date_key", "region")
+                  .agg(F.struct(*at(None)).alias("_f"),
+                       F.array(*[F.struct(F.lit(lag).alias("lag_days"), *at(lag)) for lag in lags]).alias("_lags"))
+                  .select("date_key", "region", "_f", F.explode("_lags").alias("_k"))
+                  .select("date_key", "region", "_k.lag_days", F.col("_k.readings").alias("known_readings"),
+                          F.col("_k.kwh").alias("known_kwh"), F.col("_f.readings").alias("final_readings"),
+                          F.col("_f.kwh").alias("final_kwh"))
+                  .filter((F.col("known_readings") > 0) | (F.col("final_readings") > 0)))
 
 
 def active_meters(fact: DataFrame) -> DataFrame:
@@ -150,9 +208,7 @@ def meter_region_changes(fact: DataFrame) -> DataFrame:
     of its latest reading; a change is a day whose region differs from the
     meter's previous reading day. The per-day reduction is a map-side
     combined aggregate, so the window runs over reading days, not readings."""
-    last = F.max(F.struct("reading_timestamp", "region"))
-    daily = (fact.groupBy("meter_id", "date_key").agg(last.alias("_l"))
-                 .select("meter_id", "date_key", F.col("_l.region").alias("region")))
+    daily = region_by_reading_day(fact)
     w = Window.partitionBy("meter_id").orderBy("date_key")
     return (daily.withColumn("from_region", F.lag("region").over(w))
                  .filter(F.col("from_region").isNotNull() & (F.col("from_region") != F.col("region")))
@@ -165,7 +221,5 @@ def source_system_daily_mix(fact: DataFrame) -> DataFrame:
     the day's readings."""
     per = (fact.groupBy("date_key", "source_system")
                .agg(F.count(F.lit(1)).alias("reading_count"), F.sum("energy_kwh").alias("total_kwh")))
-    day = fact.groupBy("date_key").agg(F.count(F.lit(1)).alias("_day"))
-    return (per.join(day, "date_key")
-               .select("date_key", "source_system", "reading_count", "total_kwh",
-                       (F.col("reading_count") / F.col("_day")).alias("reading_share")))
+    day = F.sum("reading_count").over(Window.partitionBy("date_key"))
+    return per.withColumn("reading_share", F.col("reading_count") / day)

@@ -109,25 +109,23 @@ def audit_row(spark: SparkSession, pipeline_name: str, run_id: str, environment:
 
 def duplicate_key_report(classified: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keys that arrived more than once among VALID rows, and how their copies
-    differ. Two grouped aggregates (per key, and per key and ingestion time),
-    both reduced on the map side, so a key with millions of copies never lands
-    whole in one task."""
+    differ. A first count per key finds the few that repeat; only their rows go
+    through the distinct counts. Both aggregates combine on the map side, so a
+    key with millions of copies never lands whole in one task."""
     keys = keys or READING_KEYS
     valid = classified.filter(F.col("dq_status") == VALID)
-    per_key = (valid.groupBy(*keys)
-                    .agg(F.count(F.lit(1)).alias("row_count"),
-                         F.count_distinct("energy_kwh").alias("distinct_values"),
-                         F.count_distinct("source_file").alias("file_count"),
-                         F.min("ingested_at").alias("first_ingested_at"),
-                         F.max("ingested_at").alias("last_ingested_at"))
-                    .filter(F.col("row_count") > 1))
-    per_load = (valid.groupBy(*keys, "ingested_at")
-                     .agg(F.count_distinct("energy_kwh").alias("_values"))
-                     .groupBy(*keys)
-                     .agg(F.max_by("_values", "ingested_at").alias("_latest_values")))
-    return (per_key.join(per_load, keys, "left")
-                   .select(*keys, "row_count", "distinct_values", "file_count", "first_ingested_at",
-                           "last_ingested_at", (F.coalesce("_latest_values", F.lit(0)) >= 2).alias("tied_latest")))
+    repeated = (valid.groupBy(*keys)
+                     .agg(F.count(F.lit(1)).alias("row_count"), F.min("ingested_at").alias("first_ingested_at"),
+                          F.max("ingested_at").alias("last_ingested_at"))
+                     .filter(F.col("row_count") > 1))
+    per_key = [*keys, "row_count", "first_ingested_at", "last_ingested_at"]
+    in_latest = F.when(F.col("ingested_at") == F.col("last_ingested_at"), F.col("energy_kwh"))
+    return (valid.join(repeated, keys).groupBy(*per_key)
+                 .agg(F.count_distinct("energy_kwh").alias("distinct_values"),
+                      F.count_distinct("source_file").alias("file_count"),
+                      F.count_distinct(in_latest).alias("_latest_values"))
+                 .select(*keys, "row_count", "distinct_values", "file_count", "first_ingested_at",
+                         "last_ingested_at", (F.col("_latest_values") >= 2).alias("tied_latest")))
 
 
 def late_arrival_profile(classified: DataFrame) -> DataFrame:

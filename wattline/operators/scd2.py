@@ -76,6 +76,29 @@ def scd2_apply(versions: DataFrame, changes: DataFrame, change_date: dt.date | s
     return scd2_expire(versions, changes, change_date).unionByName(new_rows).select(*DIM_METER_COLUMNS)
 
 
+def versions_by_day(region_days: DataFrame) -> DataFrame:
+    """Add to each meter's reading days the start of the version valid then.
+
+    A version starts on a meter's first reading day and on every later one
+    whose region differs from the reading day before.
+    """
+    by_day = Window.partitionBy("meter_id").orderBy("date_key")
+    starts = F.coalesce(F.lag("region").over(by_day) != F.col("region"), F.lit(True))
+    return (region_days.withColumn("_start", F.when(starts, F.col("date_key")))
+                       .withColumn("effective_from", F.last("_start", ignorenulls=True).over(
+                           by_day.rowsBetween(Window.unboundedPreceding, 0)))
+                       .drop("_start"))
+
+
+def history_from_days(days: DataFrame) -> DataFrame:
+    """The type 2 dimension that ``versions_by_day`` implies: each version lasts until the meter's next one."""
+    nxt = F.lead("effective_from").over(Window.partitionBy("meter_id").orderBy("effective_from"))
+    return (days.filter(F.col("date_key") == F.col("effective_from"))
+                .withColumns({"meter_key": version_key("meter_id", "effective_from"),
+                              "effective_to": F.coalesce(nxt, F.lit(OPEN_END)), "is_current": nxt.isNull()})
+                .select(*DIM_METER_COLUMNS))
+
+
 def apply_feed(versions: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply an attribute feed in effective-date order, keeping full history.
 

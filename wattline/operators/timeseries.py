@@ -3,13 +3,14 @@ stuck (unchanged) value.
 
 Both are gaps-and-islands problems. Windows are ordered per meter, but never
 over a meter's whole reading history in one group: gaps work on distinct
-reading days, and stuck runs are first found inside each (meter, day) and then
-stitched across day boundaries from at most two open segments per day.
+reading days, and stuck runs are first found inside each (meter, minute) and
+then stitched, from at most two open runs per minute within a day and at most
+two per day across days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.timeparts import utc_date
@@ -33,36 +34,35 @@ def _same_value(a, b):
     return (a == b) & ~F.isnan(a) & ~F.isnan(b)
 
 
+def _merge_equal(runs: DataFrame, bucket: Column) -> DataFrame:
+    """Merge neighbouring runs of equal kWh within each (meter, bucket).
+
+    Runs of one ``_part``, the bucket of the level before, are already merged
+    and never join again. Only a bucket's first and last run can still grow;
+    the others are closed and from then on stand in groups of their own.
+    """
+    group = ["meter_id", "_bucket", "_alone"]
+    in_order = Window.partitionBy(*group).orderBy("run_start")
+    joins = ((F.lag("_part").over(in_order) != F.col("_part"))
+             & _same_value(F.lag("energy_kwh").over(in_order), F.col("energy_kwh")))
+    merged = (runs.withColumns({"_bucket": bucket, "_alone": F.when(F.col("_closed"), F.col("run_start"))})
+                  .withColumn("_new", F.when(joins, 0).otherwise(1))
+                  .withColumn("_run", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+                  .groupBy(*group, "_run")
+                  .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+                       F.sum("reading_count").alias("reading_count"), F.first("energy_kwh").alias("energy_kwh"),
+                       F.max("_closed").alias("_closed")))
+    inner = (F.col("_run") > 1) & (F.col("_run") < F.max("_run").over(Window.partitionBy(*group)))
+    return merged.withColumn("_closed", F.col("_closed") | inner).withColumn("_part", F.col("_bucket"))
+
+
 def stuck_meter_runs(silver: DataFrame, min_readings: int = 6) -> DataFrame:
     """Runs of at least ``min_readings`` consecutive readings of one meter with
     an equal kWh value (NaN never equal)."""
-    r = silver.select("meter_id", "reading_timestamp", "energy_kwh").withColumn("_day", utc_date("reading_timestamp"))
-    in_day = Window.partitionBy("meter_id", "_day").orderBy("reading_timestamp")
-    prev = F.lag("energy_kwh").over(in_day)
-    starts = F.when(prev.isNull() | ~_same_value(F.col("energy_kwh"), prev), 1).otherwise(0)
-    seg = (r.withColumn("_new", starts)
-            .withColumn("_seg", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0))))
-    segments = (seg.groupBy("meter_id", "_day", "_seg")
-                   .agg(F.min("reading_timestamp").alias("run_start"), F.max("reading_timestamp").alias("run_end"),
-                        F.count(F.lit(1)).alias("reading_count"), F.first("energy_kwh").alias("energy_kwh")))
-    last_seg = segments.groupBy("meter_id", "_day").agg(F.max("_seg").alias("_last"))
-    segments = segments.join(last_seg, ["meter_id", "_day"])
-    is_first, is_last = F.col("_seg") == 1, F.col("_seg") == F.col("_last")
-    closed = segments.filter(~is_first & ~is_last)
-    open_ = segments.filter(is_first | is_last).withColumn("_is_first", is_first).withColumn("_is_last", is_last)
-    # Open segments in time order: a segment continues the previous one only
-    # when that one closed its day, this one opens the next reading day, and
-    # the values are equal.
-    seq = Window.partitionBy("meter_id").orderBy("run_start")
-    joins_prev = (F.lag("_is_last").over(seq) & F.col("_is_first")
-                  & (F.lag("_day").over(seq) < F.col("_day"))
-                  & _same_value(F.lag("energy_kwh").over(seq), F.col("energy_kwh")))
-    stitched = (open_.withColumn("_brk", F.when(F.coalesce(joins_prev, F.lit(False)), 0).otherwise(1))
-                     .withColumn("_island", F.sum("_brk").over(seq.rowsBetween(Window.unboundedPreceding, 0)))
-                     .groupBy("meter_id", "_island")
-                     .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
-                          F.sum("reading_count").alias("reading_count"), F.first("energy_kwh").alias("energy_kwh")))
-    cols = ["meter_id", "run_start", "run_end", "reading_count", "energy_kwh"]
-    return (closed.select(*cols).unionByName(stitched.select(*cols))
-                  .filter(F.col("reading_count") >= min_readings)
-                  .withColumn("reading_count", F.col("reading_count").cast("long")))
+    ts = F.col("reading_timestamp")
+    runs = silver.select("meter_id", ts.alias("run_start"), ts.alias("run_end"), F.lit(1).cast("long").alias("reading_count"),
+                         "energy_kwh", F.lit(False).alias("_closed"), ts.alias("_part"))
+    for bucket in (F.date_trunc("minute", "run_start"), utc_date("run_start"), F.lit(0)):
+        runs = _merge_equal(runs, bucket).filter(~F.col("_closed") | (F.col("reading_count") >= min_readings))
+    return (runs.filter(F.col("reading_count") >= min_readings)
+                .select("meter_id", "run_start", "run_end", "reading_count", "energy_kwh"))

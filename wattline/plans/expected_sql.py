@@ -289,6 +289,66 @@ SOURCE_SYSTEM_DAILY_MIX_SQL = _with("""
 SELECT date_key, source_system, CAST(count(*) AS BIGINT) AS reading_count, sum(energy_kwh) AS total_kwh,
        count(*) / sum(count(*)) OVER (PARTITION BY date_key) AS reading_share
 FROM fact GROUP BY date_key, source_system""")
+MEASURE_CUBE_SQL = _with("""
+SELECT f.reading_year AS year, f.reading_month AS month, CAST(dayofweek(f.date_key) + 1 AS INTEGER) AS day_of_week,
+       m.region AS meter_region, sum(f.energy_kwh) AS total_energy_kwh,
+       CAST(count(DISTINCT f.meter_id) AS BIGINT) AS active_meters, avg(f.energy_kwh) AS average_reading_kwh,
+       sum(f.energy_kwh) / count(DISTINCT f.meter_id) AS kwh_per_active_meter
+FROM fact f JOIN (SELECT meter_id, arg_max(region, reading_timestamp) AS region FROM fact GROUP BY meter_id) m
+  ON m.meter_id = f.meter_id
+GROUP BY GROUPING SETS ((), (1, 2), (3), (4), (1, 2, 3), (1, 2, 4), (3, 4), (1, 2, 3, 4))
+HAVING count(*) > 0""")
+KPI_RESTATEMENTS_SQL = _with(""",
+lags AS (SELECT CAST(unnest([1, 7, 30]) AS INTEGER) AS lag_days),
+known AS (
+  SELECT lag_days, CAST(timezone('UTC', reading_timestamp) AS DATE) AS date_key, region, count(*) AS n,
+         sum(energy_kwh) AS kwh
+  FROM (SELECT l.lag_days, c.*, row_number() OVER (PARTITION BY l.lag_days, meter_id, reading_timestamp
+                  ORDER BY ingested_at DESC NULLS LAST, source_file DESC NULLS LAST, energy_kwh DESC NULLS LAST,
+                           region DESC NULLS LAST, source_system DESC NULLS LAST) AS rn
+        FROM classified c JOIN lags l ON CAST(timezone('UTC', ingested_at) AS DATE)
+                                         <= CAST(timezone('UTC', reading_timestamp) AS DATE) + l.lag_days
+        WHERE dq_status = 'VALID')
+  WHERE rn = 1 GROUP BY ALL),
+final AS (SELECT lag_days, date_key, region, count(*) AS n, sum(energy_kwh) AS kwh FROM fact, lags GROUP BY ALL)
+SELECT date_key, region, lag_days, CAST(coalesce(k.n, 0) AS BIGINT) AS known_readings,
+       coalesce(k.kwh, 0.0) AS known_kwh, CAST(coalesce(f.n, 0) AS BIGINT) AS final_readings,
+       coalesce(f.kwh, 0.0) AS final_kwh
+FROM known k FULL JOIN final f USING (date_key, region, lag_days)""")
+BILL_AMOUNT_CHECK_SQL = _with(_PRICED + """,
+eff AS (""" + EFFECTIVE_STATEMENTS_SQL + """),
+bills AS (SELECT e.*, a.meter_id, a.tariff_code FROM eff e JOIN meter_accounts a ON a.account_id = e.account_id),
+used AS (
+  SELECT b.statement_id, md.kwh,
+         (SELECT arg_max(t.price_per_kwh, t.valid_from) FROM tariffs t
+          WHERE t.tariff_code = b.tariff_code AND t.region = md.region AND t.valid_from <= md.date_key
+            AND (t.valid_to IS NULL OR md.date_key < t.valid_to)) AS price
+  FROM bills b JOIN md ON md.meter_id = b.meter_id AND md.date_key BETWEEN b.period_start AND b.period_end),
+energy AS (SELECT statement_id, sum(kwh * price) AS amount, sum(CASE WHEN price IS NULL THEN kwh END) AS unpriced
+           FROM used GROUP BY statement_id),
+days AS (SELECT b.statement_id, b.meter_id, b.tariff_code, CAST(d AS DATE) AS day
+         FROM bills b, LATERAL unnest(generate_series(CAST(b.period_start AS TIMESTAMP),
+                                                      CAST(b.period_end AS TIMESTAMP), INTERVAL 1 DAY)) AS t(d)),
+latest AS (SELECT d.statement_id, d.day, arg_max(f.region, f.reading_timestamp) AS region
+           FROM days d JOIN fact f ON f.meter_id = d.meter_id AND f.date_key <= d.day GROUP BY ALL),
+firsts AS (SELECT meter_id, arg_min(region, reading_timestamp) AS region FROM fact GROUP BY meter_id),
+placed AS (SELECT d.*, coalesce(l.region, f.region) AS region
+           FROM days d LEFT JOIN latest l ON l.statement_id = d.statement_id AND l.day = d.day
+           LEFT JOIN firsts f ON f.meter_id = d.meter_id),
+charged AS (SELECT p.*, (SELECT arg_max(t.standing_charge_per_day, t.valid_from) FROM tariffs t
+                         WHERE t.tariff_code = p.tariff_code AND t.region = p.region AND t.valid_from <= p.day
+                           AND (t.valid_to IS NULL OR p.day < t.valid_to)) AS charge FROM placed p),
+standing AS (SELECT statement_id, sum(charge) AS amount, count(*) - count(charge) AS uncharged
+             FROM charged GROUP BY statement_id)
+SELECT b.statement_id, b.account_id, b.billed_amount, coalesce(e.amount, 0.0) AS energy_amount,
+       coalesce(e.unpriced, 0.0) AS unpriced_kwh, coalesce(s.amount, 0.0) AS standing_amount,
+       CAST(s.uncharged AS BIGINT) AS uncharged_days, coalesce(e.amount, 0.0) + coalesce(s.amount, 0.0) AS expected_amount,
+       b.billed_amount - (coalesce(e.amount, 0.0) + coalesce(s.amount, 0.0)) AS difference
+FROM bills b LEFT JOIN energy e ON e.statement_id = b.statement_id LEFT JOIN standing s ON s.statement_id = b.statement_id""")
+REVENUE_FACT_SQL = _with(_PRICED + """
+SELECT p.account_id, p.date_key, p.region, a.tariff_code, p.kwh AS energy_kwh, p.price AS price_per_kwh,
+       p.kwh * p.price AS revenue
+FROM priced p JOIN meter_accounts a ON a.account_id = p.account_id""")
 
 ALL: dict[str, str] = {
     "standardize": STANDARDIZE_SQL,
@@ -333,4 +393,8 @@ ALL: dict[str, str] = {
     "scd2_changes": SCD2_CHANGES_SQL,
     "meter_region_changes": METER_REGION_CHANGES_SQL,
     "source_system_daily_mix": SOURCE_SYSTEM_DAILY_MIX_SQL,
+    "measure_cube": MEASURE_CUBE_SQL,
+    "kpi_restatements": KPI_RESTATEMENTS_SQL,
+    "bill_amount_check": BILL_AMOUNT_CHECK_SQL,
+    "revenue_model_job": REVENUE_FACT_SQL,
 }

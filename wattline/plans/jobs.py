@@ -10,6 +10,10 @@ Layout below the warehouse root (all Parquet):
 * ``energy_daily_kpis``  partitioned by ``date_key``
 * ``audit``              one row per layer and run
 * ``refused_changes``    back-dated attribute changes the type 2 job refused
+* ``gold_pending``       reading days whose silver changes gold has not taken up yet
+* ``meter_latest``       each meter's latest reading, from which ``dim_meter`` is kept current
+* ``fact_energy_revenue``, ``fact_billing_statement``, ``dim_customer``,
+  ``dim_location``, ``dim_energy_product``: the revenue model
 
 Incremental steps append the accepted rows of a batch to a change log beside
 silver and the fact (``silver_changes``, ``fact_energy_changes``) and rewrite
@@ -25,10 +29,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from wattline.functions.keys import meter_key
+from wattline.functions.keys import meter_key, version_key
 from wattline.functions.timeparts import utc_date
-from wattline.operators import curate, dimensions, measures, merges, quality, scd2
+from wattline.operators import billing, curate, dimensions, measures, merges, quality, scd2
 from wattline.schemas import (AUDIT_SCHEMA, DIM_DATE_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
                               KPI_SCHEMA, READING_KEYS, SILVER_COLUMNS, SILVER_SCHEMA)
 from wattline.sources import files, tables
@@ -279,9 +284,9 @@ def merge_silver(spark: SparkSession, source: DataFrame, wh: Warehouse, days: li
     accepted.unpersist()
 
 
-def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse) -> list:
+def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse, days: list | None = None) -> list:
     """Upsert batch fact rows into the stored fact on the reading key; returns the touched dates."""
-    days = distinct_values(source_fact, "date_key")
+    days = distinct_values(source_fact, "date_key") if days is None else days
     if days:
         tables.append_changes(tables.accepted_rows(source_fact, wh.fact, FACT_SCHEMA, READING_KEYS, "ingested_at",
                                                    "date_key", days), wh.fact, FACT_SCHEMA, "date_key")
@@ -299,6 +304,11 @@ def extend_dimensions(spark: SparkSession, source: DataFrame, wh: Warehouse) ->
     meters = tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)
     new = dimensions.dim_meter(source).join(meters.select("meter_id"), "meter_id", "left_anti")
     new.select(*DIM_METER_SCHEMA.fieldNames()).write.mode("append").parquet(wh.dim_meter)
+    extend_calendar(spark, source, wh)
+
+
+def extend_calendar(spark: SparkSession, source: DataFrame, wh: Warehouse) -> None:
+    """Add the days up to the readings of ``source`` that the stored calendar lacks."""
     dates = tables.table_scan(spark, wh.dim_date, DIM_DATE_SCHEMA)
     span = dimensions.date_bounds(source).unionByName(
         dates.agg(F.min("date_key").alias("min_date"), F.max("date_key").alias("max_date")))
@@ -444,6 +454,14 @@ def audited_curation(spark: SparkSession, bronze: DataFrame, wh: Warehouse, pipe
     return read_audit(spark, wh)
 
 
+def check_gate(spark: SparkSession, metrics: dict, limits: quality.GateLimits | None) -> None:
+    """Raise ``QualityGateError`` unless a batch with these quality metrics may be published."""
+    rates = spark.createDataFrame([metrics]).select(
+        *[F.col(c).cast("long") for c in ("total_rows", "rejected_rows", "duplicate_rows")],
+        *[F.col(c).cast("double") for c in ("rejection_rate", "duplicate_rate", "valid_rate")])
+    quality.enforce_gate(quality.quality_gate(rates, limits))
+
+
 def daily_energy_job(spark: SparkSession, landing_paths: str | list[str], wh: Warehouse, run_id: str,
                      environment: str, run_time: dt.datetime,
                      thresholds: quality.GateLimits | None = None,
@@ -463,12 +481,129 @@ def daily_energy_job(spark: SparkSession, landing_paths: str | list[str], wh: Wa
     curated = log.layer("silver", lambda: _curation_step(spark, bronze, wh))
 
     def publish() -> tuple:
-        rates = spark.createDataFrame([curated.metrics]).select(
-            *[F.col(c).cast("long") for c in ("total_rows", "rejected_rows", "duplicate_rows")],
-            *[F.col(c).cast("double") for c in ("rejection_rate", "duplicate_rate", "valid_rate")])
-        quality.enforce_gate(quality.quality_gate(rates, thresholds))
+        check_gate(spark, curated.metrics, thresholds)
         gold = gold_model_job(spark, curated.silver, wh)
         return gold, curated.input_rows, gold.row_counts["energy_daily_kpis"], curated.rejected_rows
 
     log.layer("gold", publish, (curated.input_rows, curated.rejected_rows))
     return read_audit(spark, wh)
+
+
+# ------------------------------------------------------------ scheduled increments
+
+PENDING_SCHEMA = StructType([StructField("reading_date", DateType())])
+LATEST_SCHEMA = StructType([f for f in SILVER_SCHEMA.fields if f.name in ("meter_id", "reading_timestamp", "region")])
+
+
+def refresh_meters(spark: SparkSession, silver: DataFrame, wh: Warehouse) -> None:
+    """Bring ``dim_meter`` up to date with some of silver's current rows.
+
+    The latest reading of every meter is kept beside the dimension, so the cost
+    follows the number of meters, not their history. At equal times the row in
+    ``silver`` counts: it is a correction of the one kept.
+    """
+    path = wh.path("meter_latest")
+    rows = (tables.table_scan(spark, path, LATEST_SCHEMA).withColumn("_new", F.lit(False))
+            .unionByName(silver.select(*LATEST_SCHEMA.fieldNames()).withColumn("_new", F.lit(True))))
+    latest = rows.groupBy("meter_id").agg(F.max(F.struct("reading_timestamp", "_new", "region")).alias("_l"))
+    tables.overwrite_table(latest.select("meter_id", "_l.reading_timestamp", "_l.region"), path)
+    tables.overwrite_table(dimensions.dim_meter(tables.table_scan(spark, path, LATEST_SCHEMA)), wh.dim_meter)
+
+
+def publish_pending(spark: SparkSession, wh: Warehouse) -> None:
+    """Let fact, dimensions and KPIs take up every silver change that they lack.
+
+    Only the pending days are read. They are cleared last, so a run that dies
+    half-way is finished by the next; taking a change up twice changes nothing.
+    """
+    pending = wh.path("gold_pending")
+    days = sorted(distinct_values(tables.table_scan(spark, pending, PENDING_SCHEMA), "reading_date"))
+    if not days:
+        return
+    silver = read_silver(spark, wh, days)
+    merge_fact(spark, batch_fact_rows(silver), wh, days)
+    refresh_meters(spark, silver, wh)
+    extend_calendar(spark, silver, wh)
+    refresh_kpis(spark, wh, days)
+    tables.overwrite_table(spark.createDataFrame([], PENDING_SCHEMA), pending)
+
+
+def incremental_energy_job(spark: SparkSession, landed: DataFrame, wh: Warehouse, run_id: str, environment: str,
+                           limits: quality.GateLimits | None = None, clock: Callable[[], dt.datetime] = utc_now,
+                           pipeline_name: str = PIPELINE_NAME) -> None:
+    """One scheduled run over newly landed raw rows only.
+
+    Appends them to bronze, quarantines their rejects and merges the valid rows
+    into silver. If the batch passes the quality gate, gold takes up every
+    silver change it lacks, those of earlier failed runs included. If not, gold
+    stays as it was and ``QualityGateError`` is raised. Each layer reached
+    leaves an audit row.
+    """
+    log = RunLog(spark, wh, pipeline_name, run_id, environment, clock)
+    classified = curate.classify_rows(curate.standardize(landed)).cache()
+
+    def ingest() -> tuple:
+        counted = Observation("landed_rows")
+        tables.append_checked(landed.observe(counted, F.count(F.lit(1)).alias("rows")), wh.bronze, schema=landed.schema)
+        return None, int(counted.get["rows"]), int(counted.get["rows"]), 0
+
+    def merge() -> tuple:
+        metrics = quality.quality_metrics(classified, READING_KEYS).first().asDict()
+        reading_days, ingest_days = touched_days(classified)
+        if ingest_days:
+            append_quarantine(curate.rejected_rows(classified), wh, ingest_days)
+        if reading_days:
+            # Noted before the merge: a day too many costs a little work, a missing one would lose changes.
+            (spark.createDataFrame([(d,) for d in reading_days], PENDING_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(wh.path("gold_pending")))
+            merge_silver(spark, curate.keep_latest(classified), wh, reading_days)
+        total, rejected = metrics["total_rows"], metrics["rejected_rows"]
+        return metrics, total, total - rejected, rejected
+
+    try:
+        log.layer("bronze", ingest)
+        metrics = log.layer("silver", merge)
+        counts = metrics["total_rows"], metrics["rejected_rows"]
+
+        def publish() -> tuple:
+            check_gate(spark, metrics, limits)
+            publish_pending(spark, wh)
+            return None, counts[0], counts[0] - counts[1], counts[1]
+
+        log.layer("gold", publish, counts)
+    finally:
+        classified.unpersist()
+
+
+# ------------------------------------------------------------ further gold models
+
+def meter_history_backfill_job(spark: SparkSession, silver: DataFrame, wh: Warehouse) -> DataFrame:
+    """Store the meter dimension with the full history of regions seen in the
+    readings, and the reading fact keyed to the version valid on each day;
+    returns the dimension."""
+    days = scd2.versions_by_day(dimensions.region_by_reading_day(dimensions.with_time_attributes(silver)))
+    tables.overwrite_table(scd2.history_from_days(days), wh.dim_meter)
+    fact = (dimensions.with_time_attributes(silver).join(days.drop("region"), ["meter_id", "date_key"])
+            .withColumn("meter_key", version_key("meter_id", "effective_from")).select(*FACT_COLUMNS))
+    store_fact(_by_day(fact, "date_key"), wh, Observation("backfilled_fact"))
+    return tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)
+
+
+def revenue_model_job(spark: SparkSession, meter_days: DataFrame, accounts: DataFrame, tariffs: DataFrame,
+                      statements: DataFrame, wh: Warehouse) -> DataFrame:
+    """Store the revenue and billing facts with their customer, location and
+    energy product dimensions; returns the revenue fact.
+
+    ``meter_days`` holds the readings summed per meter, UTC day and region.
+    """
+    revenue = wh.path("fact_energy_revenue")
+    tables.overwrite_table(billing.revenue_fact(meter_days, accounts, tariffs), revenue)
+    tables.overwrite_table(billing.effective_statements(statements), wh.path("fact_billing_statement"))
+    tables.overwrite_table(billing.account_dimension(accounts, meter_days), wh.path("dim_customer"))
+    tables.overwrite_table(meter_days.groupBy("region").agg(F.count_distinct("meter_id").alias("meters")),
+                           wh.path("dim_location"))
+    codes = accounts.select("tariff_code").distinct().join(
+        tariffs.groupBy("tariff_code").agg(F.min("price_per_kwh").alias("lowest_price"),
+                                           F.max("price_per_kwh").alias("highest_price")), "tariff_code", "full")
+    tables.overwrite_table(codes, wh.path("dim_energy_product"))
+    return spark.read.parquet(revenue)

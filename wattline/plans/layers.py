@@ -13,8 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import curate, dimensions, measures
-from wattline.schemas import SILVER_SCHEMA
+from wattline.operators import billing, curate, dimensions, measures
 from wattline.session import configure, new_work_dir
 from wattline.sources.tables import read_input
 
@@ -48,9 +47,24 @@ class Layers:
         silver = curate.keep_latest(self.classified)
         if not self.stored:
             return silver
-        path = new_work_dir(self.spark, "silver")
-        silver.write.parquet(path)
-        return self.spark.read.schema(SILVER_SCHEMA).parquet(path)
+        return self.written(silver, "silver")
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` stored below the shared checkpoint root and read back, for reports that use it in several branches."""
+        path = new_work_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        """All VALID rows, replaced ones too. They hold exactly silver's keys, so
+        reports that use only meters and times skip the deduplication."""
+        return curate.valid_rows(self.classified)
+
+    @cached_property
+    def meter_days(self) -> DataFrame:
+        """Readings summed per meter, UTC day and region, written once: account and tariff lookups start from it."""
+        return self.written(billing.meter_day_region_kwh(self.silver), "meter_days")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -65,7 +79,7 @@ class Layers:
         """First and last reading date of silver. Silver holds exactly the keys
         of the VALID rows, so the bounds are taken from those rows directly,
         before the deduplication shuffle."""
-        return dimensions.date_bounds(self.silver if self.stored else curate.valid_rows(self.classified))
+        return dimensions.date_bounds(self.silver if self.stored else self.valid)
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattline.functions.timeparts import utc_date, utc_instant
 from wattline.operators import (billing, curate, dimensions, measures, merges, models, quality, scd2, sketches,
                                 timeseries)
 from wattline.plans import jobs
 from wattline.plans.jobs import Warehouse
 from wattline.plans.layers import Layers
-from wattline.schemas import BRONZE_COLUMNS, DIM_METER_SCHEMA, READING_KEYS, SILVER_COLUMNS
+from wattline.schemas import BRONZE_COLUMNS, DIM_DATE_SCHEMA, DIM_METER_SCHEMA, READING_KEYS, SILVER_COLUMNS
 from wattline.session import new_work_dir
 from wattline.sources import tables
 
@@ -76,8 +78,9 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_in_time_fact(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root, stored=True)
-    return dimensions.point_in_time_fact(L.silver, L.table("meter_versions"))
+    L = Layers(spark, root)
+    readings = L.written(L.valid.select(*READING_KEYS).distinct(), "reading_keys")
+    return dimensions.point_in_time_fact(readings, L.table("meter_versions"))
 
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -93,12 +96,11 @@ def region_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_energy(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root, stored=True)
-    return measures.total_energy(dimensions.star_join(L.fact, L.dim_date, L.dim_meter))
+    return measures.total_energy(Layers(spark, root).fact)
 
 
 def active_meters(spark: SparkSession, root: str) -> DataFrame:
-    return measures.active_meters(Layers(spark, root).fact)
+    return measures.active_meters(dimensions.time_attributes(Layers(spark, root).valid))
 
 
 def average_reading(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +125,7 @@ def reading_completeness(spark: SparkSession, root: str, expected: int = 24) ->
 
 
 def hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root, stored=True)
+    L = Layers(spark, root)
     return measures.hourly_load_profile(L.fact, L.dim_date)
 
 
@@ -144,7 +146,7 @@ def top_meters_per_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reading_gap_runs(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.reading_gap_runs(Layers(spark, root).fact)
+    return timeseries.reading_gap_runs(dimensions.time_attributes(Layers(spark, root).valid))
 
 
 def stuck_meter_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +197,7 @@ def heavy_hitter_meters(spark: SparkSession, root: str) -> DataFrame:
 
 def account_dimension(spark: SparkSession, root: str, on: dt.date = billing.DEFAULT_STATUS_DATE) -> DataFrame:
     L = Layers(spark, root)
-    return billing.account_dimension(L.table("meter_accounts"), L.silver, on)
+    return billing.account_dimension(L.table("meter_accounts"), L.valid, on)
 
 
 def effective_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -203,13 +205,13 @@ def effective_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root, stored=True)
-    return billing.daily_revenue(L.silver, L.table("meter_accounts"), L.table("tariffs"))
+    L = Layers(spark, root)
+    return billing.daily_revenue(L.meter_days, L.table("meter_accounts"), L.table("tariffs"))
 
 
 def monthly_revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root, stored=True)
-    return billing.monthly_revenue_by_segment(L.silver, L.table("meter_accounts"), L.table("tariffs"))
+    L = Layers(spark, root)
+    return billing.monthly_revenue_by_segment(L.meter_days, L.table("meter_accounts"), L.table("tariffs"))
 
 
 def billing_variance(spark: SparkSession, root: str) -> DataFrame:
@@ -218,8 +220,22 @@ def billing_variance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unbilled_consumption(spark: SparkSession, root: str) -> DataFrame:
-    L = Layers(spark, root, stored=True)
-    return billing.unbilled_consumption(L.silver, L.table("meter_accounts"), L.table("billing_statements"))
+    L = Layers(spark, root)
+    return billing.unbilled_consumption(L.meter_days, L.table("meter_accounts"), L.table("billing_statements"))
+
+
+def bill_amount_check(spark: SparkSession, root: str) -> DataFrame:
+    L = Layers(spark, root)
+    return billing.bill_amount_check(L.table("billing_statements"), L.table("meter_accounts"), L.meter_days,
+                                     L.table("tariffs"))
+
+
+def measure_cube(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measure_cube(Layers(spark, root).fact)
+
+
+def kpi_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return measures.kpi_restatements(Layers(spark, root).valid)
 
 
 def weather_enriched_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -383,6 +399,38 @@ def run_audit(spark: SparkSession, root: str, run_id: str = "run-0001", environm
                                  stepping_clock())
 
 
+def incremental_energy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the incremental job once per UTC month of ingestion, from empty
+    tables; returns the stored star. A month that fails the gate (at most 5%
+    repeated keys here) stays out of gold until a later one passes."""
+    wh = _warehouse(spark, "incremental_energy")
+    bronze = Layers(spark, root).bronze
+    months = sorted(jobs.distinct_values(bronze.select(F.trunc(utc_date("ingested_at"), "month").alias("m")), "m"))
+    for month in months:
+        start, end = (utc_instant(dt.datetime(m.year, m.month, 1)) for m in (month, month + dt.timedelta(days=31)))
+        landed = bronze.filter((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+        try:
+            jobs.incremental_energy_job(spark, landed, wh, f"run-{month:%Y-%m}", "dev",
+                                        quality.GateLimits(repeated_at_most=0.05))
+        except quality.QualityGateError:
+            continue  # audited; the next run follows
+    return dimensions.star_join(jobs.read_fact(spark, wh), tables.table_scan(spark, wh.dim_date, DIM_DATE_SCHEMA),
+                                tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA))
+
+
+def meter_history_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 meter history from the readings themselves, with the fact keyed to it."""
+    return jobs.meter_history_backfill_job(spark, Layers(spark, root, stored=True).silver,
+                                           _warehouse(spark, "meter_history"))
+
+
+def revenue_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the revenue model; returns the revenue fact."""
+    L = Layers(spark, root)
+    return jobs.revenue_model_job(spark, L.meter_days, L.table("meter_accounts"), L.table("tariffs"),
+                                  L.table("billing_statements"), _warehouse(spark, "revenue_model"))
+
+
 # ------------------------------------------------------------------ models
 
 def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +438,8 @@ def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reading_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
-    return models.reading_anomaly_flags(Layers(spark, root).silver)
+    L = Layers(spark, root)
+    return models.reading_anomaly_flags(L.written(L.silver.select(*READING_KEYS, "energy_kwh"), "reading_values"))
 
 
 def meter_load_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -402,4 +451,4 @@ def meter_region_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_system_daily_mix(spark: SparkSession, root: str) -> DataFrame:
-    return measures.source_system_daily_mix(Layers(spark, root, stored=True).fact)
+    return measures.source_system_daily_mix(Layers(spark, root).fact)
