@@ -280,3 +280,14 @@ def test_history_backfill_opens_a_version_per_region_change(spark, wh):
     assert got.filter(F.col("meter_key") != version_key("meter_id", "effective_from")).count() == 0
     joined = jobs.read_fact(spark, wh).join(got.drop("meter_id", "region"), "meter_key")
     assert joined.filter("date_key >= effective_from and date_key < effective_to").count() == len(rows)
+
+
+def test_quarantine_replay_takes_corrections_of_quarantined_keys_only(spark, wh):
+    day = dt.datetime(2025, 1, 2)
+    jobs.silver_curation_job(spark, raw(spark, [r("M1", "2025-01-01 00:00:00", "-1", day),
+                                                r("M2", "2025-01-01 00:00:00", "2.0", day),
+                                                r("M3", "2025-01-01 00:00:00", "-3", day)]), wh)
+    fixes = [r(m, "2025-01-01 00:00:00", "7.0", day + dt.timedelta(days=1)) for m in ("M1", "M2")]
+    got = jobs.quarantine_replay(spark, raw(spark, fixes), wh)
+    assert [(x.meter_id, x.energy_kwh) for x in got.collect()] == [("M1", 7.0)]
+    assert {x.meter_id: x.energy_kwh for x in jobs.read_silver(spark, wh).collect()} == {"M1": 7.0, "M2": 2.0}

@@ -145,3 +145,29 @@ def test_forecast_uses_no_march_data_and_meets_bound(spark):
     a = {(r.region, r.date_key): r.forecast_kwh for r in models.consumption_forecast(k).collect()}
     b = {(r.region, r.date_key): r.forecast_kwh for r in models.consumption_forecast(shifted).collect()}
     assert a.keys() == b.keys() and all(a[x] == pytest.approx(b[x]) or (a[x] is None and b[x] is None) for x in a)
+
+
+def test_anomaly_flags_find_planted_outliers_only(spark):
+    from wattline.operators import models
+    start = dt.datetime(2025, 1, 1, 12)
+    rows = [("A", start + dt.timedelta(days=i), 1.0 + i % 3 / 10) for i in range(40)]
+    planted = [("A", start + dt.timedelta(days=40), 50.0), ("A", start + dt.timedelta(days=41), float("nan"))]
+    flags = models.reading_anomaly_flags(silver(spark, rows + planted)).filter("is_anomaly").collect()
+    assert {f.reading_timestamp for f in flags} == {ts for _, ts, _ in planted}
+
+
+def test_load_clusters_separate_day_and_night_profiles(spark):
+    from wattline.operators import dimensions, models
+    rows = [(f"{kind}{m}", dt.datetime(2025, 1, 1, hour + h), 1.0 + m * 0.1) for kind, hour in (("day", 11), ("night", 1))
+            for m in range(8) for h in range(3)]
+    found = models.meter_load_clusters(dimensions.fact_with_own_dimension(silver(spark, rows)), k=2).collect()
+    clusters = {kind: {c.cluster for c in found if c.meter_id.startswith(kind)} for kind in ("day", "night")}
+    assert len(clusters["day"]) == len(clusters["night"]) == 1 and clusters["day"] != clusters["night"]
+
+
+def test_temperature_sensitivity_values(spark):
+    rows = [("up", 2.0 * t, float(t)) for t in range(5)] + [("up", 99.0, None), ("up", float("nan"), 3.0)]
+    rows += [("down", -1.0 * t, float(t)) for t in range(5)] + [("flat", 1.0, float(t)) for t in range(5)] + [("one", 1.0, 1.0)]
+    got = {r.region: (r.days, r.correlation) for r in billing.temperature_sensitivity(
+        spark.createDataFrame(rows, "region string, total_energy_kwh double, mean_temp_c double")).collect()}
+    assert got == {"up": (5, pytest.approx(1.0)), "down": (5, pytest.approx(-1.0)), "flat": (5, None), "one": (1, None)}

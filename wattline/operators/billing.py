@@ -198,12 +198,12 @@ def weather_enriched_kpis(kpis: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def temperature_sensitivity(enriched: DataFrame) -> DataFrame:
-    """Pearson correlation of daily regional kWh against mean temperature."""
+    """Pearson correlation of daily regional kWh against mean temperature; NULL
+    with fewer than two days or where either never varies."""
     finite = ~F.isnan("total_energy_kwh") & (F.abs("total_energy_kwh") != F.lit(float("inf")))
     usable = enriched.filter(F.col("mean_temp_c").isNotNull() & F.col("total_energy_kwh").isNotNull() & finite)
-    return (usable.groupBy("region")
-                  .agg(F.count(F.lit(1)).alias("days"), F.corr("total_energy_kwh", "mean_temp_c").alias("_r"),
-                       F.var_pop("total_energy_kwh").alias("_vx"), F.var_pop("mean_temp_c").alias("_vy"))
-                  .select("region", "days",
-                          F.when((F.col("days") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r"))
-                          .alias("correlation")))
+    # Built from its parts: the built-in correlation divides by zero when a side is constant.
+    spread = F.stddev_pop("total_energy_kwh") * F.stddev_pop("mean_temp_c")
+    return usable.groupBy("region").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.try_divide(F.covar_pop("total_energy_kwh", "mean_temp_c"), spread).alias("correlation"))
