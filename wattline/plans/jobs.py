@@ -10,6 +10,10 @@ Layout below the warehouse root (all Parquet):
 * ``energy_daily_kpis``  partitioned by ``date_key``
 * ``audit``              one row per layer and run
 * ``refused_changes``    back-dated attribute changes the type 2 job refused
+* ``handled_changes``    ids of all attribute changes the type 2 job has seen
+* ``withdrawn_loads``    ingestion days taken back; every reader and later curation leaves their rows out
+* ``withdrawn_readings`` what each withdrawal changed, one folder per ingestion day
+* ``refused_files``      export files refused for a missing column
 * ``gold_pending``       reading days whose silver changes gold has not taken up yet
 * ``meter_latest``       each meter's latest reading, from which ``dim_meter`` is kept current
 * ``fact_energy_revenue``, ``fact_billing_statement``, ``dim_customer``,
@@ -25,23 +29,27 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from wattline.functions.keys import meter_key, version_key
-from wattline.functions.timeparts import utc_date
+from wattline.functions.timeparts import utc_date, utc_instant
 from wattline.operators import billing, curate, dimensions, measures, merges, quality, scd2
-from wattline.schemas import (AUDIT_SCHEMA, DIM_DATE_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
+from wattline.schemas import (AUDIT_SCHEMA, BRONZE_SCHEMA, DIM_DATE_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
                               KPI_SCHEMA, READING_KEYS, SILVER_COLUMNS, SILVER_SCHEMA)
 from wattline.sources import files, tables
+from wattline.sources.storage import path_exists
 
 PIPELINE_NAME = "meter_readings_to_kpis"
 # Stands for a missing ingestion day inside collected day sets.
 NO_DAY = dt.date(1, 1, 1)
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
+LOAD_DAY_SCHEMA = StructType([StructField("ingest_date", DateType())])
 
 
 def utc_now() -> dt.datetime:
@@ -94,10 +102,30 @@ class Warehouse:
 
 # ---------------------------------------------------------------- layer I/O
 
+def withdrawn_days(spark: SparkSession, wh: Warehouse) -> list:
+    """Ingestion days taken back by ``withdraw_load_job`` (bounded by the calendar)."""
+    path = wh.path("withdrawn_loads")
+    if not path_exists(spark, path):
+        return []
+    return distinct_values(tables.table_scan(spark, path, LOAD_DAY_SCHEMA), "ingest_date")
+
+
+def standing(spark: SparkSession, wh: Warehouse) -> Column | None:
+    """Condition for rows of loads that were not withdrawn, or None where all stand."""
+    days = withdrawn_days(spark, wh)
+    return F.coalesce(~utc_date("ingested_at").isin(days), F.lit(True)) if days else None
+
+
+def standing_rows(spark: SparkSession, rows: DataFrame, wh: Warehouse) -> DataFrame:
+    """``rows`` without those of withdrawn loads."""
+    condition = standing(spark, wh)
+    return rows if condition is None else rows.filter(condition)
+
+
 def read_silver(spark: SparkSession, wh: Warehouse, days: list | None = None) -> DataFrame:
     """Silver with all upserts applied, optionally only the readings of some UTC days."""
     return tables.current_rows(spark, wh.silver, SILVER_SCHEMA, READING_KEYS, "ingested_at", "reading_date",
-                               days).select(*SILVER_COLUMNS)
+                               days, standing(spark, wh)).select(*SILVER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -107,7 +135,7 @@ def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def read_fact(spark: SparkSession, wh: Warehouse, days: list | None = None) -> DataFrame:
     """The reading fact with all upserts applied, optionally only some ``date_key`` days."""
     return tables.current_rows(spark, wh.fact, FACT_SCHEMA, READING_KEYS, "ingested_at", "date_key",
-                               days).select(*FACT_COLUMNS)
+                               days, standing(spark, wh)).select(*FACT_COLUMNS)
 
 
 def read_kpis(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -194,6 +222,25 @@ def bronze_ingest_job(spark: SparkSession, landing_paths: str | list[str], wh: W
     return IngestResult(int(obs.get["rows"]), tables.table_scan(spark, wh.bronze, batch.schema))
 
 
+def evolving_export_job(spark: SparkSession, landing_paths: str | list[str], wh: Warehouse, run_time: dt.datetime,
+                        source_system: str = files.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
+    """Landed CSV exports whose columns vary from file to file -> bronze.
+
+    Files that lack a required column are refused whole and reported with it in
+    ``refused_files``; the others still load. Returns the bronze table.
+    """
+    headers_path = wh.path(f"export_headers/{run_time:%Y%m%dT%H%M%S%f}")
+    files.export_headers(spark, landing_paths).write.mode("overwrite").parquet(headers_path)
+    headers = spark.read.parquet(headers_path)
+    refused = headers.filter(F.size("missing_columns") > 0)
+    refused.select("source_file", "missing_columns", utc_instant(run_time).alias("refused_at")).write.mode(
+        "append").parquet(wh.path("refused_files"))
+    rows = files.read_by_header(spark, landing_paths, headers.filter(F.size("missing_columns") == 0), run_time,
+                                source_system)
+    tables.append_checked(rows, wh.bronze, schema=BRONZE_SCHEMA)
+    return tables.table_scan(spark, wh.bronze, BRONZE_SCHEMA)
+
+
 @dataclass(frozen=True)
 class CurationResult:
     input_rows: int
@@ -210,9 +257,10 @@ def silver_curation_job(spark: SparkSession, bronze: DataFrame, wh: Warehouse,
     """All bronze rows -> silver (replaced whole) and the quarantine (new rejects only).
 
     The classified rows are scanned once for the metrics (total, rejected,
-    distinct keys) and the silver count is observed during its write.
+    distinct keys) and the silver count is observed during its write. Rows of
+    withdrawn loads are left out.
     """
-    classified = curate.classify_rows(curate.standardize(bronze))
+    classified = curate.classify_rows(curate.standardize(standing_rows(spark, bronze, wh)))
     rejected_days = F.collect_set(F.when(F.col("dq_status") == curate.REJECTED,
                                          F.coalesce(utc_date("ingested_at"), F.lit(NO_DAY.isoformat()).cast("date")))).alias("_days")
     metrics = quality.quality_metrics(classified, keys or READING_KEYS, [rejected_days]).first().asDict()
@@ -276,7 +324,8 @@ def merge_silver(spark: SparkSession, source: DataFrame, wh: Warehouse, days: li
     days = distinct_values(src, "reading_date") if days is None else days
     if not days:
         return
-    accepted = tables.accepted_rows(src, wh.silver, SILVER_SCHEMA, READING_KEYS, "ingested_at", "reading_date", days)
+    accepted = tables.accepted_rows(src, wh.silver, SILVER_SCHEMA, READING_KEYS, "ingested_at", "reading_date", days,
+                                    standing(spark, wh))
     if with_fact:
         accepted = accepted.cache()
         tables.append_changes(batch_fact_rows(accepted), wh.fact, FACT_SCHEMA, "date_key")
@@ -289,7 +338,7 @@ def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse, days:
     days = distinct_values(source_fact, "date_key") if days is None else days
     if days:
         tables.append_changes(tables.accepted_rows(source_fact, wh.fact, FACT_SCHEMA, READING_KEYS, "ingested_at",
-                                                   "date_key", days), wh.fact, FACT_SCHEMA, "date_key")
+                                                   "date_key", days, standing(spark, wh)), wh.fact, FACT_SCHEMA, "date_key")
     return days
 
 
@@ -336,18 +385,22 @@ def incremental_update_job(spark: SparkSession, batch_raw: DataFrame, wh: Wareho
     KPI table.
 
     The classified batch is cached for its four uses (it is a batch, not the
-    history; a lost block is recomputed from its lineage).
+    history; a lost block is recomputed from its lineage). The quarantine is
+    written while the merge runs: neither reads what the other writes.
     """
-    classified = curate.classify_rows(curate.standardize(batch_raw)).cache()
+    classified = curate.classify_rows(curate.standardize(standing_rows(spark, batch_raw, wh))).cache()
     try:
         reading_days, ingest_days = touched_days(classified)
-        if ingest_days:
-            append_quarantine(curate.rejected_rows(classified), wh, ingest_days)
-        source = curate.keep_latest(classified)
-        merge_silver(spark, source, wh, reading_days, with_fact=True)
-        if with_dimensions and reading_days:
-            extend_dimensions(spark, source, wh)
-        refresh_kpis(spark, wh, reading_days)
+        with ThreadPoolExecutor(1) as beside:
+            quarantined = beside.submit(inheritable_thread_target(append_quarantine),
+                                        curate.rejected_rows(classified), wh, ingest_days) if ingest_days else None
+            source = curate.keep_latest(classified)
+            merge_silver(spark, source, wh, reading_days, with_fact=True)
+            if with_dimensions and reading_days:
+                extend_dimensions(spark, source, wh)
+            refresh_kpis(spark, wh, reading_days)
+            if quarantined:
+                quarantined.result()
     finally:
         classified.unpersist()
     return read_kpis(spark, wh)
@@ -392,14 +445,87 @@ def quarantine_replay(spark: SparkSession, corrections_raw: DataFrame, wh: Wareh
     return read_silver(spark, wh).join(quarantined_keys, READING_KEYS, "left_semi")
 
 
+# ------------------------------------------------------------ withdrawn loads
+
+def withdraw_load_job(spark: SparkSession, bronze: DataFrame, wh: Warehouse, load_day: dt.date) -> DataFrame:
+    """Take back every row ingested on the UTC day ``load_day``; silver and gold
+    become what they would be had those rows never landed.
+
+    Returns one row per reading whose silver row was withdrawn: ``restored``
+    with the best remaining valid row of ``bronze``, or ``removed``.
+
+    No stored reading is rewritten. The restored rows are appended to the change
+    logs, then the day joins the list of withdrawn loads, which every reader
+    leaves out. A run that dies half-way continues from its stored report, and
+    withdrawing a day again changes nothing.
+    """
+    report_path = wh.path(f"withdrawn_readings/{load_day}")
+    if not path_exists(spark, f"{report_path}/_SUCCESS"):
+        of_load = F.coalesce(utc_date("ingested_at") == F.lit(load_day), F.lit(False))
+        gone = read_silver(spark, wh).filter(of_load).select(*READING_KEYS, F.col("energy_kwh").alias("withdrawn_kwh"))
+        others = curate.classify_rows(curate.standardize(standing_rows(spark, bronze.filter(~of_load), wh)))
+        best = curate.keep_latest(others.join(gone, READING_KEYS, "left_semi"))
+        (gone.join(best.select(*READING_KEYS, F.struct(*SILVER_COLUMNS).alias("restored")), READING_KEYS, "left")
+         .write.mode("overwrite").parquet(report_path))
+    report = spark.read.parquet(report_path)
+
+    if load_day not in withdrawn_days(spark, wh):
+        restored = report.filter(F.col("restored").isNotNull()).select("restored.*")
+        tables.append_changes(batch_fact_rows(restored), wh.fact, FACT_SCHEMA, "date_key")
+        tables.append_changes(_with_reading_date(restored), wh.silver, SILVER_SCHEMA, "reading_date")
+        (spark.createDataFrame([(load_day,)], LOAD_DAY_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(wh.path("withdrawn_loads")))
+
+    silver = read_silver(spark, wh)
+    store_meters(spark, silver, wh)
+    tables.overwrite_table(dimensions.dim_date(silver), wh.dim_date)
+    replace_kpis(spark, wh, distinct_values(report.select(utc_date("reading_timestamp").alias("day")), "day"))
+    found = F.col("restored").isNotNull()
+    return report.select(*READING_KEYS, F.when(found, "restored").otherwise("removed").alias("outcome"),
+                         "withdrawn_kwh", F.col("restored.energy_kwh").alias("restored_kwh"),
+                         F.col("restored.region").alias("restored_region"),
+                         F.col("restored.source_file").alias("restored_file"))
+
+
+def store_meters(spark: SparkSession, silver: DataFrame, wh: Warehouse) -> None:
+    """Build ``dim_meter`` anew from all of silver, with the latest readings that keep it current."""
+    path = wh.path("meter_latest")
+    latest = silver.groupBy("meter_id").agg(F.max(F.struct("reading_timestamp", "region")).alias("_l"))
+    tables.overwrite_table(latest.select("meter_id", "_l.reading_timestamp", "_l.region"), path)
+    tables.overwrite_table(dimensions.dim_meter(tables.table_scan(spark, path, LATEST_SCHEMA)), wh.dim_meter)
+
+
+def replace_kpis(spark: SparkSession, wh: Warehouse, days: list) -> None:
+    """Recompute the KPIs of ``days`` where readings may have left: groups and days without any disappear.
+
+    The whole table is written, since a partition can't be replaced by nothing;
+    it holds one row per day and region.
+    """
+    if days:
+        kept = read_kpis(spark, wh).filter(~F.col("date_key").isin(days))
+        fresh = measures.daily_kpis(read_fact(spark, wh, days))
+        tables.overwrite_table(tables.clustered(kept.unionByName(fresh), ["date_key"], ["region"]), wh.kpis,
+                               ["date_key"])
+
+
 # ------------------------------------------------------------ type 2 history
 
 def meter_scd2_job(spark: SparkSession, versions: DataFrame, feed: DataFrame, wh: Warehouse) -> DataFrame:
     """Apply the attribute feed to the type 2 dimension in as_of order, store
-    it and the refused (back-dated) changes, and return the whole dimension."""
+    it, and return the whole dimension.
+
+    Refused (back-dated) changes are appended to their report once. When a feed
+    comes again, the changes applied before look back-dated too, so changes
+    already handled are not reported. The dimension is stored last: a run that
+    dies before is simply repeated.
+    """
     dimension, refused = scd2.apply_feed(versions, feed)
+    ids, handled = feed.select("change_id").distinct(), wh.path("handled_changes")
+    known = (tables.table_scan(spark, handled, ids.schema)
+             .unionByName(tables.table_scan(spark, wh.refused_changes, refused.schema).select("change_id")))
+    refused.join(known, "change_id", "left_anti").write.mode("append").parquet(wh.refused_changes)
+    ids.join(known, "change_id", "left_anti").write.mode("append").parquet(handled)
     tables.overwrite_table(dimension, wh.dim_meter)
-    tables.overwrite_table(refused, wh.refused_changes)
     return tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)
 
 
@@ -540,7 +666,7 @@ def incremental_energy_job(spark: SparkSession, landed: DataFrame, wh: Warehouse
     leaves an audit row.
     """
     log = RunLog(spark, wh, pipeline_name, run_id, environment, clock)
-    classified = curate.classify_rows(curate.standardize(landed)).cache()
+    classified = curate.classify_rows(curate.standardize(standing_rows(spark, landed, wh))).cache()
 
     def ingest() -> tuple:
         counted = Observation("landed_rows")

@@ -362,6 +362,12 @@ def replay_daily_batches(spark: SparkSession, root: str) -> DataFrame:
     return jobs.replay_daily_batches(spark, Layers(spark, root).bronze, wh)
 
 
+def withdraw_load_job(spark: SparkSession, root: str, load_day: dt.date = dt.date(2025, 2, 11)) -> DataFrame:
+    """Take one faulty ingestion day back out of stored silver and gold; returns the readings it changed."""
+    wh = _silver_and_gold(spark, root, "withdraw_load")
+    return jobs.withdraw_load_job(spark, Layers(spark, root).bronze, wh, load_day)
+
+
 def scd2_apply(spark: SparkSession, root: str, change_date: dt.date = scd2.DEFAULT_CHANGE_DATE) -> DataFrame:
     """Expire changed meters and add their new versions at ``change_date``; stored and returned."""
     wh = _warehouse(spark, "scd2_apply")

@@ -190,32 +190,34 @@ def _logged(spark: SparkSession, path: str, schema: StructType, day: str, days:
 
 
 def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str], version: str, day: str,
-                 days: list | None = None) -> DataFrame:
+                 days: list | None = None, standing: Column | None = None) -> DataFrame:
     """The table with its change log applied, optionally only for some ``days``.
 
     A key's row in the log replaces its row in the table; of several in the
     log the one with the greatest ``version`` counts, since each was accepted
-    for being newer than the one before.
+    for being newer than the one before. Rows that fail ``standing`` count as
+    not stored.
     """
     names = _with_day(schema, day).fieldNames()
+    standing = F.lit(True) if standing is None else standing
     log = _logged(spark, path, schema, day, days)
     if log is None:
-        return partitioned_scan(spark, path, schema, day, days).select(*names)
+        return partitioned_scan(spark, path, schema, day, days).filter(standing).select(*names)
     newest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last())
-    latest = log.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1").select(*names)
+    latest = log.filter(standing).withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1").select(*names)
     if not has_data_files(spark, path):
         return latest
-    stored = partitioned_scan(spark, path, schema, day, days)
+    stored = partitioned_scan(spark, path, schema, day, days).filter(standing)
     return stored.join(latest.select(*keys), keys, "left_anti").select(*names).unionByName(latest)
 
 
 def accepted_rows(source: DataFrame, path: str, schema: StructType, keys: list[str], version: str, day: str,
-                  days: list) -> DataFrame:
+                  days: list, standing: Column | None = None) -> DataFrame:
     """Rows of ``source`` (one per key, with its ``day``) that an upsert into the table takes.
 
     These are new keys and rows with a strictly greater ``version``; a stored
     NULL version is never replaced. Of the touched days only keys and versions
-    are read. The result keeps to the files stored when this is called, so it
+    are read, and rows that fail ``standing`` don't count. The result keeps to the files stored when this is called, so it
     stays the same if it is computed again after an append.
     """
     spark, seen = source.sparkSession, [*keys, version]
@@ -226,6 +228,8 @@ def accepted_rows(source: DataFrame, path: str, schema: StructType, keys: list[s
         stored = log.select(*seen) if stored is None else stored.unionByName(log.select(*seen))
     if stored is None:
         return source
+    if standing is not None:
+        stored = stored.filter(standing)
     new, old = source.alias("new"), stored.alias("old")
     keeps_old = ~F.coalesce(F.col(f"new.{version}") > F.col(f"old.{version}"), F.lit(False))
     return new.join(old, [*(F.col(f"new.{k}") == F.col(f"old.{k}") for k in keys), keeps_old], "left_anti")
