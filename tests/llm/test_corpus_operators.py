@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.llm import decontamination, licenses, mixing, simhash, topk, warc
+from wattline.llm import decontamination, licenses, mixing, notices, simhash, topk, warc
 from wattline.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, size string, fingerprint string"
@@ -178,3 +178,28 @@ def test_license_notices_with_typos_and_places(spark):
     spans = {r.license: (text[r.start:r.end], r.coverage) for r in found}
     assert spans["all rights reserved"] == ("ALL RIGHTS RESERVED", 1.0)
     assert spans["Apache-2.0"][0] == "Licensed under the Apache Licence, Version 2.0" and 0.9 < spans["Apache-2.0"][1] < 1
+
+
+@pytest.mark.parametrize("text, license", [
+    ("This file is licensed under the MIT License.", "MIT"),
+    ("licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("licensed under the GNU General Public License, version 7", "GPL"),
+    ("Licensed under CC BY 3.0", "CC-BY-3.0"),
+    ("This work is licensed under the Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Foo is free software; you can redistribute it and/or modify\n# it under the terms of the GNU Lesser General Public "
+     "License as published by\n# the Free Software Foundation; either version 2.1 of the License, or\n# (at your option) "
+     "any later version.", "LGPL-2.1"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    (notices.MIT, "MIT"), (notices.MIT[:100], "MIT (opening only)"),
+    (notices.ISC_GRANT.replace("and/or", "and") + notices.ISC_CONDITION, "ISC"), (notices.UNLICENSE, "Unlicense"),
+    ("Licensed under the XYZ License", None),
+])
+def test_license_names_and_versions(text, license):
+    scanner = licenses.NoticeScanner(notices.standard_notices())
+    assert [hit[0] for hit in scanner.scan(f"Some words. {text} More words.".encode())] == ([license] if license else [])
+
+
+def test_whole_license_text_is_one_notice():
+    whole = next(n.text for n in notices.standard_notices() if n.license == "GPL-3.0" and len(n.text) > 10_000)
+    (name, coverage, start, end), = licenses.NoticeScanner(notices.standard_notices()).scan(whole.replace("you", "thou").encode())
+    assert name == "GPL-3.0" and 0.98 < coverage < 1 and end - start > 0.98 * len(whole.strip())

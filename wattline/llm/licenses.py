@@ -1,32 +1,23 @@
 """License scan: winnowed fingerprints of notice templates pick candidate places
-in a text, and a banded alignment reports how much of the template is there."""
+in a text, and an alignment there reports how much of the template is there."""
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-# Common notices by the name under which a match is reported.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "all rights reserved": "All rights reserved",
-}
+from wattline.llm.notices import Notice, standard_notices
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SKIPPED = bytes(c for c in range(256) if not (48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122))
 GRAM, WINDOW = 8, 4
+LONG = 400  # letters from which a template is a whole text, known by many fingerprints
+WORD_END = re.compile(rb"[0-9A-Za-z]*(?:\.[0-9]+)*")
 
 
 def squash(text: bytes) -> bytes:
@@ -50,81 +41,122 @@ def winnow(squashed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return least, np.arange(len(least))
 
 
-def align(template: np.ndarray, text: np.ndarray, shift: int, band: int) -> tuple[int, int]:
+def align(template: bytes, text: bytes, anchored: bool = False) -> tuple[int, int]:
     """(edits, end) of the best alignment of the whole template with a part of ``text``.
 
-    Row i only looks at text positions within ``band`` of i + shift.
+    The part starts anywhere, or at the first letter if ``anchored``. One bit
+    per template letter holds a column of the edit-distance table (Myers).
     """
-    width, far = 2 * band + 1, len(template) + len(text)
-    at = np.arange(width) + shift - band  # text letters consumed in column j of row 0
-    row = np.where((at >= 0) & (at <= len(text)), 0, far)
+    places: dict[int, int] = defaultdict(int)
     for i, letter in enumerate(template):
-        here = at + i  # the text letter that a diagonal step consumes
-        valid = (here >= 0) & (here < len(text))
-        differs = np.where(valid, text[np.clip(here, 0, len(text) - 1)] != letter, far)
-        step = np.minimum(row + differs, np.append(row[1:], far) + 1)
-        step = np.where((here + 1 >= 0) & (here + 1 <= len(text)), step, far)
-        row = np.minimum.accumulate(step - np.arange(width)) + np.arange(width)
-    best = int(row.argmin())
-    return int(row[best]), int(at[best] + len(template))
+        places[letter] |= 1 << i
+    mask, last = (1 << len(template)) - 1, 1 << len(template) - 1
+    up, down, edits = mask, 0, len(template)
+    best = edits, 0
+    for end, letter in enumerate(text, 1):
+        same = places.get(letter, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | (mask & ~(across | up)), up & across
+        edits += bool(more & last) - bool(less & last)
+        more, less = more << 1 | anchored, less << 1
+        same |= down
+        up, down = (less | ~(same | more)) & mask, more & same & mask
+        if edits < best[0]:
+            best = edits, end
+    return best
 
 
 class NoticeScanner:
     """Inverted index from winnowed fingerprints to places in the templates."""
 
-    def __init__(self, notices: Mapping[str, str], min_coverage: float = 0.85, band: int = 12):
-        self.min_coverage, self.band = min_coverage, band
-        self.names = list(notices)
-        self.templates = [squash(t.encode()) for t in notices.values()]
+    def __init__(self, notices: Sequence[Notice], min_coverage: float = 0.85):
+        self.min_coverage = min_coverage
+        self.names = [n.license for n in notices]
+        self.must = [re.compile(n.must.encode(), re.IGNORECASE | re.DOTALL) for n in notices]
+        self.templates = [squash(n.text.encode()) for n in notices]
         self.index = defaultdict(set)
+        self.least_hits = []
         for number, template in enumerate(self.templates):
-            for value, at in zip(*winnow(template)):
+            step = 1 if len(template) < LONG else 16
+            seeds = [*zip(*winnow(template))][::step]
+            self.least_hits.append(1 if step == 1 else max(2, len(seeds) // 8))
+            for value, at in seeds:
                 self.index[int(value)].add((number, int(at)))
         self.known = np.zeros(1 << 20, dtype=bool)
         self.known[[v >> 44 for v in self.index]] = True
 
-    def scan(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
-        """(license, coverage, start, end) of each notice found, in code points; the best one where several overlap."""
-        squashed = squash(text or b"")
+    def _places(self, squashed: bytes) -> list[tuple[int, int, int]]:
+        """(template, start, end) of each part of the text that may hold a template, with room for all edits allowed."""
         values, _ = winnow(squashed)
         starts = defaultdict(set)
         for at in np.flatnonzero(self.known[values >> np.uint64(44)]):
             for number, place in self.index.get(int(values[at]), ()):
                 starts[number].add(int(at) - place)
-        found = []
+        parts = []
         for number, places in starts.items():
-            template, last = np.frombuffer(self.templates[number], np.uint8), None
-            for place in sorted(places):
-                if last is not None and place - last <= self.band:
-                    continue
-                last = place
-                low = max(0, place - self.band)
-                part = np.frombuffer(squashed[low:place + len(template) + self.band], np.uint8)
-                edits, end = align(template, part, place - low, self.band)
-                if 1 - edits / len(template) < self.min_coverage:
-                    continue
-                back, length = align(template[::-1], part[:end][::-1], 0, self.band)
-                found.append((1 - edits / len(template), low + end - length, low + end, number))
-        kept: list[tuple] = []
-        for hit in sorted(found, key=lambda f: (-f[0] * len(self.templates[f[3]]), f[1], f[3])):
-            if all(hit[2] <= k[1] or hit[1] >= k[2] for k in kept):
-                kept.append(hit)
-        if not kept:
+            size = len(self.templates[number])
+            room, group = max(12, int(size * (1 - self.min_coverage)) + 1), []
+            for place in [*sorted(places), None]:
+                if group and (place is None or place - group[0] > room):
+                    if len(group) >= self.least_hits[number]:
+                        parts.append((number, max(0, group[0] - room), min(len(squashed), group[-1] + size + room)))
+                    group = []
+                group.append(place)
+        return parts
+
+    def scan(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
+        """(license, coverage, start, end) of each notice found, in code points; the best one where several overlap."""
+        squashed = squash(text or b"")
+        parts = self._places(squashed)
+        if not parts:
             return []
         raw = np.frombuffer(text, np.uint8)
         letters = np.flatnonzero(~np.isin(raw, np.frombuffer(SKIPPED, np.uint8)))
+
+        def named(number: int, start: int, end: int) -> bool:
+            """Whether the passage, up to the end of its last word or number, has what its license must have."""
+            stop = WORD_END.match(text, int(letters[end - 1]) + 1).end()
+            return self.must[number].search(text, int(letters[start]), stop) is not None
+
+        found, rest = [], []
+        for number, low, high in parts:
+            template = self.templates[number]
+            if high <= low or not named(number, low, high):
+                continue
+            start = squashed.find(template, low, high)
+            if start >= 0 and named(number, start, start + len(template)):
+                found.append((1.0, start, start + len(template), number))
+            else:
+                rest.append((number, low, high))
+        verbatim = [hit[1:3] for hit in found]
+        for number, low, high in rest:
+            template, middle = self.templates[number], (low + high) // 2
+            if any(a <= middle < b and len(template) <= b - a for a, b in verbatim):
+                continue  # a part of a longer notice that stands there word for word
+            edits, size = align(template, squashed[low:high])
+            if 1 - edits / len(template) < self.min_coverage:
+                continue
+            end = low + size
+            start = end - align(template[::-1], squashed[low:end][::-1], anchored=True)[1]
+            if named(number, start, end):
+                found.append((1 - edits / len(template), start, end, number))
+        kept: list[tuple] = []
+        for hit in sorted(found, key=lambda f: (-round(f[0] * len(self.templates[f[3]])), -f[0], f[1], f[3])):
+            if all(hit[2] <= k[1] or hit[1] >= k[2] for k in kept):
+                kept.append(hit)
         point = np.cumsum((raw & 0xC0) != 0x80) - 1
         return sorted((self.names[n], c, int(point[letters[a]]), int(point[letters[b - 1]]) + 1) for c, a, b, n in kept)
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_coverage: float = 0.85) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: Sequence[Notice] | None = None, min_coverage: float = 0.85) -> DataFrame:
     """(doc_id, license, coverage, start, end) for every notice in every whole text.
 
     ``coverage`` is the share of the template's letters that the aligned passage
     has; start and end are code points, end exclusive. Texts without a notice,
-    empty and NULL texts have no row; repeated documents have rows each.
+    empty and NULL texts have no row; repeated documents have rows each. Without
+    ``notices``, the standard ones are looked for.
     """
-    scanner = docs.sparkSession.sparkContext.broadcast(NoticeScanner(notices, min_coverage))
+    scanner = docs.sparkSession.sparkContext.broadcast(NoticeScanner(notices or standard_notices(), min_coverage))
 
     def run(batches):
         for batch in batches:
