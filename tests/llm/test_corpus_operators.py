@@ -203,3 +203,24 @@ def test_whole_license_text_is_one_notice():
     whole = next(n.text for n in notices.standard_notices() if n.license == "GPL-3.0" and len(n.text) > 10_000)
     (name, coverage, start, end), = licenses.NoticeScanner(notices.standard_notices()).scan(whole.replace("you", "thou").encode())
     assert name == "GPL-3.0" and 0.98 < coverage < 1 and end - start > 0.98 * len(whole.strip())
+
+
+def test_pages_with_one_payload_are_packed_by_several_tasks(spark, tmp_path):
+    rng = np.random.default_rng(12)
+    common = rng.bytes(20_000).hex()  # made-up page, long enough not to shrink in shuffles
+    rows = [(i, f"u{i}", common if i % 2 else rng.bytes(200).hex()) for i in range(240)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(12)
+        warc.write_archives(pages, str(tmp_path / "a"))
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    found = warc.read_archives(spark, str(tmp_path / "a")).where("page_id % 2 = 1").collect()
+    assert len(found) == 120 and len({r.file for r in found}) > 1
+    assert {r.refers_to for r in found if r.record_type == "revisit"} == {239}

@@ -14,6 +14,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wattline.llm.batches import stored
+
 FRAME_BYTES = 1 << 18
 BUNDLE_BYTES = 1 << 24
 SKIPPABLE, FOOTER_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -114,8 +116,9 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0,
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    shared = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(
-        F.max("page_id").alias("holder"))
+    # Stored, so that the join reads plain shuffles and Spark can split the rows of a frequent payload among tasks.
+    shared = stored(rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("holder")), "payload-holders")
     decided = rows.join(shared, "digest", "left").select(
         "page_id", "url", "payload", "holder",
         (F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder"))
