@@ -224,3 +224,13 @@ def test_pages_with_one_payload_are_packed_by_several_tasks(spark, tmp_path):
     found = warc.read_archives(spark, str(tmp_path / "a")).where("page_id % 2 = 1").collect()
     assert len(found) == 120 and len({r.file for r in found}) > 1
     assert {r.refers_to for r in found if r.record_type == "revisit"} == {239}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = np.random.default_rng(13)
+    a, b, c, d = (words(rng, 80) for _ in range(4))
+    rows = [(1, a, "s"), (1, b, "s"), (2, b, "s"), (None, a, "s"), (None, c, "s"), (None, c, "s"), (None, c, "t"), (3, d, "s"),
+            (3, d, "s")]
+    kept = simhash.keep_one_of_each(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (0, c), (3, d)])

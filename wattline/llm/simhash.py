@@ -180,6 +180,21 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, leaf_rows: int = 512
     return dealt.groupBy("leaf", "part").applyInPandas(link, "a long, b long").where("a <> b")
 
 
+def _fingerprints(docs: DataFrame, shingle_words: int, keep: list[str]) -> DataFrame:
+    """``keep`` columns and the fingerprint ``fp`` of every row, stored."""
+    texts = docs.select(*keep, F.col("text").cast("binary").alias("text"))
+    return stored(map_columns(
+        texts, ["text"], {"fp": "long"},
+        lambda texts: [np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)],
+        keep=keep), "simhash-prints")
+
+
+def _components(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (fp, node, ...) with the ``component`` of each fingerprint: the smallest node reachable."""
+    groups = connected_components(link_fingerprints(distinct, max_bits))
+    return distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document row.
 
@@ -188,18 +203,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     NULL doc_id link like others but never name a component; a component of
     only such rows has a NULL id. Ids must be below 2^62.
     """
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    prints = stored(map_columns(
-        texts, ["text"], {"fp": "long"},
-        lambda texts: [np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)],
-        keep=["doc_id"]), "simhash-prints")
+    prints = _fingerprints(docs, shingle_words, ["doc_id"])
     nameless = (F.lit(1 << 62) + F.pmod(F.xxhash64("fp"), F.lit(1 << 62))).alias("nameless")
     distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
                       .select("fp", F.coalesce("first", nameless).alias("node")), "simhash-distinct")
-    groups = connected_components(link_fingerprints(distinct, max_bits))
-    named = (distinct.join(groups, "node", "left")
-             .select("fp", F.coalesce("component", "node").alias("component")))
-    return prints.join(named, "fp").select(
+    return prints.join(_components(distinct, max_bits).select("fp", "component"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.when(F.col("component") < (1 << 62), F.col("component")).alias("component_id"))
 
@@ -207,9 +215,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One document of every near-duplicate group, the one with the smallest doc_id, with all its columns.
 
-    Of repeated rows with one doc_id a single row stays. Rows without a doc_id
-    can't be told apart and all stay.
+    Among rows with the same doc_id, a hash of the whole row decides, so that
+    reruns agree. Rows without a doc_id stay only where their group has no
+    other. Different texts with one doc_id are different documents.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    keyed = docs.withColumn("simhash_row", F.xxhash64(*docs.columns))
+    prints = _fingerprints(keyed, shingle_words, ["doc_id", "simhash_row"])
+    best = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "simhash_row")
+    # Nodes are the fingerprints themselves: an id may stand for several texts.
+    distinct = stored(prints.groupBy("fp").agg(F.min(best).alias("best")).withColumn("node", F.col("fp")), "simhash-distinct")
+    kept = (_components(distinct, max_bits).groupBy("component").agg(F.min("best").alias("best"))
+            .select(F.col("best.doc_id").alias("kept_id"), F.col("best.simhash_row").alias("kept_row")))
+    same = (F.col("simhash_row") == F.col("kept_row")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "simhash_row"]).drop("simhash_row")
