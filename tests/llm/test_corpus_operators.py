@@ -234,3 +234,10 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = simhash.keep_one_of_each(documents(spark, rows))
     assert kept.columns == documents(spark, rows).columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (0, c), (3, d)])
+
+
+def test_short_items_are_not_cut_from_clean_documents(spark):
+    automaton = decontamination.build_automaton([(1, b"yes"), (2, b"one two three four five six")], width=5)
+    text = "yes " + "word " * 200 + "one two three four five six end"
+    left = decontamination.remove_contamination(documents(spark, [(1, text, "s"), (2, "yes no", "s")]), automaton).collect()
+    assert [(r.doc_id, r.text) for r in left] == [(1, "yes " + "word " * 200 + " end")]

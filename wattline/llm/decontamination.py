@@ -186,7 +186,9 @@ def remove_contamination(docs: DataFrame, automaton: ItemAutomaton, coverage: fl
 
     A document of which windows cover ``coverage`` or more goes; from any other
     the matched passages are cut (as a whole, from their first word to their
-    last) and the rest of its text stays as it was. Untouched texts are
+    last) and the rest of its text stays as it was. Items shorter than a full
+    window count towards coverage but are not cut: a text that holds a common
+    word or phrase is not a copy of the item. Untouched texts are
     returned unchanged; ``n_chars`` keeps the length of the text as it arrived.
     """
     import pyarrow as pa
@@ -200,11 +202,12 @@ def remove_contamination(docs: DataFrame, automaton: ItemAutomaton, coverage: fl
             for i, text in enumerate(texts):
                 raw = (text or "").encode()
                 tokens = words(raw)
-                spans = _merged(shared.value.matches(tokens))
-                keep.append(not exceeds(sum(b - a for a, b in spans), len(tokens), coverage))
-                if spans and keep[-1]:
+                matches = shared.value.matches(tokens)
+                keep.append(not exceeds(sum(b - a for a, b in _merged(matches)), len(tokens), coverage))
+                cuts = _merged([m for m in matches if m[1] - m[0] >= shared.value.width])
+                if cuts and keep[-1]:
                     at = [m.span() for m in WORD.finditer(raw)]
-                    for start, end in reversed(spans):
+                    for start, end in reversed(cuts):
                         raw = raw[:at[start][0]] + raw[at[end - 1][1]:]
                     texts[i] = raw.decode()
             columns = list(batch.columns)
