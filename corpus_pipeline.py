@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth is text of ``benchmark``, with that text cut out."""
-    automaton = decontamination.load_automaton(spark.read.parquet(f"{folder}/benchmark.parquet"), width=13)
-    return decontamination.remove_contamination(docs, automaton, coverage=0.05)
+    automata = decontamination.load_automata(spark.read.parquet(f"{folder}/benchmark.parquet"), width=13)
+    return decontamination.remove_contamination(docs, automata, coverage=0.05)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -241,3 +241,18 @@ def test_short_items_are_not_cut_from_clean_documents(spark):
     text = "yes " + "word " * 200 + "one two three four five six end"
     left = decontamination.remove_contamination(documents(spark, [(1, text, "s"), (2, "yes no", "s")]), automaton).collect()
     assert [(r.doc_id, r.text) for r in left] == [(1, "yes " + "word " * 200 + " end")]
+
+
+def test_items_in_parts_find_what_one_automaton_finds(spark):
+    rng = np.random.default_rng(14)
+    items = [(i, words(rng, 20)) for i in range(40)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    assert len([*decontamination.load_automata(table, 5, max_megabytes=1)]) == 1
+    many = [(i, f"{text} " * 8) for i, text in items]
+    table = spark.createDataFrame(many, "item_id long, text string")
+    whole = decontamination.build_automaton([(i, t.encode()) for i, t in many], 5)
+    docs = documents(spark, [(i, f"{words(rng, 300)} {items[i][1]} {items[i + 1][1]} {words(rng, 30 * i)}", "s") for i in range(30)])
+    parts = lambda: decontamination.load_automata(table, 5, max_megabytes=3)
+    assert len([*parts()]) > 1
+    for use in (decontamination.find_contamination, decontamination.remove_contamination):
+        assert sorted(use(docs, parts(), 0.1).collect()) == sorted(use(docs, whole, 0.1).collect())

@@ -5,18 +5,23 @@ each place where a window of an item occurs."""
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from wattline.llm.batches import map_columns
+from wattline.llm.batches import map_columns, stored
 
 # Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 WORDS_ONLY = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                    for c in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+# Bytes that an automaton takes for each byte of its items' text.
+MEMORY_PER_LETTER = 200
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -124,24 +129,30 @@ def build_automaton(items: list[tuple[object, bytes | None]], width: int = 13) -
     return ItemAutomaton(width, vocabulary, moves, link, longest, ending)
 
 
-def load_automaton(items: DataFrame, width: int = 13, max_megabytes: int = 256) -> ItemAutomaton:
-    """Automaton of a benchmark table (item_id, text).
+def load_automaton(items: DataFrame, width: int = 13, part: int = 0, parts: int = 1) -> ItemAutomaton:
+    """Automaton of a benchmark table (item_id, text), or of one of ``parts`` parts of its items."""
+    rows = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+            .select("item_id", F.col("text").cast("binary").alias("text")).collect())
+    return build_automaton([(r["item_id"], None if r["text"] is None else bytes(r["text"])) for r in rows], width)
+
+
+def load_automata(items: DataFrame, width: int = 13, max_megabytes: int = 200) -> Iterator[ItemAutomaton]:
+    """Automata of a benchmark table (item_id, text), each over a part of the items.
 
-    The automaton goes to every task, so the items' total size is checked
-    first: beyond ``max_megabytes`` of text the call fails and the benchmark
-    has to be applied in parts.
+    An automaton goes to every task, so there are as many parts as keep each
+    below ``max_megabytes`` of memory. They are built one after the other, when
+    they are asked for. An item is never divided.
     """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_megabytes * 1_000_000:
-        raise ValueError(f"the items hold {size} bytes of text; apply them in parts of {max_megabytes} MB")
-    rows = items.select("item_id", F.col("text").cast("binary").alias("text")).collect()
-    return build_automaton([(r["item_id"], None if r["text"] is None else bytes(r["text"])) for r in rows], width)
+    parts = max(1, -(-size * MEMORY_PER_LETTER // (max_megabytes * 1_000_000)))
+    for part in range(parts):
+        yield load_automaton(items, width, part, parts)
 
 
-def _merged(matches: list[tuple[int, int, frozenset]]) -> list[list[int]]:
+def _merged(matches: Iterable[Sequence]) -> list[list[int]]:
     """Overlapping or touching word ranges as one."""
     spans: list[list[int]] = []
-    for start, end, _ in sorted(matches, key=lambda m: m[:2]):
+    for start, end in sorted((m[0], m[1]) for m in matches):
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], end)
         else:
@@ -149,39 +160,67 @@ def _merged(matches: list[tuple[int, int, frozenset]]) -> list[list[int]]:
     return spans
 
 
+def _found(text: bytes | None, marks: str | None, automaton: ItemAutomaton) -> tuple[int, list, list, list]:
+    """(word count, spans of all windows, spans of full windows, item ids as text), with what ``marks`` has from before."""
+    tokens = words(text)
+    matches = automaton.matches(tokens)
+    spans, full, items = json.loads(marks) if marks else ([], [], [])
+    return (len(tokens), _merged([*spans, *matches]),
+            _merged([*full, *(m for m in matches if m[1] - m[0] >= automaton.width)]),
+            sorted({*items, *(str(i) for _, _, held in matches for i in held)}))
+
+
+def _read_all_but_last(docs: DataFrame, automata: ItemAutomaton | Iterable[ItemAutomaton]) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with a column ``benchmark_marks`` of what all automata but the last find, and the last one.
+
+    Each has a pass of its own, so that a task never holds two.
+    """
+    context = docs.sparkSession.sparkContext
+    automata = iter([automata] if isinstance(automata, ItemAutomaton) else automata)
+    docs, shared = docs.withColumn("benchmark_marks", F.lit(None).cast("string")), context.broadcast(next(automata))
+    for following in automata:
+        def mark(texts, marks, shared=shared):
+            return [[json.dumps(_found(t, m, shared.value)[1:]) for t, m in zip(texts, marks)]]
+
+        binary = docs.withColumn("benchmark_text", F.col("text").cast("binary"))
+        docs = stored(map_columns(binary, ["benchmark_text", "benchmark_marks"], {"benchmark_marks": "string"}, mark,
+                                  keep=[c for c in docs.columns if c != "benchmark_marks"]), "benchmark-marks")
+        shared.unpersist()
+        shared = context.broadcast(following)
+    return docs, shared
+
+
 def exceeds(n_hit: int, n_words: int, coverage: float) -> bool:
     """True when item windows cover at least ``coverage`` of a document's words."""
     return n_hit > 0 and n_hit >= coverage * n_words
 
 
-def find_contamination(docs: DataFrame, automaton: ItemAutomaton, coverage: float = 0.05) -> DataFrame:
+def find_contamination(docs: DataFrame, automata: ItemAutomaton | Iterable[ItemAutomaton],
+                       coverage: float = 0.05) -> DataFrame:
     """Per document: word count, words inside item windows, the items found, and whether coverage is too high.
 
     Columns: doc_id, n_words, n_hit, n_items, items_sha256 (of the comma-joined
     ids, sorted as text), contaminated, items (the ids as text), hit_spans
     (start:end in words). NULL and empty texts have no words and are clean.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    texts, shared = _read_all_but_last(docs.select("doc_id", F.col("text").cast("binary").alias("text")), automata)
 
-    def run(texts):
+    def run(texts, marks):
         rows = []
-        for text in texts:
-            tokens = words(text)
-            matches = shared.value.matches(tokens)
-            spans = _merged(matches)
-            items = sorted({str(i) for _, _, held in matches for i in held})
+        for text, mark in zip(texts, marks):
+            n_words, spans, _, items = _found(text, mark, shared.value)
             n_hit = sum(end - start for start, end in spans)
-            rows.append((len(tokens), n_hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(),
-                         exceeds(n_hit, len(tokens), coverage), items, [f"{a}:{b}" for a, b in spans]))
+            rows.append((n_words, n_hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(),
+                         exceeds(n_hit, n_words, coverage), items, [f"{a}:{b}" for a, b in spans]))
         return list(zip(*rows))
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return map_columns(texts, ["text"], {
+    return map_columns(texts, ["text", "benchmark_marks"], {
         "n_words": "long", "n_hit": "long", "n_items": "long", "items_sha256": "string", "contaminated": "boolean",
         "items": "array<string>", "hit_spans": "array<string>"}, run, keep=["doc_id"])
 
 
-def remove_contamination(docs: DataFrame, automaton: ItemAutomaton, coverage: float = 0.05) -> DataFrame:
+def remove_contamination(docs: DataFrame, automata: ItemAutomaton | Iterable[ItemAutomaton],
+                         coverage: float = 0.05) -> DataFrame:
     """Documents without benchmark text, with all their columns.
 
     A document of which windows cover ``coverage`` or more goes; from any other
@@ -193,18 +232,17 @@ def remove_contamination(docs: DataFrame, automaton: ItemAutomaton, coverage: fl
     """
     import pyarrow as pa
 
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    place = docs.columns.index("text")
+    schema, place = docs.schema, docs.columns.index("text")
+    marked, shared = _read_all_but_last(docs, automata)
 
     def run(batches):
         for batch in batches:
-            texts, keep = batch.column(place).to_pylist(), []
-            for i, text in enumerate(texts):
+            texts, marks, keep = batch.column(place).to_pylist(), batch.column("benchmark_marks").to_pylist(), []
+            batch = batch.select(schema.names)
+            for i, (text, mark) in enumerate(zip(texts, marks)):
                 raw = (text or "").encode()
-                tokens = words(raw)
-                matches = shared.value.matches(tokens)
-                keep.append(not exceeds(sum(b - a for a, b in _merged(matches)), len(tokens), coverage))
-                cuts = _merged([m for m in matches if m[1] - m[0] >= shared.value.width])
+                n_words, spans, cuts, _ = _found(raw, mark, shared.value)
+                keep.append(not exceeds(sum(b - a for a, b in spans), n_words, coverage))
                 if cuts and keep[-1]:
                     at = [m.span() for m in WORD.finditer(raw)]
                     for start, end in reversed(cuts):
@@ -214,4 +252,4 @@ def remove_contamination(docs: DataFrame, automaton: ItemAutomaton, coverage: fl
             columns[place] = pa.array(texts, type=batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, type=pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return marked.select(*schema.names, "benchmark_marks").mapInArrow(run, schema)

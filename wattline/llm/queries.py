@@ -63,8 +63,8 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that stand in a 13-word window of a benchmark item."""
-    automaton = decontamination.load_automaton(_table(spark, root, "benchmark"), width=13)
-    return decontamination.find_contamination(_table(spark, root, "documents"), automaton, coverage=0.05)
+    automata = decontamination.load_automata(_table(spark, root, "benchmark"), width=13)
+    return decontamination.find_contamination(_table(spark, root, "documents"), automata, coverage=0.05)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
