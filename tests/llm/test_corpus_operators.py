@@ -256,3 +256,11 @@ def test_items_in_parts_find_what_one_automaton_finds(spark):
     assert len([*parts()]) > 1
     for use in (decontamination.find_contamination, decontamination.remove_contamination):
         assert sorted(use(docs, parts(), 0.1).collect()) == sorted(use(docs, whole, 0.1).collect())
+
+
+def test_slots_are_made_by_several_tasks_and_in_small_batches(spark):
+    docs = documents(spark, [(i, "word " * 100, f"s{i % 3}") for i in range(300)])
+    mix = mixing.plan_mix(docs, block_words=1, shard_slots=100)
+    tasks = mix.slots.groupBy(F.input_file_name()).count().collect()
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 30_000
+    assert mix.slots.select("shard", "slot").distinct().count() == 30_000

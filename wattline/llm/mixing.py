@@ -146,7 +146,7 @@ def _draw_slots(spark, sources: pd.DataFrame, shard_slots: int, seed: int) -> Da
     surplus_start, missing_end = np.cumsum(surplus) - surplus, np.cumsum(missing)
 
     def expand(batches):
-        for batch in batches:
+        for batch in (b.slice(i, 64) for b in batches for i in range(0, b.num_rows, 64)):  # a draw has a shard's slots at most
             shard, place = batch.column("shard").to_numpy(), batch.column("place").to_numpy().astype(np.int64)
             n, first = batch.column("n").to_numpy(), batch.column("first").to_numpy()
             row = np.repeat(np.arange(len(n)), n)
@@ -165,9 +165,11 @@ def _draw_slots(spark, sources: pd.DataFrame, shard_slots: int, seed: int) -> Da
                  pa.array(permuted(order % size, size, key))], names=["shard", "slot", "place", "block"])
 
     before = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    placed = stored(draws.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))), "mix-placed-draws")
+    # The draws are few but make many slots, so tasks are counted by slots: those of 64 shards each, on average.
+    dealt = placed.repartition(max(1, -(-shards // 64)), "shard")
     # Stored, so that later joins know its size: it is far larger than the table of draws that it comes from.
-    return stored(draws.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-                  .mapInArrow(expand, "shard long, slot long, place int, block long"), "mix-slots")
+    return stored(dealt.mapInArrow(expand, "shard long, slot long, place int, block long"), "mix-slots")
 
 
 def taken_words(mix: Mix) -> DataFrame:
