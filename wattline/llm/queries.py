@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.llm import (decontamination, language, licenses, mixing, personal_data, quality, simhash, topk, toxicity,
-                          warc)
+from wattline.llm import (decontamination, language, licenses, lines, mixing, personal_data, quality, simhash, topk,
+                          toxicity, warc)
 from wattline.llm.batches import id_fold
 from wattline.session import configure, new_work_dir
 
@@ -79,3 +79,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, by pattern and by a tagger trained on the same documents."""
     docs = _table(spark, root, "documents")
     return personal_data.find_personal_data(docs, personal_data.fit(docs))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document loses because at least 3 documents hold them, and a hash of the rest."""
+    return lines.drop_shared_lines(_table(spark, root, "documents"), min_documents=3, min_chars=20).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256) AS kept_sha256")
