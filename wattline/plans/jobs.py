@@ -7,7 +7,8 @@ Layout below the warehouse root (all Parquet):
 * ``silver``             one row per reading key, partitioned by UTC reading date
 * ``dim_meter``, ``dim_date``
 * ``fact_energy``        partitioned by ``date_key``
-* ``energy_daily_kpis``  partitioned by ``date_key``
+* ``meter_day_totals``   readings summed per day, region and meter: one folder per build, named for the batch it covers
+* ``energy_daily_kpis``  one row per day and region
 * ``audit``              one row per layer and run
 * ``refused_changes``    back-dated attribute changes the type 2 job refused
 * ``handled_changes``    ids of all attribute changes the type 2 job has seen
@@ -20,9 +21,12 @@ Layout below the warehouse root (all Parquet):
   ``dim_location``, ``dim_energy_product``: the revenue model
 
 Incremental steps append the accepted rows of a batch to a change log beside
-silver and the fact (``silver_changes``, ``fact_energy_changes``) and rewrite
-only the KPIs of the days it touches. Readers apply the logs; ``compact`` folds
-them into the tables.
+silver and the fact (``silver_changes``, ``fact_energy_changes``). The fact's log
+also keeps what each row replaced, so the KPIs of the touched days follow from
+``meter_day_totals`` and the log, without the readings; they are appended to
+``energy_daily_kpis_changes``. Readers apply the logs; ``compact`` folds them into
+the tables, and the scheduled job does so every few batches. ``batches`` numbers
+what is appended.
 """
 
 from __future__ import annotations
@@ -33,23 +37,33 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from wattline.functions.keys import meter_key, version_key
 from wattline.functions.timeparts import utc_date, utc_instant
-from wattline.operators import billing, curate, dimensions, measures, merges, quality, scd2
+from wattline.operators import billing, curate, dimensions, measures, quality, scd2, totals
 from wattline.schemas import (AUDIT_SCHEMA, BRONZE_SCHEMA, DIM_DATE_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
-                              KPI_SCHEMA, READING_KEYS, SILVER_COLUMNS, SILVER_SCHEMA)
+                              KPI_COLUMNS, KPI_SCHEMA, READING_KEYS, SILVER_COLUMNS, SILVER_SCHEMA, TOTALS_SCHEMA)
 from wattline.sources import files, tables
-from wattline.sources.storage import path_exists
+from wattline.sources.storage import last_number, newest_finished, next_number, path_exists
 
 PIPELINE_NAME = "meter_readings_to_kpis"
 # Stands for a missing ingestion day inside collected day sets.
 NO_DAY = dt.date(1, 1, 1)
+# Greater than any batch number.
+NO_NUMBER = (1 << 63) - 1
+KPI_REFRESHES_AT_ONCE = 3
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 LOAD_DAY_SCHEMA = StructType([StructField("ingest_date", DateType())])
+# What the fact's change log keeps about each change beside the new row.
+CHANGE_NOTES = ["batch", "removed", "replaces", "old_region", "old_energy_kwh", "old_ingested_at"]
+CHANGE_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("batch", LongType()), StructField("removed", BooleanType()),
+                            StructField("replaces", BooleanType()), StructField("old_region", StringType()),
+                            StructField("old_energy_kwh", DoubleType()), StructField("old_ingested_at", TimestampType())])
+KPI_LOG_SCHEMA = StructType([*KPI_SCHEMA.fields, StructField("batch", LongType())])
 
 
 def utc_now() -> dt.datetime:
@@ -139,7 +153,17 @@ def read_fact(spark: SparkSession, wh: Warehouse, days: list | None = None) -> D
 
 
 def read_kpis(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return tables.table_scan(spark, wh.kpis, KPI_SCHEMA)
+    """The daily KPIs. Of a day that was refreshed, the rows of its last refresh count."""
+    built = tables.table_scan(spark, wh.kpis, KPI_SCHEMA)
+    log = wh.path("energy_daily_kpis_changes")
+    if not tables.has_data_files(spark, log):
+        return built
+    refreshed = tables.table_scan(spark, log, KPI_LOG_SCHEMA)
+    newest = F.max("batch").over(Window.partitionBy("date_key"))
+    last = refreshed.withColumn("_newest", newest).filter("batch = _newest")
+    # A refreshed day that has lost all readings has one row that counts none.
+    return (built.join(refreshed.select("date_key").distinct(), "date_key", "left_anti").select(*KPI_COLUMNS)
+            .unionByName(last.filter("reading_count > 0").select(*KPI_COLUMNS)))
 
 
 def read_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -177,14 +201,39 @@ def store_fact(rows: DataFrame, wh: Warehouse, observation: Observation) -> None
     tables.replace_rows(rows.observe(observation, F.count(F.lit(1)).alias("rows")), wh.fact, FACT_SCHEMA, "date_key")
 
 
+def store_totals(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Sum the stored fact per day, region and meter. The sums cover every batch logged so far."""
+    path = wh.path(f"meter_day_totals/{last_number(spark, wh.path('batches')):012d}")
+    tables.overwrite_table(tables.clustered(totals.meter_day_totals(read_fact(spark, wh)), ["date_key"], ["meter_id"]), path)
+    return tables.table_scan(spark, path, TOTALS_SCHEMA)
+
+
+def store_kpis(kpis: DataFrame, wh: Warehouse, observation: Observation) -> None:
+    """Replace the KPI table and forget earlier refreshes."""
+    rows = tables.clustered(kpis, ["date_key"], ["region"])
+    tables.overwrite_table(rows.observe(observation, F.count(F.lit(1)).alias("rows")), wh.kpis)
+    log = wh.path("energy_daily_kpis_changes")
+    if tables.has_data_files(kpis.sparkSession, log):
+        tables.overwrite_table(kpis.sparkSession.createDataFrame([], KPI_LOG_SCHEMA), log)
+
+
 def compact(spark: SparkSession, wh: Warehouse) -> None:
-    """Fold the change logs into silver and the fact. Run it now and then: readers apply the whole logs.
+    """Fold the change logs into silver, the fact and the KPIs.
 
     Each table is written first and its log emptied after, so a crash between
-    the two leaves rows twice with equal values and readers see no change.
+    the two leaves rows twice with equal values. The totals are stored before the
+    fact, in a folder of their own that says which batches they cover. So no
+    change is lost or counted twice, wherever a run dies.
     """
     store_silver(read_silver(spark, wh), wh)
+    store_totals(spark, wh)
     store_fact(_by_day(read_fact(spark, wh), "date_key"), wh, Observation("compacted_fact"))
+    store_kpis(read_kpis(spark, wh), wh, Observation("compacted_kpis"))
+
+
+def batches_since_compaction(spark: SparkSession, wh: Warehouse) -> int:
+    """How many batches the change logs hold."""
+    return last_number(spark, wh.path("batches")) - (newest_finished(spark, wh.path("meter_day_totals")) or 0)
 
 
 def append_quarantine(rejected: DataFrame, wh: Warehouse, ingest_days: list | None = None) -> None:
@@ -284,8 +333,8 @@ class GoldResult:
 
 def gold_model_job(spark: SparkSession, silver: DataFrame, wh: Warehouse,
                    first_version_start: dt.date = dimensions.DEFAULT_FIRST_VERSION_START) -> GoldResult:
-    """Silver -> dim_meter, dim_date, fact_energy and daily KPIs, each replacing
-    its previous version; returns the KPIs in report order and row counts."""
+    """Silver -> dim_meter, dim_date, fact_energy, its totals and daily KPIs, each
+    replacing its previous version; returns the KPIs in report order and row counts."""
     counts = {}
 
     def store(name: str, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -293,14 +342,13 @@ def gold_model_job(spark: SparkSession, silver: DataFrame, wh: Warehouse,
         tables.overwrite_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by)
         counts[name] = int(obs.get["rows"])
 
-    store("dim_meter", dimensions.dim_meter(silver, first_version_start), wh.dim_meter)
+    counts["dim_meter"] = store_meters(spark, silver, wh, first_version_start)
     meters = tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)
     store("dim_date", dimensions.dim_date(silver), wh.dim_date)
     store_fact(_by_day(dimensions.fact_readings(silver, meters), "date_key"), wh, counted := Observation("fact_energy"))
     counts["fact_energy"] = int(counted.get["rows"])
-    fact = read_fact(spark, wh)
-    store("energy_daily_kpis", tables.clustered(measures.daily_kpis(fact), ["date_key"], ["region"]), wh.kpis,
-          ["date_key"])
+    store_kpis(totals.kpis_from_totals(store_totals(spark, wh)), wh, counted := Observation("energy_daily_kpis"))
+    counts["energy_daily_kpis"] = int(counted.get["rows"])
     return GoldResult(measures.kpi_report(read_kpis(spark, wh)), counts)
 
 
@@ -312,48 +360,81 @@ def batch_fact_rows(source_silver: DataFrame) -> DataFrame:
             .select(*FACT_COLUMNS))
 
 
+def _log_fact_changes(spark: SparkSession, accepted: DataFrame, wh: Warehouse) -> int:
+    """Append accepted fact rows, with what they replace, to the fact's change log as one batch; returns its number."""
+    if "removed" not in accepted.columns:
+        accepted = accepted.withColumn("removed", F.lit(False))
+    number = next_number(spark, wh.path("batches"))
+    tables.append_changes(accepted.withColumn("batch", F.lit(number).cast("long")), wh.fact, FACT_SCHEMA, "date_key",
+                          CHANGE_NOTES)
+    return number
+
+
 def merge_silver(spark: SparkSession, source: DataFrame, wh: Warehouse, days: list | None = None,
-                 with_fact: bool = False) -> None:
+                 with_fact: bool = False) -> int | None:
     """Upsert a reduced batch (one row per key) into stored silver under the strictly-newer rule.
 
     ``with_fact`` also adds the accepted rows to the fact, before silver: a run
     that dies between the two leaves rows that silver still accepts when the
-    batch is run again, and the fact reads a repeated change as one.
+    batch is run again, and the fact reads a repeated change as one. Returns the
+    number of the batch in the fact's change log.
     """
     src = _with_reading_date(source)
     days = distinct_values(src, "reading_date") if days is None else days
     if not days:
-        return
+        return None
+    number = None
     accepted = tables.accepted_rows(src, wh.silver, SILVER_SCHEMA, READING_KEYS, "ingested_at", "reading_date", days,
-                                    standing(spark, wh))
+                                    standing(spark, wh), ["region", "energy_kwh"] if with_fact else [])
     if with_fact:
         accepted = accepted.cache()
-        tables.append_changes(batch_fact_rows(accepted), wh.fact, FACT_SCHEMA, "date_key")
+        rows = dimensions.with_time_attributes(accepted).withColumn("meter_key", meter_key("meter_id"))
+        number = _log_fact_changes(spark, rows, wh)
     tables.append_changes(accepted, wh.silver, SILVER_SCHEMA, "reading_date")
     accepted.unpersist()
+    return number
 
 
 def merge_fact(spark: SparkSession, source_fact: DataFrame, wh: Warehouse, days: list | None = None) -> list:
     """Upsert batch fact rows into the stored fact on the reading key; returns the touched dates."""
     days = distinct_values(source_fact, "date_key") if days is None else days
     if days:
-        tables.append_changes(tables.accepted_rows(source_fact, wh.fact, FACT_SCHEMA, READING_KEYS, "ingested_at",
-                                                   "date_key", days, standing(spark, wh)), wh.fact, FACT_SCHEMA, "date_key")
+        _log_fact_changes(spark, tables.accepted_rows(source_fact, wh.fact, FACT_SCHEMA, READING_KEYS, "ingested_at",
+                                                      "date_key", days, standing(spark, wh), ["region", "energy_kwh"]), wh)
     return days
 
 
-def refresh_kpis(spark: SparkSession, wh: Warehouse, days: list) -> None:
-    """Recompute the KPI partitions of ``days`` from the stored (merged) fact."""
-    if days:
-        tables.replace_partitions(measures.daily_kpis(read_fact(spark, wh, days)), wh.kpis, ["date_key"])
-
+def refresh_kpis(spark: SparkSession, wh: Warehouse, days: list, upto: int | None = None, number: int | None = None,
+                 may_lose_days: bool = False) -> None:
+    """Recompute the KPIs of ``days`` from the stored totals and the changes logged since, without the readings.
 
-def extend_dimensions(spark: SparkSession, source: DataFrame, wh: Warehouse) -> None:
-    """Add the meters and days of ``source`` that the stored dimensions lack; stored rows stay as they are."""
-    meters = tables.table_scan(spark, wh.dim_meter, DIM_METER_SCHEMA)
-    new = dimensions.dim_meter(source).join(meters.select("meter_id"), "meter_id", "left_anti")
-    new.select(*DIM_METER_SCHEMA.fieldNames()).write.mode("append").parquet(wh.dim_meter)
-    extend_calendar(spark, source, wh)
+    ``upto`` leaves out the changes of later batches. Of several refreshes of a
+    day, the one with the greatest ``number`` counts (default: the next one).
+    ``may_lose_days`` says that some day may have no reading left.
+    """
+    if not days:
+        return
+    number = number or next_number(spark, wh.path("kpi_refreshes"))
+    folder = wh.path("meter_day_totals")
+    covered = newest_finished(spark, folder)
+    if covered is None and tables.has_data_files(spark, wh.fact):
+        store_totals(spark, wh)
+        covered = newest_finished(spark, folder)
+    sums = None if covered is None else tables.table_scan(spark, f"{folder}/{covered:012d}", TOTALS_SCHEMA).filter(
+        tables.is_one_of("date_key", days))
+    log = tables.logged_rows(spark, wh.fact, CHANGE_SCHEMA, "date_key", days)
+    if log is not None:
+        later = totals.total_changes(log.filter(F.col("batch").between((covered or 0) + 1, upto or NO_NUMBER)))
+        sums = later if sums is None else sums.unionByName(later)
+    if sums is None:
+        return
+    kpis = totals.kpis_from_totals(sums)
+    if may_lose_days:
+        empty = spark.range(1).select(F.explode(F.array(*map(F.lit, days))).alias("date_key"),
+                                      F.lit(0).cast("long").alias("reading_count"))
+        kpis = kpis.unionByName(empty, allowMissingColumns=True)
+    (kpis.select(*KPI_COLUMNS, F.lit(number).cast("long").alias("batch"))
+     .write.mode("append").parquet(wh.path("energy_daily_kpis_changes")))
 
 
 def extend_calendar(spark: SparkSession, source: DataFrame, wh: Warehouse) -> None:
@@ -377,14 +458,13 @@ def touched_days(classified: DataFrame) -> tuple[list, list]:
     return sorted(row["r"]), ingest
 
 
-def incremental_update_job(spark: SparkSession, batch_raw: DataFrame, wh: Warehouse,
-                           with_dimensions: bool = True) -> DataFrame:
+def incremental_update_job(spark: SparkSession, batch_raw: DataFrame, wh: Warehouse) -> DataFrame:
     """Apply a correction batch: quarantine its rejects, upsert silver and
-    fact, add new meters and days to the dimensions, then refresh the KPI dates
-    it touched. Replaying the same batch changes nothing. Returns the stored
-    KPI table.
+    fact, bring the dimensions up to date, then refresh the KPI dates it
+    touched. Replaying the same batch changes nothing. Returns the stored KPI
+    table.
 
-    The classified batch is cached for its four uses (it is a batch, not the
+    The classified batch is cached for its uses (it is a batch, not the
     history; a lost block is recomputed from its lineage). The quarantine is
     written while the merge runs: neither reads what the other writes.
     """
@@ -392,13 +472,12 @@ def incremental_update_job(spark: SparkSession, batch_raw: DataFrame, wh: Wareho
     try:
         reading_days, ingest_days = touched_days(classified)
         with ThreadPoolExecutor(1) as beside:
-            quarantined = beside.submit(inheritable_thread_target(append_quarantine),
+            quarantined = beside.submit(inheritable_thread_target(spark)(append_quarantine),
                                         curate.rejected_rows(classified), wh, ingest_days) if ingest_days else None
-            source = curate.keep_latest(classified)
-            merge_silver(spark, source, wh, reading_days, with_fact=True)
-            if with_dimensions and reading_days:
-                extend_dimensions(spark, source, wh)
+            merge_silver(spark, curate.keep_latest(classified), wh, reading_days, with_fact=True)
             refresh_kpis(spark, wh, reading_days)
+            if reading_days:
+                refresh_dimensions(spark, read_silver(spark, wh, reading_days), wh)
             if quarantined:
                 quarantined.result()
     finally:
@@ -410,22 +489,31 @@ def replay_daily_batches(spark: SparkSession, raw: DataFrame, wh: Warehouse) ->
     """Feed raw rows day by day (UTC date of ingested_at) through the
     incremental steps, starting from empty tables; returns the final KPIs.
 
-    The raw rows are first copied once into folders per ingestion day, so
-    each batch reads only its own folder instead of scanning the whole input.
-    Only the list of ingestion days (bounded by the calendar) reaches the
-    driver. The dimensions are built once, after the last batch. Rows without an ingestion time come last.
+    One pass curates every batch into a folder of its own and notes the reading
+    days that each touches (bounded by the calendar), and one writes the
+    quarantine. The merges then run batch by batch. The KPIs after a batch need
+    only the changes up to it, so they are stored while later batches merge. The
+    dimensions are built after the last batch. Rows without an ingestion time
+    come last.
     """
+    classified = (curate.classify_rows(curate.standardize(standing_rows(spark, raw, wh)))
+                  .withColumn("_batch", utc_date("ingested_at")))
+    append_quarantine(curate.rejected_rows(classified), wh)
     landed = wh.path("replay_landing")
-    staged = raw.withColumn("_ingest_day", utc_date("ingested_at"))
-    staged.write.mode("overwrite").partitionBy("_ingest_day").parquet(landed)
-    days = distinct_values(spark.read.parquet(landed), "_ingest_day")
-    batches = spark.read.schema(staged.schema).parquet(landed)
-    for day in sorted(d for d in days if d is not None):
-        incremental_update_job(spark, batches.filter(F.col("_ingest_day") == F.lit(day)).drop("_ingest_day"), wh,
-                               False)
-    if any(d is None for d in days):
-        incremental_update_job(spark, batches.filter(F.col("_ingest_day").isNull()).drop("_ingest_day"), wh, False)
-    extend_dimensions(spark, read_silver(spark, wh), wh)
+    curated = curate.keep_latest(classified, ["_batch", *READING_KEYS]).repartition("_batch")
+    curated.write.mode("overwrite").partitionBy("_batch").parquet(landed)
+    batches = spark.read.schema(curated.schema).parquet(landed)
+    touched = batches.groupBy("_batch").agg(F.collect_set(utc_date("reading_timestamp")).alias("days")).collect()
+    with ThreadPoolExecutor(KPI_REFRESHES_AT_ONCE) as beside:
+        refreshed = []
+        for batch, days in sorted(touched, key=lambda t: (t[0] is None, t[0])):
+            rows = batches.filter(F.col("_batch").eqNullSafe(F.lit(batch))).drop("_batch")
+            merged = merge_silver(spark, rows, wh, sorted(days), with_fact=True)
+            refreshed.append(beside.submit(inheritable_thread_target(spark)(refresh_kpis), spark, wh, sorted(days), merged,
+                                           next_number(spark, wh.path("kpi_refreshes"))))
+        for refresh in refreshed:
+            refresh.result()
+    refresh_dimensions(spark, read_silver(spark, wh), wh)
     return read_kpis(spark, wh)
 
 
@@ -462,7 +550,8 @@ def withdraw_load_job(spark: SparkSession, bronze: DataFrame, wh: Warehouse, loa
     report_path = wh.path(f"withdrawn_readings/{load_day}")
     if not path_exists(spark, f"{report_path}/_SUCCESS"):
         of_load = F.coalesce(utc_date("ingested_at") == F.lit(load_day), F.lit(False))
-        gone = read_silver(spark, wh).filter(of_load).select(*READING_KEYS, F.col("energy_kwh").alias("withdrawn_kwh"))
+        gone = read_silver(spark, wh).filter(of_load).select(
+            *READING_KEYS, F.col("energy_kwh").alias("withdrawn_kwh"), F.struct(*SILVER_COLUMNS).alias("withdrawn"))
         others = curate.classify_rows(curate.standardize(standing_rows(spark, bronze.filter(~of_load), wh)))
         best = curate.keep_latest(others.join(gone, READING_KEYS, "left_semi"))
         (gone.join(best.select(*READING_KEYS, F.struct(*SILVER_COLUMNS).alias("restored")), READING_KEYS, "left")
@@ -470,8 +559,15 @@ def withdraw_load_job(spark: SparkSession, bronze: DataFrame, wh: Warehouse, loa
     report = spark.read.parquet(report_path)
 
     if load_day not in withdrawn_days(spark, wh):
+        # A reading without a remaining row is logged as removed. Like all rows of the load, it is then left out by
+        # every reader; only the KPI totals take it up.
+        changed = report.select(
+            F.coalesce("restored", "withdrawn").alias("row"), F.col("restored").isNull().alias("removed"),
+            F.lit(True).alias("replaces"), F.col("withdrawn.region").alias("old_region"),
+            F.col("withdrawn_kwh").alias("old_energy_kwh"), F.col("withdrawn.ingested_at").alias("old_ingested_at"))
+        _log_fact_changes(spark, dimensions.with_time_attributes(changed.select("row.*", *CHANGE_NOTES[1:]))
+                          .withColumn("meter_key", meter_key("meter_id")), wh)
         restored = report.filter(F.col("restored").isNotNull()).select("restored.*")
-        tables.append_changes(batch_fact_rows(restored), wh.fact, FACT_SCHEMA, "date_key")
         tables.append_changes(_with_reading_date(restored), wh.silver, SILVER_SCHEMA, "reading_date")
         (spark.createDataFrame([(load_day,)], LOAD_DAY_SCHEMA).coalesce(1)
          .write.mode("append").parquet(wh.path("withdrawn_loads")))
@@ -479,7 +575,7 @@ def withdraw_load_job(spark: SparkSession, bronze: DataFrame, wh: Warehouse, loa
     silver = read_silver(spark, wh)
     store_meters(spark, silver, wh)
     tables.overwrite_table(dimensions.dim_date(silver), wh.dim_date)
-    replace_kpis(spark, wh, distinct_values(report.select(utc_date("reading_timestamp").alias("day")), "day"))
+    refresh_kpis(spark, wh, distinct_values(report.select(utc_date("reading_timestamp").alias("day")), "day"), may_lose_days=True)
     found = F.col("restored").isNotNull()
     return report.select(*READING_KEYS, F.when(found, "restored").otherwise("removed").alias("outcome"),
                          "withdrawn_kwh", F.col("restored.energy_kwh").alias("restored_kwh"),
@@ -487,25 +583,20 @@ def withdraw_load_job(spark: SparkSession, bronze: DataFrame, wh: Warehouse, loa
                          F.col("restored.source_file").alias("restored_file"))
 
 
-def store_meters(spark: SparkSession, silver: DataFrame, wh: Warehouse) -> None:
-    """Build ``dim_meter`` anew from all of silver, with the latest readings that keep it current."""
-    path = wh.path("meter_latest")
+def store_meters(spark: SparkSession, silver: DataFrame, wh: Warehouse,
+                 start: dt.date = dimensions.DEFAULT_FIRST_VERSION_START) -> int:
+    """Build ``dim_meter`` anew from all of silver, with the latest readings that keep it current; returns its rows."""
     latest = silver.groupBy("meter_id").agg(F.max(F.struct("reading_timestamp", "region")).alias("_l"))
-    tables.overwrite_table(latest.select("meter_id", "_l.reading_timestamp", "_l.region"), path)
-    tables.overwrite_table(dimensions.dim_meter(tables.table_scan(spark, path, LATEST_SCHEMA)), wh.dim_meter)
-
+    return _store_latest(spark, latest, wh, start)
 
-def replace_kpis(spark: SparkSession, wh: Warehouse, days: list) -> None:
-    """Recompute the KPIs of ``days`` where readings may have left: groups and days without any disappear.
 
-    The whole table is written, since a partition can't be replaced by nothing;
-    it holds one row per day and region.
-    """
-    if days:
-        kept = read_kpis(spark, wh).filter(~F.col("date_key").isin(days))
-        fresh = measures.daily_kpis(read_fact(spark, wh, days))
-        tables.overwrite_table(tables.clustered(kept.unionByName(fresh), ["date_key"], ["region"]), wh.kpis,
-                               ["date_key"])
+def _store_latest(spark: SparkSession, latest: DataFrame, wh: Warehouse,
+                  start: dt.date = dimensions.DEFAULT_FIRST_VERSION_START) -> int:
+    path, counted = wh.path("meter_latest"), Observation("dim_meter")
+    tables.overwrite_table(latest.select("meter_id", "_l.reading_timestamp", "_l.region"), path)
+    meters = dimensions.dim_meter(tables.table_scan(spark, path, LATEST_SCHEMA), start)
+    tables.overwrite_table(meters.observe(counted, F.count(F.lit(1)).alias("rows")), wh.dim_meter)
+    return int(counted.get["rows"])
 
 
 # ------------------------------------------------------------ type 2 history
@@ -621,19 +712,23 @@ PENDING_SCHEMA = StructType([StructField("reading_date", DateType())])
 LATEST_SCHEMA = StructType([f for f in SILVER_SCHEMA.fields if f.name in ("meter_id", "reading_timestamp", "region")])
 
 
-def refresh_meters(spark: SparkSession, silver: DataFrame, wh: Warehouse) -> None:
-    """Bring ``dim_meter`` up to date with some of silver's current rows.
+def refresh_dimensions(spark: SparkSession, silver: DataFrame, wh: Warehouse) -> None:
+    """Bring ``dim_meter`` and ``dim_date`` up to date with some of silver's current rows.
 
     The latest reading of every meter is kept beside the dimension, so the cost
     follows the number of meters, not their history. At equal times the row in
-    ``silver`` counts: it is a correction of the one kept.
+    ``silver`` counts: it is a correction of the one kept. Where no latest
+    readings are kept yet, they are taken from all of silver.
     """
     path = wh.path("meter_latest")
-    rows = (tables.table_scan(spark, path, LATEST_SCHEMA).withColumn("_new", F.lit(False))
-            .unionByName(silver.select(*LATEST_SCHEMA.fieldNames()).withColumn("_new", F.lit(True))))
-    latest = rows.groupBy("meter_id").agg(F.max(F.struct("reading_timestamp", "_new", "region")).alias("_l"))
-    tables.overwrite_table(latest.select("meter_id", "_l.reading_timestamp", "_l.region"), path)
-    tables.overwrite_table(dimensions.dim_meter(tables.table_scan(spark, path, LATEST_SCHEMA)), wh.dim_meter)
+    if tables.has_data_files(spark, path):
+        rows = (tables.table_scan(spark, path, LATEST_SCHEMA).withColumn("_new", F.lit(False))
+                .unionByName(silver.select(*LATEST_SCHEMA.fieldNames()).withColumn("_new", F.lit(True))))
+        _store_latest(spark, rows.groupBy("meter_id").agg(
+            F.max(F.struct("reading_timestamp", "_new", "region")).alias("_l")), wh)
+    else:
+        store_meters(spark, read_silver(spark, wh), wh)
+    extend_calendar(spark, silver, wh)
 
 
 def publish_pending(spark: SparkSession, wh: Warehouse) -> None:
@@ -648,22 +743,22 @@ def publish_pending(spark: SparkSession, wh: Warehouse) -> None:
         return
     silver = read_silver(spark, wh, days)
     merge_fact(spark, batch_fact_rows(silver), wh, days)
-    refresh_meters(spark, silver, wh)
-    extend_calendar(spark, silver, wh)
+    refresh_dimensions(spark, silver, wh)
     refresh_kpis(spark, wh, days)
     tables.overwrite_table(spark.createDataFrame([], PENDING_SCHEMA), pending)
 
 
 def incremental_energy_job(spark: SparkSession, landed: DataFrame, wh: Warehouse, run_id: str, environment: str,
                            limits: quality.GateLimits | None = None, clock: Callable[[], dt.datetime] = utc_now,
-                           pipeline_name: str = PIPELINE_NAME) -> None:
+                           pipeline_name: str = PIPELINE_NAME, compact_after: int = 30) -> None:
     """One scheduled run over newly landed raw rows only.
 
     Appends them to bronze, quarantines their rejects and merges the valid rows
     into silver. If the batch passes the quality gate, gold takes up every
     silver change it lacks, those of earlier failed runs included. If not, gold
     stays as it was and ``QualityGateError`` is raised. Each layer reached
-    leaves an audit row.
+    leaves an audit row. Once ``compact_after`` published batches have gathered
+    in the change logs, they are folded into the tables.
     """
     log = RunLog(spark, wh, pipeline_name, run_id, environment, clock)
     classified = curate.classify_rows(curate.standardize(standing_rows(spark, landed, wh))).cache()
@@ -694,6 +789,8 @@ def incremental_energy_job(spark: SparkSession, landed: DataFrame, wh: Warehouse
         def publish() -> tuple:
             check_gate(spark, metrics, limits)
             publish_pending(spark, wh)
+            if batches_since_compaction(spark, wh) >= compact_after:
+                compact(spark, wh)
             return None, counts[0], counts[0] - counts[1], counts[1]
 
         log.layer("gold", publish, counts)

@@ -3,7 +3,7 @@ always comes back with its declared types and order."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 
@@ -49,6 +49,11 @@ KPI_SCHEMA = _schema(
     ("avg_meter_reading_kwh", DoubleType()), ("active_meter_count", LongType()),
     ("reading_count", LongType()), ("kwh_per_active_meter", DoubleType()),
 )
+# Readings summed per day, region and meter; see ``wattline.operators.totals``.
+TOTALS_SCHEMA = _schema(
+    ("date_key", DateType()), ("region", StringType()), ("meter_id", StringType()), ("odd_kwh", DoubleType()),
+    ("readings", LongType()), ("kwh", DecimalType(38, 16)),
+)
 AUDIT_SCHEMA = _schema(
     ("pipeline_name", StringType()), ("run_id", StringType()), ("environment", StringType()),
     ("layer", StringType()), ("status", StringType()), ("input_rows", LongType()),

@@ -48,3 +48,24 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 def staging_path(path: str) -> str:
     """A sibling folder for staging a rewrite of ``path``."""
     return f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The greatest number drawn with ``next_number`` from ``folder`` (0: none yet)."""
+    fs, p = _fs_and_path(spark, folder)
+    return max((int(f.getPath().getName()) for f in fs.listStatus(p)), default=0) if fs.exists(p) else 0
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """Draw the next number of a sequence that is kept as empty folders, one per number."""
+    number = last_number(spark, folder) + 1
+    fs, p = _fs_and_path(spark, f"{folder}/{number:012d}")
+    fs.mkdirs(p)
+    return number
+
+
+def newest_finished(spark: SparkSession, folder: str) -> int | None:
+    """The greatest number that names a completely written table in ``folder``, or None."""
+    fs, p = _fs_and_path(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return next((int(n) for n in sorted(names, reverse=True) if path_exists(spark, f"{folder}/{n}/_SUCCESS")), None)

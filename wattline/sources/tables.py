@@ -16,6 +16,8 @@ They assume one writer per table at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -49,11 +51,11 @@ def _with_day(schema: StructType, day: str) -> StructType:
     return schema if day in schema.fieldNames() else StructType([*schema.fields, StructField(day, DateType())])
 
 
-def _is_one_of(column: str, values: list) -> Column:
-    """Filter for a list of values that may hold None."""
-    known = [v for v in values if v is not None]
-    keep = F.col(column).isin(known) if known else F.lit(False)
-    return keep | F.col(column).isNull() if len(known) < len(values) else keep
+def is_one_of(column: str, days: list) -> Column:
+    """Filter for a list of dates that may hold None."""
+    known = ", ".join(f"DATE'{d}'" for d in days if d is not None)
+    keep = f"{column} IN ({known})" if known else "false"
+    return F.expr(f"{keep} OR {column} IS NULL" if None in days else keep)
 
 
 def partitioned_scan(spark: SparkSession, path: str, schema: StructType, partition_column: str,
@@ -65,7 +67,7 @@ def partitioned_scan(spark: SparkSession, path: str, schema: StructType, partiti
         return spark.createDataFrame([], schema).withColumn(partition_column, F.lit(None).cast("date"))
     df = spark.read.schema(_with_day(schema, partition_column)).parquet(path)
     if values is not None:
-        df = df.filter(_is_one_of(partition_column, values))
+        df = df.filter(is_one_of(partition_column, values))
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != partition_column]
     return df.select(*cols, F.col(partition_column).cast("date").alias(partition_column))
 
@@ -181,12 +183,12 @@ def _log_path(path: str) -> str:
     return f"{path.rstrip('/')}_changes"
 
 
-def _logged(spark: SparkSession, path: str, schema: StructType, day: str, days: list | None) -> DataFrame | None:
+def logged_rows(spark: SparkSession, path: str, schema: StructType, day: str, days: list | None) -> DataFrame | None:
     """Rows of the change log, or None where there is no log."""
     if not has_data_files(spark, _log_path(path)):
         return None
     rows = spark.read.schema(_with_day(schema, day)).parquet(_log_path(path))
-    return rows if days is None else rows.filter(_is_one_of(day, days))
+    return rows if days is None else rows.filter(is_one_of(day, days))
 
 
 def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str], version: str, day: str,
@@ -200,7 +202,7 @@ def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[
     """
     names = _with_day(schema, day).fieldNames()
     standing = F.lit(True) if standing is None else standing
-    log = _logged(spark, path, schema, day, days)
+    log = logged_rows(spark, path, schema, day, days)
     if log is None:
         return partitioned_scan(spark, path, schema, day, days).filter(standing).select(*names)
     newest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last())
@@ -212,32 +214,46 @@ def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[
 
 
 def accepted_rows(source: DataFrame, path: str, schema: StructType, keys: list[str], version: str, day: str,
-                  days: list, standing: Column | None = None) -> DataFrame:
+                  days: list, standing: Column | None = None, images: Sequence[str] = ()) -> DataFrame:
     """Rows of ``source`` (one per key, with its ``day``) that an upsert into the table takes.
 
     These are new keys and rows with a strictly greater ``version``; a stored
-    NULL version is never replaced. Of the touched days only keys and versions
-    are read, and rows that fail ``standing`` don't count. The result keeps to the files stored when this is called, so it
-    stays the same if it is computed again after an append.
+    NULL version is never replaced. ``replaces`` tells the two apart, and
+    ``old_<column>`` holds the stored ``version`` and columns in ``images``.
+    Of the touched days only these columns are read, and rows that fail
+    ``standing`` don't count. The result keeps to the files stored when this is
+    called, so it stays the same if it is computed again after an append.
     """
-    spark, seen = source.sparkSession, [*keys, version]
-    stored, log = None, _logged(spark, path, schema, day, days)
+    spark, seen = source.sparkSession, [*keys, version, *images]
+    stored, log = None, logged_rows(spark, path, schema, day, days)
     if has_data_files(spark, path):
         stored = partitioned_scan(spark, path, schema, day, days).select(*seen)
     if log is not None:
-        stored = log.select(*seen) if stored is None else stored.unionByName(log.select(*seen))
+        rows = log.select(*seen)
+        stored = rows if stored is None else stored.unionByName(rows)
     if stored is None:
-        return source
+        return source.withColumns({f"old_{c}": F.lit(None).cast(schema[c].dataType) for c in (version, *images)}
+                                  | {"replaces": F.lit(False)})
     if standing is not None:
         stored = stored.filter(standing)
-    new, old = source.alias("new"), stored.alias("old")
-    keeps_old = ~F.coalesce(F.col(f"new.{version}") > F.col(f"old.{version}"), F.lit(False))
-    return new.join(old, [*(F.col(f"new.{k}") == F.col(f"old.{k}") for k in keys), keeps_old], "left_anti")
-
-
-def append_changes(accepted: DataFrame, path: str, schema: StructType, day: str) -> None:
-    """Append accepted rows to the table's change log. Nothing stored is rewritten: the cost follows the batch."""
-    (accepted.select(*_with_day(schema, day).fieldNames()).sortWithinPartitions(day)
+    # Cut to the batch's keys first: those of a small batch are broadcast, and the other stored rows don't move.
+    old = stored.join(source.select(*keys), keys, "left_semi").select(
+        *keys, F.lit(None).alias("_new"), F.struct(version, *images).alias("_old"))
+    new = source.select(*keys, F.struct(*source.columns).alias("_new"), F.lit(None).alias("_old"))
+    newer = F.col("_old").isNull() | F.coalesce(F.col(f"_new.{version}") > F.col(f"_old.{version}"), F.lit(False))
+    return (new.unionByName(old).groupBy(*keys).agg(F.max("_new").alias("_new"), F.max("_old").alias("_old"))
+            .filter(F.col("_new").isNotNull() & newer)
+            .select("_new.*", *[F.col(f"_old.{c}").alias(f"old_{c}") for c in (version, *images)],
+                    F.col("_old").isNotNull().alias("replaces")))
+
+
+def append_changes(accepted: DataFrame, path: str, schema: StructType, day: str, notes: Sequence[str] = ()) -> None:
+    """Append accepted rows to the table's change log. Nothing stored is rewritten: the cost follows the batch.
+
+    ``notes`` are further columns that the log keeps about each change. A small
+    batch is written as one file, a large one as files of bounded size.
+    """
+    (accepted.select(*_with_day(schema, day).fieldNames(), *notes).hint("rebalance").sortWithinPartitions(day)
      .write.mode("append").parquet(_log_path(path)))
 
 
