@@ -3,14 +3,13 @@
 import pytest
 
 from wattline.operators import quality
-from wattline.operators.quality import GateLimits
 
 SCHEMA = "meter_id string, reading_timestamp string, dq_status string"
 
 
-def metrics(spark, rows, thresholds=None):
+def metrics(spark, rows, **limits):
     df = spark.createDataFrame(rows, SCHEMA)
-    return quality.quality_gate(quality.quality_metrics(df), thresholds).first()
+    return quality.quality_gate(quality.quality_metrics(df), **limits).first()
 
 
 def test_clean_input_passes(spark):
@@ -21,7 +20,7 @@ def test_clean_input_passes(spark):
 def test_gate_fails_on_rejects_alone(spark):
     """Ten distinct readings of one hour, three of them rejected."""
     rows = [(f"M{i}", "2025-02-03 10:00:00", "REJECTED" if i % 4 == 1 else "VALID") for i in range(10)]
-    r = metrics(spark, rows, GateLimits(rejected_at_most=0.25, repeated_at_most=0.0, valid_at_least=0.5))
+    r = metrics(spark, rows, most_rejected=0.25, most_repeated=0.0, least_valid=0.5)
     assert (r.passed, r.rejected_rows, r.duplicate_rows) == (False, 3, 0)
 
 
@@ -44,7 +43,7 @@ def test_null_keys_count_as_equal_duplicates(spark):
 
 def test_valid_rate_uses_double_arithmetic(spark):
     rows = [(f"M{i}", "t", "REJECTED" if i < 7 else "VALID") for i in range(100)]
-    r = metrics(spark, rows, GateLimits(rejected_at_most=0.10, repeated_at_most=0.01, valid_at_least=0.93))
+    r = metrics(spark, rows, most_rejected=0.10, most_repeated=0.01, least_valid=0.93)
     assert r.valid_rate == 1 - 7 / 100 and r.valid_rate < 0.93 and not r.passed
 
 

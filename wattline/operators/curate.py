@@ -122,3 +122,25 @@ def rule_violation_counts(classified: DataFrame) -> DataFrame:
     return (totals.select("_rows", per_rule)
                   .select("r.rule_code", "r.violations", "r.first_failures",
                           F.when(F.col("_rows") > 0, F.col("r.violations") / F.col("_rows")).alias("share")))
+
+
+def region_repairs(silver: DataFrame, known: list[str], most_edits: int = 2) -> DataFrame:
+    """One row per region of silver that is not among ``known``, with the known region meant.
+
+    ``distance`` is the least number of characters to insert, delete or replace.
+    A region is repaired if that is at most ``most_edits`` and a single known
+    region is that near. Readings are summed first, so each spelling is compared once.
+    """
+    names = F.array(*map(F.lit, known)) if known else F.array().cast("array<string>")
+    near = F.transform(names, lambda k: F.struct(F.levenshtein(F.col("region"), k).alias("distance"), k.alias("region")))
+    spellings = (silver.groupBy("region").agg(F.count("*").alias("readings"), F.sum("energy_kwh").alias("energy_kwh"))
+                 .filter(~F.array_contains(names, F.col("region"))).withColumn("_near", near)
+                 .withColumn("distance", F.array_min("_near")["distance"]))
+    single = F.size(F.filter("_near", lambda n: n["distance"] == F.col("distance"))) == 1
+    repaired = F.when((F.col("distance") <= most_edits) & single, F.array_min("_near")["region"])
+    return spellings.select("region", repaired.alias("repaired_region"), "distance", "readings", "energy_kwh")
+
+
+def known_regions(tariffs: DataFrame) -> DataFrame:
+    """Regions that have a tariff, spelled as in silver."""
+    return tariffs.select(F.lower(trim_spaces("region")).alias("region")).filter("region IS NOT NULL").distinct()

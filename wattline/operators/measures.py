@@ -4,6 +4,8 @@ daily rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -223,3 +225,17 @@ def source_system_daily_mix(fact: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("reading_count"), F.sum("energy_kwh").alias("total_kwh")))
     day = F.sum("reading_count").over(Window.partitionBy("date_key"))
     return per.withColumn("reading_share", F.col("reading_count") / day)
+
+
+def measures_by_slice(star: DataFrame, by: Sequence[str] = ("year", "month", "region"),
+                      where: str = "day_of_week BETWEEN 2 AND 6") -> DataFrame:
+    """The four BI measures for any grouping columns of the star and any SQL condition on it.
+
+    Distinct meters are counted over the readings of each slice, so a meter
+    counts once however many finer slices it is in. Without grouping columns
+    there is one row, also where no reading meets the condition.
+    """
+    return (star.filter(where).groupBy(*by)
+            .agg(F.sum("energy_kwh").alias("total_energy_kwh"), F.count_distinct("meter_id").alias("active_meters"),
+                 F.avg("energy_kwh").alias("average_reading_kwh"))
+            .withColumn("kwh_per_active_meter", F.try_divide("total_energy_kwh", F.col("active_meters").cast("double"))))

@@ -5,24 +5,15 @@ stored and queried like any other table."""
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.operators.curate import REJECTED, VALID
+from wattline.functions.timeparts import utc_date
+from wattline.operators.curate import REJECTED, VALID, rule_conditions
 from wattline.schemas import AUDIT_SCHEMA, READING_KEYS
 
 
-@dataclass(frozen=True)
-class GateLimits:
-    """What a batch may look like and still be published, as shares of its rows."""
-
-    valid_at_least: float = 0.98
-    rejected_at_most: float = 0.02
-    repeated_at_most: float = 0.01
-
-
 class QualityGateError(ValueError):
     """A batch failed the promotion gate."""
 
@@ -56,13 +47,16 @@ def quality_metrics(classified: DataFrame, keys: list[str] | None = None, extra:
                      *extra_names))
 
 
-def quality_gate(metrics: DataFrame, thresholds: GateLimits | None = None) -> DataFrame:
-    """The metrics plus ``passed``; empty input never passes."""
-    t = thresholds or GateLimits()
+def quality_gate(metrics: DataFrame, most_rejected: float = 0.02, most_repeated: float = 0.01,
+                 least_valid: float = 0.98) -> DataFrame:
+    """The metrics plus ``passed``; empty input never passes.
+
+    The limits are shares of all rows: rejected ones, those that repeat a key, and valid ones.
+    """
     passed = ((F.col("total_rows") > 0)
-              & (F.col("rejection_rate") <= F.lit(t.rejected_at_most))
-              & (F.col("duplicate_rate") <= F.lit(t.repeated_at_most))
-              & (F.col("valid_rate") >= F.lit(t.valid_at_least)))
+              & (F.col("rejection_rate") <= most_rejected)
+              & (F.col("duplicate_rate") <= most_repeated)
+              & (F.col("valid_rate") >= least_valid))
     return metrics.withColumn("passed", passed)
 
 
@@ -175,3 +169,43 @@ def data_contract_checks(silver: DataFrame, fact: DataFrame, versions: DataFrame
     for c in checks[1:]:
         out = out.unionByName(c)
     return out.withColumn("passed", F.col("violations") == 0)
+
+
+def validity_overlaps(periods: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which an owner has at least two valid periods.
+
+    ``periods`` has source_table, owner, first_day and end_day (exclusive; NULL:
+    open). Starts and ends are summed per day and swept in order, so periods are
+    never paired with each other.
+    """
+    end = F.coalesce("end_day", F.lit("9999-12-31").cast("date"))
+    group = ["source_table", "owner"]
+    steps = (periods.filter(F.col("first_day") < end)
+             .select(*group, F.explode(F.array(F.struct(F.col("first_day").alias("day"), F.lit(1).alias("step")),
+                                               F.struct(end.alias("day"), F.lit(-1).alias("step")))).alias("e"))
+             .groupBy(*group, "e.day").agg(F.sum("e.step").alias("step")))
+    in_order = Window.partitionBy(*group).orderBy("day")
+    valid = steps.withColumns({"valid": F.sum("step").over(in_order), "until": F.lead("day").over(in_order)})
+    starts = (F.col("valid") >= 2) & (F.coalesce(F.lag("valid").over(in_order), F.lit(0)) < 2)
+    return (valid.withColumn("run", F.sum(starts.cast("int")).over(in_order)).filter("valid >= 2")
+            .groupBy(*group, "run").agg(F.min("day").alias("overlap_start"), F.max("until").alias("overlap_end"),
+                                        F.max("valid").alias("most_periods")).drop("run"))
+
+
+def rule_violation_alerts(classified: DataFrame, least_violations: int = 5, times_usual: float = 2.0) -> DataFrame:
+    """Violations of every rule per ingestion day, with an alert where the rate jumps.
+
+    ``usual_rate`` is that of the seven calendar days before. A day alerts with at
+    least ``least_violations`` and a rate above ``times_usual`` times the usual one.
+    """
+    rules = rule_conditions()
+    days = classified.filter(F.col("ingested_at").isNotNull()).groupBy(utc_date("ingested_at").alias("ingest_date")).agg(
+        F.count("*").alias("total_rows"), *[F.count_if(F.coalesce(broken, F.lit(False))).alias(code) for code, broken in rules])
+    per_rule = days.select("ingest_date", "total_rows", F.explode(F.array(*[
+        F.struct(F.lit(code).alias("rule_code"), F.col(code).alias("violations")) for code, _ in rules])).alias("r")).select(
+        "ingest_date", "r.rule_code", "total_rows", "r.violations")
+    week = Window.partitionBy("rule_code").orderBy(F.unix_date("ingest_date")).rangeBetween(-7, -1)
+    rate, usual = F.col("violations") / F.col("total_rows"), F.sum("violations").over(week) / F.sum("total_rows").over(week)
+    return (per_rule.withColumns({"violation_rate": rate, "usual_rate": usual})
+            .withColumn("alert", F.coalesce((F.col("violations") >= least_violations)
+                                            & (F.col("violation_rate") > times_usual * F.col("usual_rate")), F.lit(False))))

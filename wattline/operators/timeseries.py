@@ -66,3 +66,69 @@ def stuck_meter_runs(silver: DataFrame, min_readings: int = 6) -> DataFrame:
         runs = _merge_equal(runs, bucket).filter(~F.col("_closed") | (F.col("reading_count") >= min_readings))
     return (runs.filter(F.col("reading_count") >= min_readings)
                 .select("meter_id", "run_start", "run_end", "reading_count", "energy_kwh"))
+
+
+def _finite(silver: DataFrame) -> DataFrame:
+    return silver.filter(~F.isnan("energy_kwh") & (F.col("energy_kwh") < float("inf")))
+
+
+def hourly_series(silver: DataFrame, longest_gap_hours: int = 24) -> DataFrame:
+    """Consumption per meter and UTC clock hour from readings at any times.
+
+    A reading covers the time since the meter's previous one, or the hour before
+    it if that is missing or more than ``longest_gap_hours`` back; its kWh are
+    spread evenly over that time. So a meter's total is kept and long gaps stay
+    empty. NaN and infinite readings are left out.
+
+    The previous reading is sought within each (meter, hour) first and, for the
+    first reading of an hour, in the last hour before that has any. No window
+    spans all readings of a busy meter.
+    """
+    hour = 3_600_000_000
+    rows = _finite(silver).select("meter_id", "energy_kwh", F.unix_micros("reading_timestamp").alias("_end")).withColumn(
+        "_hour", F.expr(f"_end - pmod(_end, {hour})"))
+    hours = rows.groupBy("meter_id", "_hour").agg(F.max("_end").alias("_last")).withColumn(
+        "_before", F.lag("_last").over(Window.partitionBy("meter_id").orderBy("_hour")))
+    within = F.lag("_end").over(Window.partitionBy("meter_id", "_hour").orderBy("_end"))
+    covered = (rows.withColumn("_within", within).join(hours, ["meter_id", "_hour"])
+               .withColumn("_previous", F.coalesce("_within", "_before"))
+               .withColumn("_start", F.expr(f"if(_end - _previous <= {longest_gap_hours * hour}, _previous, _end - {hour})"))
+               .withColumn("_start", F.coalesce("_start", F.col("_end") - hour)))
+    parts = covered.select("meter_id", "energy_kwh", "_start", "_end", F.explode(F.expr(
+        f"sequence(_start - pmod(_start, {hour}), _end - 1 - pmod(_end - 1, {hour}), {hour}L)")).alias("_hour"))
+    overlap = F.expr(f"least(_end, _hour + {hour}) - greatest(_start, _hour)")
+    return (parts.withColumn("_overlap", overlap).groupBy("meter_id", "_hour")
+            .agg(F.sum(F.expr("energy_kwh * _overlap / (_end - _start)")).alias("energy_kwh"),
+                 (F.sum("_overlap") / 60_000_000).alias("covered_minutes"))
+            .select("meter_id", F.timestamp_micros("_hour").alias("hour_start"), "energy_kwh", "covered_minutes"))
+
+
+def level_shifts(silver: DataFrame, min_days: int = 7) -> DataFrame:
+    """The day on which each meter's daily mean reading changed most.
+
+    A meter's days with readings are split in two parts of at least ``min_days``
+    so that the values differ least from the mean of their part. The sum of
+    squares that a split explains is n1 * n2 / n * (difference of the means) ** 2, so
+    running sums suffice. Of equally good splits (to nine digits) the earliest
+    counts. Meters with too few days, or whose readings are all equal, give no
+    row; ``explained`` is NULL where only the daily values are equal.
+    """
+    days = (_finite(silver).groupBy("meter_id", utc_date("reading_timestamp").alias("day"))
+            .agg(F.avg("energy_kwh").alias("x"), F.min("energy_kwh").alias("low"), F.max("energy_kwh").alias("high")))
+    meter = Window.partitionBy("meter_id")
+    before = meter.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # Values are taken relative to the meter's mean: sums of squares then keep their digits.
+    sums = days.withColumns({
+        "n": F.count("*").over(meter), "mean": F.avg("x").over(meter),
+        "varies": F.min("low").over(meter) < F.max("high").over(meter),
+    }).filter(F.col("varies") & (F.col("n") >= 2 * min_days)).withColumn("d", F.col("x") - F.col("mean")).withColumns({
+        "n1": F.count("*").over(before), "s1": F.sum("d").over(before), "s": F.sum("d").over(meter),
+        "squares": F.sum(F.col("d") * F.col("d")).over(meter)})
+    splits = (sums.filter((F.col("n1") >= min_days) & (F.col("n") - F.col("n1") >= min_days))
+              .withColumns({"m1": F.col("s1") / F.col("n1"), "m2": (F.col("s") - F.col("s1")) / (F.col("n") - F.col("n1"))})
+              .withColumn("gain", F.expr("n1 * (n - n1) / n * (m1 - m2) * (m1 - m2)")))
+    best = F.struct("day", "mean", "m1", "m2", "gain", "squares")
+    return (splits.withColumn("_most", F.max("gain").over(meter)).filter("gain >= _most * (1 - 1e-9)")
+            .groupBy("meter_id").agg(F.min(best).alias("b"))
+            .select("meter_id", F.col("b.day").alias("shift_date"), F.expr("b.mean + b.m1 AS mean_before"),
+                    F.expr("b.mean + b.m2 AS mean_after"), F.expr("try_divide(b.gain, b.squares) AS explained")))

@@ -349,6 +349,65 @@ REVENUE_FACT_SQL = _with(_PRICED + """
 SELECT p.account_id, p.date_key, p.region, a.tariff_code, p.kwh AS energy_kwh, p.price AS price_per_kwh,
        p.kwh * p.price AS revenue
 FROM priced p JOIN meter_accounts a ON a.account_id = p.account_id""")
+MEASURES_BY_SLICE_SQL = _with("""
+SELECT CAST(reading_year AS INTEGER) AS year, CAST(reading_month AS INTEGER) AS month, region,
+       sum(energy_kwh) AS total_energy_kwh, CAST(count(DISTINCT meter_id) AS BIGINT) AS active_meters,
+       avg(energy_kwh) AS average_reading_kwh, sum(energy_kwh) / count(DISTINCT meter_id) AS kwh_per_active_meter
+FROM fact WHERE isodow(date_key) <= 5 GROUP BY ALL""")
+METER_HOURLY_SERIES_SQL = _with(""",
+spans AS (
+  SELECT meter_id, energy_kwh, CASE WHEN prev IS NULL OR ts - prev > 86400000000 THEN ts - 3600000000 ELSE prev END AS a, ts AS b
+  FROM (SELECT meter_id, energy_kwh, epoch_us(reading_timestamp) AS ts,
+               lag(epoch_us(reading_timestamp)) OVER (PARTITION BY meter_id ORDER BY reading_timestamp) AS prev
+        FROM silver WHERE isfinite(energy_kwh))),
+parts AS (SELECT *, unnest(generate_series(a // 3600000000, (b - 1) // 3600000000)) * 3600000000 AS h FROM spans)
+SELECT meter_id, make_timestamptz(h) AS hour_start,
+       sum(energy_kwh * (least(b, h + 3600000000) - greatest(a, h)) / (b - a)) AS energy_kwh,
+       sum(least(b, h + 3600000000) - greatest(a, h)) / 60000000.0 AS covered_minutes
+FROM parts GROUP BY meter_id, h""")
+METER_LEVEL_SHIFTS_SQL = _with(""",
+days AS (SELECT meter_id, date_key, avg(energy_kwh) AS x FROM fact WHERE isfinite(energy_kwh) GROUP BY ALL),
+varying AS (SELECT meter_id FROM fact WHERE isfinite(energy_kwh) GROUP BY meter_id
+            HAVING min(energy_kwh) < max(energy_kwh) AND count(DISTINCT date_key) >= 14),
+splits AS (
+  SELECT s.meter_id, s.date_key, avg(d.x) FILTER (WHERE d.date_key < s.date_key) AS before,
+         avg(d.x) FILTER (WHERE d.date_key >= s.date_key) AS after, var_pop(d.x) * count(*) AS all_squares,
+         var_pop(d.x) FILTER (WHERE d.date_key < s.date_key) * count(*) FILTER (WHERE d.date_key < s.date_key)
+         + var_pop(d.x) FILTER (WHERE d.date_key >= s.date_key) * count(*) FILTER (WHERE d.date_key >= s.date_key) AS squares
+  FROM days s JOIN days d ON d.meter_id = s.meter_id JOIN varying v ON v.meter_id = s.meter_id GROUP BY ALL
+  HAVING count(*) FILTER (WHERE d.date_key < s.date_key) >= 7 AND count(*) FILTER (WHERE d.date_key >= s.date_key) >= 7)
+SELECT meter_id, date_key AS shift_date, before AS mean_before, after AS mean_after, 1 - squares / all_squares AS explained
+FROM splits QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY round(squares / all_squares, 12), date_key) = 1""")
+RULE_VIOLATION_ALERTS_SQL = _with(""",
+rules AS (
+  SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, r.rule_code,
+         CASE r.rule_code WHEN 'MISSING_METER_ID' THEN meter_id IS NULL WHEN 'INVALID_TIMESTAMP' THEN reading_timestamp IS NULL
+              WHEN 'MISSING_REGION' THEN region IS NULL WHEN 'MISSING_ENERGY' THEN energy_kwh IS NULL
+              ELSE coalesce(energy_kwh < 0, false) END AS broken
+  FROM classified, (SELECT unnest(['MISSING_METER_ID', 'INVALID_TIMESTAMP', 'MISSING_REGION', 'MISSING_ENERGY',
+                                   'NEGATIVE_ENERGY']) AS rule_code) r),
+days AS (SELECT ingest_date, rule_code, count(*) AS n, count(*) FILTER (WHERE broken) AS v FROM rules GROUP BY ALL),
+usual AS (SELECT d.*, (SELECT sum(w.v) / sum(w.n) FROM days w WHERE w.rule_code = d.rule_code
+                       AND w.ingest_date BETWEEN d.ingest_date - 7 AND d.ingest_date - 1) AS u FROM days d)
+SELECT ingest_date, rule_code, CAST(n AS BIGINT) AS total_rows, CAST(v AS BIGINT) AS violations, v / n AS violation_rate,
+       u AS usual_rate, coalesce(v >= 5 AND v / n > 2 * u, false) AS alert FROM usual""")
+# Between two neighbouring starts or ends nothing changes, so counting per such stretch is enough.
+VALIDITY_OVERLAPS_SQL = """
+WITH periods AS (
+  SELECT 'meter_accounts' AS source_table, meter_id AS owner, opened_on AS a, closed_on AS b FROM meter_accounts
+  UNION ALL SELECT 'tariffs', tariff_code || '/' || region, valid_from, valid_to FROM tariffs
+  UNION ALL SELECT 'meter_versions', meter_id, effective_from, effective_to FROM meter_versions),
+closed AS (SELECT source_table, owner, a, coalesce(b, DATE '9999-12-31') AS b FROM periods),
+edges AS (SELECT source_table, owner, a AS day FROM closed WHERE a < b UNION SELECT source_table, owner, b FROM closed WHERE a < b),
+stretches AS (SELECT *, lead(day) OVER (PARTITION BY source_table, owner ORDER BY day) AS until FROM edges),
+counted AS (SELECT s.source_table, s.owner, s.day, s.until, count(*) AS n FROM stretches s
+            JOIN closed c ON c.source_table = s.source_table AND c.owner = s.owner AND c.a <= s.day AND s.until <= c.b
+            GROUP BY ALL HAVING count(*) >= 2),
+runs AS (SELECT *, sum(gap) OVER (PARTITION BY source_table, owner ORDER BY day) AS run FROM (
+           SELECT *, CASE WHEN lag(until) OVER (PARTITION BY source_table, owner ORDER BY day) = day THEN 0 ELSE 1 END AS gap
+           FROM counted))
+SELECT source_table, owner, min(day) AS overlap_start, max(until) AS overlap_end, CAST(max(n) AS BIGINT) AS most_periods
+FROM runs GROUP BY source_table, owner, run"""
 
 ALL: dict[str, str] = {
     "standardize": STANDARDIZE_SQL,
@@ -397,4 +456,9 @@ ALL: dict[str, str] = {
     "kpi_restatements": KPI_RESTATEMENTS_SQL,
     "bill_amount_check": BILL_AMOUNT_CHECK_SQL,
     "revenue_model_job": REVENUE_FACT_SQL,
+    "measures_by_slice": MEASURES_BY_SLICE_SQL,
+    "meter_hourly_series": METER_HOURLY_SERIES_SQL,
+    "meter_level_shifts": METER_LEVEL_SHIFTS_SQL,
+    "rule_violation_alerts": RULE_VIOLATION_ALERTS_SQL,
+    "validity_overlaps": VALIDITY_OVERLAPS_SQL,
 }

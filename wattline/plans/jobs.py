@@ -17,6 +17,8 @@ Layout below the warehouse root (all Parquet):
 * ``refused_files``      export files refused for a missing column
 * ``gold_pending``       reading days whose silver changes gold has not taken up yet
 * ``meter_latest``       each meter's latest reading, from which ``dim_meter`` is kept current
+* ``active_meter_summaries`` one sketch of active meters per day and region
+* ``region_repairs``     unknown regions found by the last repair, with the region meant
 * ``fact_energy_revenue``, ``fact_billing_statement``, ``dim_customer``,
   ``dim_location``, ``dim_energy_product``: the revenue model
 
@@ -44,7 +46,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, Stri
 
 from wattline.functions.keys import meter_key, version_key
 from wattline.functions.timeparts import utc_date, utc_instant
-from wattline.operators import billing, curate, dimensions, measures, quality, scd2, totals
+from wattline.operators import billing, curate, dimensions, measures, quality, scd2, sketches, totals
 from wattline.schemas import (AUDIT_SCHEMA, BRONZE_SCHEMA, DIM_DATE_SCHEMA, DIM_METER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA,
                               KPI_COLUMNS, KPI_SCHEMA, READING_KEYS, SILVER_COLUMNS, SILVER_SCHEMA, TOTALS_SCHEMA)
 from wattline.sources import files, tables
@@ -671,17 +673,20 @@ def audited_curation(spark: SparkSession, bronze: DataFrame, wh: Warehouse, pipe
     return read_audit(spark, wh)
 
 
-def check_gate(spark: SparkSession, metrics: dict, limits: quality.GateLimits | None) -> None:
-    """Raise ``QualityGateError`` unless a batch with these quality metrics may be published."""
+def check_gate(spark: SparkSession, metrics: dict, limits: dict[str, float] | None) -> None:
+    """Raise ``QualityGateError`` unless a batch with these quality metrics may be published.
+
+    ``limits`` are arguments of ``quality.quality_gate``.
+    """
     rates = spark.createDataFrame([metrics]).select(
         *[F.col(c).cast("long") for c in ("total_rows", "rejected_rows", "duplicate_rows")],
         *[F.col(c).cast("double") for c in ("rejection_rate", "duplicate_rate", "valid_rate")])
-    quality.enforce_gate(quality.quality_gate(rates, limits))
+    quality.enforce_gate(quality.quality_gate(rates, **(limits or {})))
 
 
 def daily_energy_job(spark: SparkSession, landing_paths: str | list[str], wh: Warehouse, run_id: str,
                      environment: str, run_time: dt.datetime,
-                     thresholds: quality.GateLimits | None = None,
+                     limits: dict[str, float] | None = None,
                      clock: Callable[[], dt.datetime] = utc_now, pipeline_name: str = PIPELINE_NAME) -> DataFrame:
     """One run: ingest, curate, gate, then build gold only if the gate passes.
 
@@ -698,7 +703,7 @@ def daily_energy_job(spark: SparkSession, landing_paths: str | list[str], wh: Wa
     curated = log.layer("silver", lambda: _curation_step(spark, bronze, wh))
 
     def publish() -> tuple:
-        check_gate(spark, curated.metrics, thresholds)
+        check_gate(spark, curated.metrics, limits)
         gold = gold_model_job(spark, curated.silver, wh)
         return gold, curated.input_rows, gold.row_counts["energy_daily_kpis"], curated.rejected_rows
 
@@ -749,7 +754,7 @@ def publish_pending(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def incremental_energy_job(spark: SparkSession, landed: DataFrame, wh: Warehouse, run_id: str, environment: str,
-                           limits: quality.GateLimits | None = None, clock: Callable[[], dt.datetime] = utc_now,
+                           limits: dict[str, float] | None = None, clock: Callable[[], dt.datetime] = utc_now,
                            pipeline_name: str = PIPELINE_NAME, compact_after: int = 30) -> None:
     """One scheduled run over newly landed raw rows only.
 
@@ -830,3 +835,30 @@ def revenue_model_job(spark: SparkSession, meter_days: DataFrame, accounts: Data
                                            F.max("price_per_kwh").alias("highest_price")), "tariff_code", "full")
     tables.overwrite_table(codes, wh.path("dim_energy_product"))
     return spark.read.parquet(revenue)
+
+
+def active_meters_job(spark: SparkSession, fact: DataFrame, wh: Warehouse, span_days: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Store one summary of active meters per day and region; estimates any trailing span from them alone."""
+    path = wh.path("active_meter_summaries")
+    tables.overwrite_table(sketches.active_meter_summaries(fact), path)
+    summaries = spark.read.parquet(path)
+    bounds = summaries.agg(F.min("date_key").alias("min_date"), F.max("date_key").alias("max_date"))
+    return sketches.active_meters_by_span(summaries, dimensions.calendar(bounds), span_days)
+
+
+def region_repair_job(spark: SparkSession, tariffs: DataFrame, wh: Warehouse, most_edits: int = 2) -> DataFrame:
+    """Give readings of misspelled regions the region meant, in stored silver, and rebuild gold from it.
+
+    Known regions are those with a tariff, a short list. Returns the report of
+    all unknown regions; it is stored first, so it outlives the repair. Bronze
+    stays as it is. A second run finds nothing left to repair.
+    """
+    known = distinct_values(curate.known_regions(tariffs), "region")
+    path = wh.path("region_repairs")
+    tables.overwrite_table(curate.region_repairs(read_silver(spark, wh), sorted(known), most_edits), path)
+    report = spark.read.parquet(path)
+    meant = report.filter(F.col("repaired_region").isNotNull()).select("region", "repaired_region")
+    silver = read_silver(spark, wh).join(meant, "region", "left").withColumn("region", F.coalesce("repaired_region", "region"))
+    store_silver(silver, wh)
+    gold_model_job(spark, read_silver(spark, wh), wh)
+    return report

@@ -165,8 +165,8 @@ def quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_metrics(Layers(spark, root).classified, READING_KEYS)
 
 
-def quality_gate(spark: SparkSession, root: str, thresholds: quality.GateLimits | None = None) -> DataFrame:
-    return quality.quality_gate(quality.quality_metrics(Layers(spark, root).classified, READING_KEYS), thresholds)
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_gate(quality.quality_metrics(Layers(spark, root).classified, READING_KEYS))
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -416,8 +416,7 @@ def incremental_energy_job(spark: SparkSession, root: str) -> DataFrame:
         start, end = (utc_instant(dt.datetime(m.year, m.month, 1)) for m in (month, month + dt.timedelta(days=31)))
         landed = bronze.filter((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
         try:
-            jobs.incremental_energy_job(spark, landed, wh, f"run-{month:%Y-%m}", "dev",
-                                        quality.GateLimits(repeated_at_most=0.05))
+            jobs.incremental_energy_job(spark, landed, wh, f"run-{month:%Y-%m}", "dev", {"most_repeated": 0.05})
         except quality.QualityGateError:
             continue  # audited; the next run follows
     return dimensions.star_join(jobs.read_fact(spark, wh), tables.table_scan(spark, wh.dim_date, DIM_DATE_SCHEMA),
@@ -458,3 +457,42 @@ def meter_region_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def source_system_daily_mix(spark: SparkSession, root: str) -> DataFrame:
     return measures.source_system_daily_mix(Layers(spark, root).fact)
+
+
+def measures_by_slice(spark: SparkSession, root: str) -> DataFrame:
+    """The BI measures on working days, per month and region."""
+    return measures.measures_by_slice(star_join(spark, root))
+
+
+def meter_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.hourly_series(Layers(spark, root, stored=True).silver)
+
+
+def meter_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.level_shifts(Layers(spark, root).silver)
+
+
+def rule_violation_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.rule_violation_alerts(Layers(spark, root).classified)
+
+
+def validity_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days with several valid accounts of a meter, tariffs of a code and region, or versions of a meter."""
+    L = Layers(spark, root)
+    sources = {"meter_accounts": ("meter_id", "opened_on", "closed_on"),
+               "tariffs": ("concat(tariff_code, '/', region)", "valid_from", "valid_to"),
+               "meter_versions": ("meter_id", "effective_from", "effective_to")}
+    periods = [L.table(name).selectExpr(f"'{name}' AS source_table", f"{owner} AS owner", f"{start} AS first_day",
+                                        f"{end} AS end_day") for name, (owner, start, end) in sources.items()]
+    return quality.validity_overlaps(periods[0].unionByName(periods[1]).unionByName(periods[2]))
+
+
+def active_meters_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Active meters per region over trailing 7 and 28 days, from stored daily summaries."""
+    return jobs.active_meters_job(spark, Layers(spark, root).fact, _warehouse(spark, "active_meters"))
+
+
+def region_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Repair misspelled regions in stored silver and rebuild gold; returns the repairs."""
+    wh = _stored_curation(spark, root, "region_repair")
+    return jobs.region_repair_job(spark, Layers(spark, root).table("tariffs"), wh)

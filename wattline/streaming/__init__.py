@@ -7,9 +7,10 @@ after a failure neither repeats nor skips a file.
 """
 
 from wattline.streaming.jobs import (file_quality_stream, hourly_region_totals_stream, incremental_file_ingest,
-                                     late_reading_alerts_stream, meter_last_seen_stream, silver_upsert_stream)
+                                     late_reading_alerts_stream, meter_last_seen_stream, silent_meter_alerts_stream,
+                                     silver_upsert_stream)
 
 __all__ = [
     "file_quality_stream", "hourly_region_totals_stream", "incremental_file_ingest",
-    "late_reading_alerts_stream", "meter_last_seen_stream", "silver_upsert_stream",
+    "late_reading_alerts_stream", "meter_last_seen_stream", "silent_meter_alerts_stream", "silver_upsert_stream",
 ]
