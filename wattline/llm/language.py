@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wattline.llm.batches import map_columns
+from wattline.llm.batches import map_columns, stored
 
 LETTER_BITS = 6
 SLOTS = 1 << LETTER_BITS
@@ -70,7 +70,7 @@ class LanguageProfiles:
     prototypes: np.ndarray
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Nearest language of each text and its cosine, cut at 0; ``und`` with 0 for texts without a letter."""
+        """Nearest language of each text and its cosine; ``und`` with 0 for texts without a letter."""
         profiles = [trigram_counts(t) for t in texts]
         vectors = bundle(profiles)
         lengths = np.linalg.norm(vectors, axis=1)
@@ -80,15 +80,15 @@ class LanguageProfiles:
         best = cosine.argmax(axis=1)
         found = [len(codes) > 0 for codes, _ in profiles]
         return ([self.languages[b] if f else UNKNOWN for b, f in zip(best, found)],
-                [float(np.clip(cosine[i, b], 0, 1)) if f else 0.0 for i, (b, f) in enumerate(zip(best, found))])
+                [float(cosine[i, b]) if f else 0.0 for i, (b, f) in enumerate(zip(best, found))])
 
 
-def fit(docs: DataFrame, learn_from: str = "true", max_languages: int = 1_000) -> LanguageProfiles:
-    """Prototypes of all values of ``lang``, bundled from every document that ``learn_from`` (SQL) admits.
+def fit(docs: DataFrame, learn_from: str = "true") -> DataFrame:
+    """(lang, prototype): unit-length vectors of all values of ``lang``, bundled from every document that ``learn_from`` (SQL) admits.
 
-    Tasks add up the trigrams of each language, so what is shuffled and
-    collected is bounded by languages times trigrams, whatever the number of
-    documents. More than ``max_languages`` languages are refused with an error.
+    Tasks add up the trigrams of each language, so what is shuffled is bounded
+    by languages times trigrams, whatever the number of documents. The vectors
+    are bundled in tasks too and stored.
     """
     labelled = docs.where(f"lang IS NOT NULL AND text IS NOT NULL AND ({learn_from})").select("lang", "text")
 
@@ -109,16 +109,39 @@ def fit(docs: DataFrame, learn_from: str = "true", max_languages: int = 1_000) -
     counts = (labelled.mapInArrow(count, "lang string, trigram long, n long")
               .groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("trigram", "n"))).alias("profile"))
-              .select("lang", "profile.trigram", "profile.n").orderBy("lang").limit(max_languages + 1).toPandas())
-    if len(counts) > max_languages:
-        raise ValueError(f"more than {max_languages} distinct languages; is the lang column right?")
-    vectors = bundle([(np.asarray(t, dtype=np.uint32), np.asarray(n)) for t, n in zip(counts["trigram"], counts["n"])])
-    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-    return LanguageProfiles(list(counts["lang"]), vectors / lengths[:, None])
-
-
-def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document, from its whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    return map_columns(docs, ["text"], {"lang_pred": "string", "score": "double"},
-                       lambda texts: shared.value.predict(texts), keep=["doc_id"])
+              .select("lang", "profile.trigram", "profile.n"))
+
+    def prototypes(trigrams, n):
+        vectors = bundle([(np.asarray(t, dtype=np.uint32), np.asarray(k)) for t, k in zip(trigrams, n)])
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+        return [(vectors / lengths[:, None]).astype(np.float64).tolist()]
+
+    return stored(map_columns(counts, ["trigram", "n"], {"prototype": "array<double>"}, prototypes, keep=["lang"]), "languages")
+
+
+def identify(docs: DataFrame, prototypes: DataFrame, block_languages: int = 1_000) -> DataFrame:
+    """(doc_id, lang_pred, score) of every document, from its whole text.
+
+    The score is the cosine with the nearest language, cut at 0. Documents are
+    compared with blocks of about ``block_languages`` languages in turn, so any
+    number of languages will do and each task holds one block at a time. Of
+    equally near languages the first in code-point order counts.
+    """
+    blocks = max(1, -(-prototypes.count() // block_languages))
+    found = docs.select("doc_id", "text", F.lit(UNKNOWN).alias("lang_pred"), F.lit(-2.0).alias("cosine"))
+    for block in range(blocks):
+        rows = prototypes.where(F.pmod(F.xxhash64("lang"), F.lit(blocks)) == block).orderBy("lang").toPandas()
+        vectors = np.stack(rows["prototype"]).astype(np.float32) if len(rows) else np.zeros((0, DIMENSIONS), np.float32)
+        shared = docs.sparkSession.sparkContext.broadcast(LanguageProfiles(list(rows["lang"]), vectors))
+
+        def nearer(texts, languages, cosines, shared=shared):
+            if not shared.value.languages:
+                return languages, cosines
+            pairs = [min((-before, lang), (-now, other))
+                     for lang, before, other, now in zip(languages, cosines, *shared.value.predict(texts))]
+            return [lang for _, lang in pairs], [-minus for minus, _ in pairs]
+
+        kept = ["doc_id", "text"] if block + 1 < blocks else ["doc_id"]
+        found = map_columns(found, ["text", "lang_pred", "cosine"], {"nearest": "string", "near": "double"}, nearer, kept
+                            ).withColumnsRenamed({"nearest": "lang_pred", "near": "cosine"})
+    return found.select("doc_id", "lang_pred", F.greatest("cosine", F.lit(0.0)).alias("score"))

@@ -7,6 +7,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -236,10 +237,12 @@ class PersonalDataModel:
 
         Each window is scored by the LSTM. Where windows overlap, a character's
         scores are averaged, weighing the window higher that has it nearer to
-        its middle; the CRF then decodes each stretch of windows as a whole.
+        its middle; the CRF then decodes each stretch of windows as a whole. Very
+        long stretches are decoded in overlapping pieces, to bound the memory.
         """
         step, window = self.window // 2, self.window
-        places = [(i, a, b) for i, text in enumerate(texts) for a, b in self.stretches(text)]
+        places = [(i, a, b) for i, text in enumerate(texts) for start, end in self.stretches(text)
+                  for a, b in pieces(start, end, step)]
         found: list[list[Span]] = [[] for _ in texts]
         places.sort(key=lambda p: p[2] - p[1])
         weight = np.minimum(np.arange(1, window + 1), np.arange(window, 0, -1))[:, None].astype(float)
@@ -266,7 +269,25 @@ class PersonalDataModel:
                 found[i] += [(k, s, e) for k, s, e in tagged_spans(tags[:, row], a)
                              if e <= len(texts[i]) and _complete(k, texts[i][s:e])]
             group = []
-        return found
+        return [without_overlaps(spans) for spans in found]
+
+
+def pieces(start: int, end: int, step: int, steps: int = 512, shared: int = 16) -> list[tuple[int, int]]:
+    """A range cut into pieces of at most ``steps`` steps, each sharing ``shared`` steps with the next."""
+    length, advance = steps * step, (steps - shared) * step
+    return [(a, min(a + length, end)) for a in range(start, max(end - shared * step, start + 1), advance)]
+
+
+def without_overlaps(spans: list[Span]) -> list[Span]:
+    """Spans in order of place; of those that overlap, which pieces with a common part may give, the longest stay."""
+    kept: list[Span] = []
+    for span in sorted(set(spans), key=lambda s: (s[1], -s[2])):
+        if kept and span[1] < kept[-1][2]:
+            if span[2] - span[1] > kept[-1][2] - kept[-1][1]:
+                kept[-1] = span
+        else:
+            kept.append(span)
+    return kept
 
 
 def tagged_spans(tags: np.ndarray, offset: int = 0) -> list[Span]:
@@ -301,26 +322,27 @@ def all_spans(texts: list[str], model: PersonalDataModel) -> list[tuple[list[Spa
     return result
 
 
-def training_windows(texts: list[str], window: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def training_windows(texts: list[str], window: int, max_spans: int = 2_000) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Symbols and tags of windows around labelled spans and around other digits.
 
     Labels are the pattern spans. Each phone number also appears without its
-    plus sign, so that the tagger learns the form and not the sign.
+    plus sign, so that the tagger learns the form and not the sign. A text with
+    more than ``max_spans`` spans gives windows around evenly chosen ones.
     """
     symbols, tags = [], []
     for text in texts:
         spans = pattern_spans(text)
-        inside = [(a, b) for _, a, b in spans]
-        others = [m.start() for m in re.finditer(r"[0-9@]\S*", text) if not any(a <= m.start() < b for a, b in inside)]
-        for n, (at, plus) in enumerate([(a, 0) for _, a, _ in spans] + [(a, 1) for k, a, _ in spans if k == "phone"]
-                                       + [(a, 0) for a in others[:20]] + [(len(text) // 2, 0)]):
+        marked = np.zeros(len(text) + window, dtype=np.int8)
+        for kind, a, b in spans:
+            marked[a:b] = 2 + 2 * KINDS.index(kind)
+            marked[a] -= 1
+        others = list(islice((m.start() for m in re.finditer(r"[0-9@]\S*", text) if not marked[m.start()]), 20))
+        chosen = spans[::-(-len(spans) // max_spans) or 1]
+        for n, (at, plus) in enumerate([(a, 0) for _, a, _ in chosen] + [(a, 1) for k, a, _ in chosen if k == "phone"]
+                                       + [(a, 0) for a in others] + [(len(text) // 2, 0)]):
             start = max(0, at - (7 + 31 * n + len(text)) % (window - 24))
-            part, marks = text[start:start + window], np.zeros(window, dtype=np.int64)
-            for kind, a, b in spans:
-                a, b = a - start, b - start
-                if b > 0 and a < window:
-                    marks[max(a, 0):b] = 2 + 2 * KINDS.index(kind)
-                    marks[max(a, 0)] -= 1
+            part, marks = text[start:start + window], marked[start:start + window].astype(np.int64)
+            marks[0] -= marks[0] > 0 and marks[0] % 2 == 0  # a span cut by the window begins with it
             seen = np.full(window, 32, dtype=np.int64)
             seen[:len(part)] = characters(part)
             if plus:
