@@ -147,6 +147,50 @@ def bill_amount_check(statements: DataFrame, accounts: DataFrame, meter_days: Da
                  .withColumn("difference", F.col("billed_amount") - F.col("expected_amount")))
 
 
+def billed_days(statements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per effective bill and day it covers, with the account's meter and tariff code."""
+    return (effective_statements(statements).join(accounts.select("account_id", "meter_id", "tariff_code"), "account_id")
+            .select("statement_id", "account_id", "meter_id", "tariff_code",
+                    F.explode(F.sequence("period_start", "period_end")).alias("date_key")))
+
+
+def days_to_rebill(bill_days: DataFrame, changes: DataFrame) -> DataFrame:
+    """All days of the bills that ``changes`` touch, with the ``changed_readings`` of the whole bill.
+
+    A change that left energy and region as they were touches no bill.
+    """
+    same = F.col("replaces") & F.col("energy_kwh").eqNullSafe(F.col("old_energy_kwh")) & F.col("region").eqNullSafe(F.col("old_region"))
+    per_day = (changes.filter(~same).groupBy("meter_id", F.col("reading_date").alias("date_key"))
+               .agg(F.count(F.lit(1)).alias("_changed")))
+    touched = (bill_days.join(per_day, ["meter_id", "date_key"]).groupBy("statement_id")
+               .agg(F.sum("_changed").alias("changed_readings")))
+    return bill_days.join(touched, "statement_id")
+
+
+def bill_adjustments(rebilled: DataFrame, silver: DataFrame, changes: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Energy amount of each bill in ``rebilled`` before and after ``changes``, and the difference to charge or credit.
+
+    Changed readings are taken from ``changes`` alone, so the result is the same
+    whether ``silver`` holds them already or not. Readings without a tariff add
+    nothing; standing charges stay out.
+    """
+    keys, none = ["meter_id", "reading_timestamp"], F.lit(None).cast("double")
+    days = rebilled.select("meter_id", "date_key").distinct()
+    kept = (silver.withColumn("date_key", utc_date("reading_timestamp")).join(days, ["meter_id", "date_key"], "left_semi")
+            .join(changes.select(*keys), keys, "left_anti"))
+    changed = changes.withColumn("date_key", F.col("reading_date"))
+    place = ["meter_id", "date_key"]
+    sums = (kept.select(*place, "region", F.col("energy_kwh").alias("before"), F.col("energy_kwh").alias("after"))
+            .unionByName(changed.select(*place, "region", none.alias("before"), F.col("energy_kwh").alias("after")))
+            .unionByName(changed.filter("replaces").select(*place, F.col("old_region").alias("region"),
+                                                           F.col("old_energy_kwh").alias("before"), none.alias("after")))
+            .groupBy(*place, "region").agg(F.sum("before").alias("before"), F.sum("after").alias("after")))
+    amount = lambda kwh: F.coalesce(F.sum(F.col(kwh) * F.col("price_per_kwh")), F.lit(0.0))
+    return (with_tariff(rebilled.join(sums, place), tariffs).groupBy("statement_id", "account_id", "changed_readings")
+            .agg(amount("before").alias("old_amount"), amount("after").alias("new_amount"))
+            .withColumn("adjustment", F.round(F.col("new_amount") - F.col("old_amount"), 8)))
+
+
 def billing_variance(statements: DataFrame, accounts: DataFrame, silver: DataFrame) -> DataFrame:
     """Billed against metered kWh of the account's meter over the billed days.
 

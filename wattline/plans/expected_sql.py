@@ -409,6 +409,37 @@ runs AS (SELECT *, sum(gap) OVER (PARTITION BY source_table, owner ORDER BY day)
 SELECT source_table, owner, min(day) AS overlap_start, max(until) AS overlap_end, CAST(max(n) AS BIGINT) AS most_periods
 FROM runs GROUP BY source_table, owner, run"""
 
+REBILLING_SQL = _with(""",
+source AS (""" + SILVER_SQL.replace("FROM meter_readings", "FROM reading_updates") + """),
+changes AS (SELECT n.*, o.region AS old_region, o.energy_kwh AS old_kwh, o.meter_id IS NOT NULL AS replaces
+            FROM source n LEFT JOIN silver o ON o.meter_id = n.meter_id AND o.reading_timestamp = n.reading_timestamp
+            WHERE o.meter_id IS NULL OR n.ingested_at > o.ingested_at),
+merged AS (SELECT s.meter_id, s.reading_timestamp, s.region, s.energy_kwh FROM silver s
+           WHERE NOT EXISTS (SELECT 1 FROM changes c WHERE c.meter_id = s.meter_id AND c.reading_timestamp = s.reading_timestamp)
+           UNION ALL SELECT meter_id, reading_timestamp, region, energy_kwh FROM changes),
+eff AS (""" + EFFECTIVE_STATEMENTS_SQL + """),
+bills AS (SELECT e.*, a.meter_id, a.tariff_code FROM eff e JOIN meter_accounts a ON a.account_id = e.account_id),
+touched AS (SELECT b.statement_id, count(*) AS changed_readings
+            FROM bills b JOIN changes c ON c.meter_id = b.meter_id
+             AND CAST(timezone('UTC', c.reading_timestamp) AS DATE) BETWEEN b.period_start AND b.period_end
+            WHERE NOT c.replaces OR c.region IS DISTINCT FROM c.old_region OR c.energy_kwh IS DISTINCT FROM c.old_kwh
+            GROUP BY b.statement_id),
+readings AS (SELECT 'old' AS state, meter_id, region, energy_kwh, CAST(timezone('UTC', reading_timestamp) AS DATE) AS day FROM silver
+             UNION ALL SELECT 'new', meter_id, region, energy_kwh, CAST(timezone('UTC', reading_timestamp) AS DATE) FROM merged),
+used AS (SELECT b.statement_id, r.state, r.day, r.region, b.tariff_code, sum(r.energy_kwh) AS kwh
+         FROM touched JOIN bills b USING (statement_id)
+         JOIN readings r ON r.meter_id = b.meter_id AND r.day BETWEEN b.period_start AND b.period_end GROUP BY ALL),
+amounts AS (SELECT u.statement_id, u.state, sum(u.kwh * (
+              SELECT arg_max(t.price_per_kwh, t.valid_from) FROM tariffs t
+              WHERE t.tariff_code = u.tariff_code AND t.region = u.region AND t.valid_from <= u.day
+                AND (t.valid_to IS NULL OR u.day < t.valid_to))) AS amount FROM used u GROUP BY ALL)
+SELECT b.statement_id, b.account_id, CAST(t.changed_readings AS BIGINT) AS changed_readings,
+       coalesce(o.amount, 0.0) AS old_amount, coalesce(n.amount, 0.0) AS new_amount,
+       round(coalesce(n.amount, 0.0) - coalesce(o.amount, 0.0), 8) AS adjustment
+FROM touched t JOIN bills b USING (statement_id)
+LEFT JOIN amounts o ON o.statement_id = b.statement_id AND o.state = 'old'
+LEFT JOIN amounts n ON n.statement_id = b.statement_id AND n.state = 'new'""")
+
 ALL: dict[str, str] = {
     "standardize": STANDARDIZE_SQL,
     "classify_rows": CLASSIFY_ROWS_SQL,
@@ -455,6 +486,7 @@ ALL: dict[str, str] = {
     "measure_cube": MEASURE_CUBE_SQL,
     "kpi_restatements": KPI_RESTATEMENTS_SQL,
     "bill_amount_check": BILL_AMOUNT_CHECK_SQL,
+    "rebilling_job": REBILLING_SQL,
     "revenue_model_job": REVENUE_FACT_SQL,
     "measures_by_slice": MEASURES_BY_SLICE_SQL,
     "meter_hourly_series": METER_HOURLY_SERIES_SQL,

@@ -19,6 +19,7 @@ Layout below the warehouse root (all Parquet):
 * ``meter_latest``       each meter's latest reading, from which ``dim_meter`` is kept current
 * ``active_meter_summaries`` one sketch of active meters per day and region
 * ``region_repairs``     unknown regions found by the last repair, with the region meant
+* ``rebilled_readings``, ``bill_adjustments`` one folder per correction batch: what it changed, and each bill's charge or credit
 * ``fact_energy_revenue``, ``fact_billing_statement``, ``dim_customer``,
   ``dim_location``, ``dim_energy_product``: the revenue model
 
@@ -736,6 +737,13 @@ def refresh_dimensions(spark: SparkSession, silver: DataFrame, wh: Warehouse) ->
     extend_calendar(spark, silver, wh)
 
 
+def note_pending(spark: SparkSession, wh: Warehouse, days: list) -> None:
+    """Note days that gold has to take up, before silver changes: a day too many costs a little work, a missing one
+    would lose changes."""
+    (spark.createDataFrame([(d,) for d in days], PENDING_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(wh.path("gold_pending")))
+
+
 def publish_pending(spark: SparkSession, wh: Warehouse) -> None:
     """Let fact, dimensions and KPIs take up every silver change that they lack.
 
@@ -779,9 +787,7 @@ def incremental_energy_job(spark: SparkSession, landed: DataFrame, wh: Warehouse
         if ingest_days:
             append_quarantine(curate.rejected_rows(classified), wh, ingest_days)
         if reading_days:
-            # Noted before the merge: a day too many costs a little work, a missing one would lose changes.
-            (spark.createDataFrame([(d,) for d in reading_days], PENDING_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(wh.path("gold_pending")))
+            note_pending(spark, wh, reading_days)
             merge_silver(spark, curate.keep_latest(classified), wh, reading_days)
         total, rejected = metrics["total_rows"], metrics["rejected_rows"]
         return metrics, total, total - rejected, rejected
@@ -837,6 +843,40 @@ def revenue_model_job(spark: SparkSession, meter_days: DataFrame, accounts: Data
     return spark.read.parquet(revenue)
 
 
+def rebilling_job(spark: SparkSession, source: DataFrame, statements: DataFrame, accounts: DataFrame, tariffs: DataFrame,
+                  wh: Warehouse) -> DataFrame:
+    """Merge corrected readings (one valid row per key) into stored silver, and store the charge or credit that
+    follows for every bill with a changed reading. Returns these adjustments.
+
+    What the batch changes is written first. A run that dies later is finished
+    from there by the next one, so no adjustment is lost or made twice; the same
+    batch again changes nothing and adjusts nothing. Gold takes the touched days
+    up in its next scheduled run.
+    """
+    changed, adjusted = wh.path("rebilled_readings"), wh.path("bill_adjustments")
+
+    def settle(number: int) -> DataFrame:
+        changes = spark.read.parquet(f"{changed}/{number:012d}")
+        days = distinct_values(changes, "reading_date")
+        if days:
+            note_pending(spark, wh, days)
+            merge_silver(spark, changes.select(*SILVER_COLUMNS), wh, days)
+        rebilled = billing.days_to_rebill(billing.billed_days(statements, accounts), changes)
+        silver = read_silver(spark, wh, distinct_values(rebilled, "date_key"))
+        path = f"{adjusted}/{number:012d}"
+        tables.overwrite_table(billing.bill_adjustments(rebilled, silver, changes, tariffs), path)
+        return spark.read.parquet(path)
+
+    last = newest_finished(spark, changed) or 0
+    if last > (newest_finished(spark, adjusted) or 0):
+        settle(last)
+    rows = _with_reading_date(source)
+    accepted = tables.accepted_rows(rows, wh.silver, SILVER_SCHEMA, READING_KEYS, "ingested_at", "reading_date",
+                                    distinct_values(rows, "reading_date"), standing(spark, wh), ["region", "energy_kwh"])
+    tables.overwrite_table(accepted, f"{changed}/{last + 1:012d}")
+    return settle(last + 1)
+
+
 def active_meters_job(spark: SparkSession, fact: DataFrame, wh: Warehouse, span_days: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Store one summary of active meters per day and region; estimates any trailing span from them alone."""
     path = wh.path("active_meter_summaries")

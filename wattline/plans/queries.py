@@ -436,6 +436,15 @@ def revenue_model_job(spark: SparkSession, root: str) -> DataFrame:
                                   L.table("billing_statements"), _warehouse(spark, "revenue_model"))
 
 
+def rebilling_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the correction batch into stored silver; returns the charge or credit of every bill it changes."""
+    wh = _warehouse(spark, "rebilling")
+    L = Layers(spark, root)
+    jobs.store_silver(L.silver, wh)
+    return jobs.rebilling_job(spark, L.updates_source, L.table("billing_statements"), L.table("meter_accounts"),
+                              L.table("tariffs"), wh)
+
+
 # ------------------------------------------------------------------ models
 
 def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
