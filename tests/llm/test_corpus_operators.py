@@ -1,5 +1,7 @@
 """Search, mixing, archives, duplicates, licenses and decontamination against brute force or exact round trips."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,9 +38,32 @@ def test_top_k_equals_brute_force(spark):
     assert topk.exact_top_k(q.where("vec_id < 2"), q.where("vec_id = 0")).count() == 1
 
 
-def test_targets_share_what_full_sources_leave():
-    assert mixing.source_targets(np.array([10, 1000, 990]), np.array([1., 1., 2.]), 3) == pytest.approx([30, 1970 / 3, 3940 / 3])
-    assert mixing.source_targets(np.array([0, 0]), np.array([1., 2.]), 3) == pytest.approx([0, 0])
+def test_targets_share_what_full_sources_leave(spark):
+    def targets(sizes, weights):
+        docs = documents(spark, [(i, "w " * n, f"s{i}") for i, n in enumerate(sizes)])
+        rows = mixing.plan_mix(docs, weights=weights).sources.orderBy("place").collect()
+        assert [r["source_size"] for r in rows] == sizes
+        return [r.target for r in rows]
+
+    assert targets([10, 1000, 990], (1, 1, 2)) == pytest.approx([30, 1970 / 3, 3940 / 3])
+    assert targets([0, 0], (1, 2)) == pytest.approx([0, 0])
+
+
+def test_as_many_sources_as_documents(spark):
+    docs = documents(spark, [(i, f"word{i} " * (i % 90), f"host{i}" if i else None) for i in range(6000)])
+    plan = mixing.plan_mix(docs, block_words=8, shard_slots=512)
+    places = [r.source for r in plan.sources.orderBy("place").collect()]
+    assert places == sorted(f"host{i}" for i in range(1, 6000)) + [None]
+    taken = defaultdict(int)
+    for r in mixing.taken_words(plan).collect():
+        # Half a block for rounding, and a last block of 1 word may stand for one of 8.
+        assert abs(r.taken - r.target) <= 12 and r.taken <= 3 * r["size"]
+        taken[r.doc_id] += r.taken
+    assert len(taken) == 6000
+    words_of = defaultdict(int)
+    for r in mixing.mixed_text(docs, plan).collect():
+        words_of[r.doc_id] += len(r.text.split())
+    assert {i: n for i, n in taken.items() if n} == words_of
 
 
 def test_permutation_has_every_position_once():
