@@ -289,3 +289,28 @@ def test_slots_are_made_by_several_tasks_and_in_small_batches(spark):
     tasks = mix.slots.groupBy(F.input_file_name()).count().collect()
     assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 30_000
     assert mix.slots.select("shard", "slot").distinct().count() == 30_000
+
+
+def test_divided_leaf_compares_all_close_pairs_and_few_others():
+    rng = np.random.default_rng(4)
+    tree = simhash.VantageTree(*(np.zeros(0, np.int64) for _ in range(5)))
+    assert [len(x) for x in tree.route(np.zeros(3, np.uint32), 1)] == [3, 3, 3]
+    work = []
+    for n in (2_000, 64_000):
+        codes = rng.integers(0, 2 ** 32, n, dtype=np.uint32)
+        codes[1::2] = codes[::2] ^ (np.uint32(1) << rng.integers(0, 32, n // 2, dtype=np.uint32))  # pairs one bit apart
+        home = rng.random(n) < 0.5
+        parts = list(simhash.divided_leaf(codes, home, reach=1, leaf_rows=100))
+        met = set()
+        for rows, at_home in parts:
+            pair, members = np.unique(rows // 2, return_counts=True)
+            met |= set(pair[members == 2]) & set(rows[at_home] // 2)
+        assert met >= {i // 2 for i in range(0, n, 2) if home[i] or home[i + 1]}
+        work.append(sum(len(rows) * int(at_home.sum()) for rows, at_home in parts) / home.sum())
+    assert work[1] < 4 * work[0]  # 32 times the codes
+
+
+def test_helper_columns_clash_with_none_of_the_documents(spark):
+    docs = documents(spark, [(1, "a b c d", "s"), (2, "a b c d", "s"), (3, "e f g h", "s")]).withColumn("row_hash", F.lit("mine"))
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and {(r.doc_id, r.row_hash) for r in kept.collect()} == {(1, "mine"), (3, "mine")}

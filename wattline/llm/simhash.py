@@ -3,6 +3,7 @@ when few bits differ, found with vantage-point trees over Hamming distance."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -55,17 +56,21 @@ class VantageTree:
     outer: np.ndarray
     parts: np.ndarray
 
-    def route(self, codes: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def route(self, codes: np.ndarray, reach: int, at_home: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, leaf, home) of each code's own leaf and of the leaves it visits.
 
+        Where the codes are those of one leaf of a larger tree, ``at_home`` tells
+        which of them only visit it.
+
         By the triangle inequality, a code within ``reach`` bits can lie on the
         other side of a boundary only if the distance to the vantage point is
         within ``reach`` of the radius. Every pair that close meets in the home
         leaf of one of the two, so codes at home visit outwards only.
         """
+        row, node = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        home = np.ones(len(codes), bool) if at_home is None else at_home
         if not len(self.vantage):
-            return np.arange(len(codes)), np.zeros(len(codes), np.int64), np.ones(len(codes), bool)
-        row, node, home = np.arange(len(codes)), np.zeros(len(codes), np.int64), np.ones(len(codes), bool)
+            return row, node, home
         done = []
         while len(row):
             gap = np.bitwise_count(codes[row] ^ self.vantage[node]).astype(np.int64) - self.radius[node]
@@ -139,12 +144,30 @@ def leaf_links(prints: np.ndarray, home: np.ndarray, max_bits: int, block: int =
     return labels
 
 
+def divided_leaf(codes: np.ndarray, home: np.ndarray, reach: int, leaf_rows: int,
+                 sample_rows: int = 16_384) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Divide a leaf that holds many more than ``leaf_rows`` codes at home by a tree of its own.
+
+    Yields (rows, home) for each part. The tree over all codes comes from a
+    bounded sample, so its leaves grow with the table; with this second tree the
+    comparisons of each code grow with the depth of the trees, not with the table.
+    """
+    own = codes[home]
+    sample = own[::-(-len(own) // sample_rows) or 1]
+    tree = build_tree(sample, max(4, round(2 * leaf_rows * len(sample) / max(len(own), 1))))
+    row, leaf, at_home = tree.route(codes, reach, home)
+    order = np.argsort(leaf, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1):
+        yield row[part], at_home[part]
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = 3, leaf_rows: int = 512, sample_rows: int = 16_384) -> DataFrame:
     """Links (a, b) between the ``node`` ids of distinct ``fp`` values at most ``max_bits`` bits apart.
 
     Two fingerprints that close agree in one 32-bit half up to ``max_bits // 2``
     bits. So each half has its own vantage-point tree with that small reach,
-    grown from a bounded sample, and leaves share few border codes. Pairs are
+    grown from a bounded sample, and leaves share few border codes. Large leaves
+    are divided again where they are compared. Pairs are
     confirmed on all 64 bits. The links join the same groups as all pairs do;
     not every pair is listed.
     """
@@ -171,10 +194,14 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, leaf_rows: int = 512
                     names=["leaf", "part", "node", "fp", "home"])
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        node = rows["node"].to_numpy()
-        first = leaf_links(rows["fp"].to_numpy().view(np.uint64), rows["home"].to_numpy(), max_bits)
-        linked = first != np.arange(len(first))
-        return pd.DataFrame({"a": node[linked], "b": node[first[linked]]})
+        node, fp = rows["node"].to_numpy(), rows["fp"].to_numpy().view(np.uint64)
+        a, b = [], []
+        for part, home in divided_leaf(halves(fp)[rows["leaf"].iat[0] % 2], rows["home"].to_numpy(), reach, leaf_rows):
+            first = leaf_links(fp[part], home, max_bits)
+            linked = first != np.arange(len(first))
+            a.append(node[part[linked]])
+            b.append(node[part[first[linked]]])
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     dealt = prints.select("node", "fp").mapInArrow(deal, "leaf int, part int, node long, fp long, home boolean")
     return dealt.groupBy("leaf", "part").applyInPandas(link, "a long, b long").where("a <> b")
@@ -219,12 +246,15 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     reruns agree. Rows without a doc_id stay only where their group has no
     other. Different texts with one doc_id are different documents.
     """
-    keyed = docs.withColumn("simhash_row", F.xxhash64(*docs.columns))
-    prints = _fingerprints(keyed, shingle_words, ["doc_id", "simhash_row"])
-    best = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "simhash_row")
+    row = "row_hash"
+    while row in docs.columns:
+        row += "_"
+    keyed = docs.withColumn(row, F.xxhash64(*docs.columns))
+    prints = _fingerprints(keyed, shingle_words, ["doc_id", row])
+    best = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(row).alias("row"))
     # Nodes are the fingerprints themselves: an id may stand for several texts.
     distinct = stored(prints.groupBy("fp").agg(F.min(best).alias("best")).withColumn("node", F.col("fp")), "simhash-distinct")
     kept = (_components(distinct, max_bits).groupBy("component").agg(F.min("best").alias("best"))
-            .select(F.col("best.doc_id").alias("kept_id"), F.col("best.simhash_row").alias("kept_row")))
-    same = (F.col("simhash_row") == F.col("kept_row")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "simhash_row"]).drop("simhash_row")
+            .select(F.col("best.doc_id").alias("kept_id"), F.col("best.row").alias("kept_row")))
+    same = (keyed[row] == kept["kept_row"]) & keyed["doc_id"].eqNullSafe(kept["kept_id"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", row]).drop(row)
