@@ -165,6 +165,11 @@ def test_load_clusters_separate_day_and_night_profiles(spark):
     assert len(clusters["day"]) == len(clusters["night"]) == 1 and clusters["day"] != clusters["night"]
 
 
+def test_load_clusters_read_stored_profiles_instead_of_the_readings(spark, small_root):
+    files = queries.meter_load_clusters(spark, small_root).inputFiles()
+    assert files and not [f for f in files if "meter_readings" in f]
+
+
 def test_temperature_sensitivity_values(spark):
     rows = [("up", 2.0 * t, float(t)) for t in range(5)] + [("up", 99.0, None), ("up", float("nan"), 3.0)]
     rows += [("down", -1.0 * t, float(t)) for t in range(5)] + [("flat", 1.0, float(t)) for t in range(5)] + [("one", 1.0, 1.0)]
