@@ -118,3 +118,11 @@ def test_rule_violation_counts_count_every_rule(spark):
     assert out["MISSING_METER_ID"].first_failures == 1
     assert out["MISSING_REGION"].share == 1 / 3
     assert out["INVALID_TIMESTAMP"].violations == 0
+
+
+def test_each_text_is_parsed_once_however_many_conditions_use_it(spark, tmp_path):
+    raw(spark, [row()]).write.parquet(str(tmp_path / "raw"))
+    stored = spark.read.parquet(str(tmp_path / "raw"))
+    valid = curate.valid_rows(curate.classify_rows(curate.standardize(stored)))
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2  # one for the time, one for the kWh

@@ -18,24 +18,22 @@ class QualityGateError(ValueError):
     """A batch failed the promotion gate."""
 
 
-def quality_metrics(classified: DataFrame, keys: list[str] | None = None, extra: list | None = None) -> DataFrame:
+def quality_metrics(classified: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row: total, rejected and duplicate-key rows and the three rates.
 
     Duplicates are rows minus distinct key tuples, with NULL equal to NULL
     (the key is wrapped in a struct, which is never NULL itself) and rejected
     rows included. valid_rate is 1 - rejection_rate. Empty input gives zeros.
-    A single aggregate, so the input is scanned once; ``extra`` aggregate
-    columns ride along in the same pass and are returned after the rates.
+    A single aggregate, so the input is scanned once. It only counts, so Spark
+    groups the keys by hashing and never sorts the rows.
     """
     keys = keys or READING_KEYS
     has_status = "dq_status" in classified.columns
     rejected = F.count_if(F.col("dq_status") == REJECTED) if has_status else F.lit(0)
-    extra = extra or []
     m = classified.agg(
         F.count(F.lit(1)).alias("total_rows"),
         rejected.cast("long").alias("rejected_rows"),
-        F.count_distinct(F.struct(*keys)).alias("_distinct_keys"), *extra)
-    extra_names = [c for c in m.columns if c not in ("total_rows", "rejected_rows", "_distinct_keys")]
+        F.count_distinct(F.struct(*keys)).alias("_distinct_keys"))
     total = F.col("total_rows").cast("double")
     rej_rate = F.when(F.col("total_rows") > 0, F.col("rejected_rows") / total).otherwise(F.lit(0.0))
     return (m.withColumn("duplicate_rows", (F.col("total_rows") - F.col("_distinct_keys")).cast("long"))
@@ -43,8 +41,7 @@ def quality_metrics(classified: DataFrame, keys: list[str] | None = None, extra:
                      rej_rate.alias("rejection_rate"),
                      F.when(F.col("total_rows") > 0, F.col("duplicate_rows") / total).otherwise(F.lit(0.0))
                      .alias("duplicate_rate"),
-                     F.when(F.col("total_rows") > 0, F.lit(1.0) - rej_rate).otherwise(F.lit(0.0)).alias("valid_rate"),
-                     *extra_names))
+                     F.when(F.col("total_rows") > 0, F.lit(1.0) - rej_rate).otherwise(F.lit(0.0)).alias("valid_rate")))
 
 
 def quality_gate(metrics: DataFrame, most_rejected: float = 0.02, most_repeated: float = 0.01,
