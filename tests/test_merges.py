@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from frames import compare, spark_result
 from wattline.operators import measures, merges
+from wattline.sources import tables
 
 SCHEMA = "k string, v string, ingested_at timestamp"
 
@@ -52,3 +53,18 @@ def test_kpi_upsert_replaces_matched_groups_and_keeps_others(spark):
     source = kpi_rows(spark, [(d, "north", 1.0, 1.0, 1, 1, 1.0), (d, "east", 2.0, 2.0, 1, 1, 2.0)])
     out = {r.region: r.total_energy_kwh for r in merges.kpi_upsert(target, source).collect()}
     assert out == {"north": 1.0, "south": 5.0, "east": 2.0}
+
+
+def test_a_full_write_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            computed.add(len(part))
+            yield part
+
+    days = spark.range(1000, numPartitions=4).selectExpr("date_add(DATE'2025-01-01', cast(id % 3 AS int)) AS day", "id")
+    rows = tables.clustered(days.mapInPandas(count, "day date, id long"), ["day"], ["id"])
+    tables.overwrite_table(rows, str(tmp_path / "table"), ["day"])
+    assert computed.value == 1000
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 1000
