@@ -267,6 +267,30 @@ def test_incremental_runs_publish_once_a_batch_passes(spark, wh):
     assert audit == [("run-2", "gold")]
 
 
+def test_a_scheduled_run_publishes_only_rows_ingested_since_the_earliest_pending_change(spark, wh, monkeypatch):
+    published, merge_fact = [], jobs.merge_fact
+
+    def watched(spark, source, *rest):
+        published.append(sorted(x.meter_id for x in source.collect()))
+        return merge_fact(spark, source, *rest)
+
+    monkeypatch.setattr(jobs, "merge_fact", watched)
+    limits = {"most_repeated": 1.0, "most_rejected": 1.0, "least_valid": 0.0}
+
+    def run(meter, kwh, day):
+        batch = raw(spark, [r(meter, "2025-01-01 01:00:00", kwh, dt.datetime(2025, 1, day))])
+        jobs.incremental_energy_job(spark, batch, wh, f"run-{day}", "dev", limits)
+
+    run("M1", "1.0", 2)
+    run("M2", "2.0", 3)
+    # A correction from outside the scheduled runs may be older than what they bring.
+    jobs.silver_curation_job(spark, raw(spark, [r(m, "2025-01-01 01:00:00", "5.0", dt.datetime(2025, 1, 4)) for m in ("M1", "M3")]), wh)
+    run("M4", "4.0", 5)
+    assert published == [["M1"], ["M2"], ["M1", "M3", "M4"]]
+    fact = {x.meter_id: x.energy_kwh for x in jobs.read_fact(spark, wh).collect()}
+    assert fact == {"M1": 5.0, "M2": 2.0, "M3": 5.0, "M4": 4.0}
+
+
 def test_history_backfill_opens_a_version_per_region_change(spark, wh):
     from wattline.functions.keys import version_key
     regions = {1: "north", 2: "north", 4: "south", 7: "north"}
