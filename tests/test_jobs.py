@@ -11,6 +11,7 @@ from wattline.operators import curate, measures, merges, quality
 from wattline.plans import jobs
 from wattline.plans.layers import Layers
 from wattline.schemas import RAW_SCHEMA, READING_KEYS, SILVER_COLUMNS
+from wattline.session import LARGEST_SPLIT
 from wattline.sources import tables
 
 
@@ -291,6 +292,18 @@ def test_a_scheduled_run_publishes_only_rows_ingested_since_the_earliest_pending
     assert fact == {"M1": 5.0, "M2": 2.0, "M3": 5.0, "M4": 4.0}
 
 
+def test_export_files_are_read_in_small_splits(spark, wh, tmp_path):
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    (tmp_path / "export.csv").write_text("meter_id,reading_timestamp,region,energy_kwh\nM1,2025-01-01 00:00:00,north,1.0\n")
+    try:
+        spark.conf.set(setting, "134217728")
+        jobs.bronze_ingest_job(spark, str(tmp_path / "export.csv"), wh, dt.datetime(2025, 1, 2))
+        assert int(spark.conf.get(setting)) == LARGEST_SPLIT
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def test_history_backfill_opens_a_version_per_region_change(spark, wh):
     from wattline.functions.keys import version_key
     regions = {1: "north", 2: "north", 4: "south", 7: "north"}
