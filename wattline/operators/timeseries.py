@@ -80,24 +80,30 @@ def hourly_series(silver: DataFrame, longest_gap_hours: int = 24) -> DataFrame:
     spread evenly over that time. So a meter's total is kept and long gaps stay
     empty. NaN and infinite readings are left out.
 
-    The previous reading is sought within each (meter, hour) first and, for the
-    first reading of an hour, in the last hour before that has any. No window
-    spans all readings of a busy meter.
+    The previous reading is sought within each (meter, day) first and, for the
+    first reading of a day, in the last day before that has any. No window
+    spans all readings of a busy meter. The time covered is divided at midnight
+    and dealt out by day before it is divided into hours, so the many hours of
+    long gaps are made where they are summed.
     """
-    hour = 3_600_000_000
+    hour, day = 3_600_000_000, 86_400_000_000
     rows = _finite(silver).select("meter_id", "energy_kwh", F.unix_micros("reading_timestamp").alias("_end")).withColumn(
-        "_hour", F.expr(f"_end - pmod(_end, {hour})"))
-    hours = rows.groupBy("meter_id", "_hour").agg(F.max("_end").alias("_last")).withColumn(
-        "_before", F.lag("_last").over(Window.partitionBy("meter_id").orderBy("_hour")))
-    within = F.lag("_end").over(Window.partitionBy("meter_id", "_hour").orderBy("_end"))
-    covered = (rows.withColumn("_within", within).join(hours, ["meter_id", "_hour"])
+        "_day", F.expr(f"_end - pmod(_end, {day})"))
+    days = rows.groupBy("meter_id", "_day").agg(F.max("_end").alias("_last")).withColumn(
+        "_before", F.lag("_last").over(Window.partitionBy("meter_id").orderBy("_day")))
+    within = F.lag("_end").over(Window.partitionBy("meter_id", "_day").orderBy("_end"))
+    covered = (rows.withColumn("_within", within).join(days, ["meter_id", "_day"])
                .withColumn("_previous", F.coalesce("_within", "_before"))
                .withColumn("_start", F.expr(f"if(_end - _previous <= {longest_gap_hours * hour}, _previous, _end - {hour})"))
                .withColumn("_start", F.coalesce("_start", F.col("_end") - hour)))
-    parts = covered.select("meter_id", "energy_kwh", "_start", "_end", F.explode(F.expr(
-        f"sequence(_start - pmod(_start, {hour}), _end - 1 - pmod(_end - 1, {hour}), {hour}L)")).alias("_hour"))
+    pieces = covered.select("meter_id", "energy_kwh", "_start", "_end", F.explode(F.expr(
+        f"sequence(_start - pmod(_start, {day}), _end - 1 - pmod(_end - 1, {day}), {day}L)")).alias("_day")).repartition(
+        "meter_id", "_day")
+    parts = pieces.select("*", F.explode(F.expr(
+        f"""sequence(greatest(_day, _start - pmod(_start, {hour})),
+                     least(_day + {day - hour}, _end - 1 - pmod(_end - 1, {hour})), {hour}L)""")).alias("_hour"))
     overlap = F.expr(f"least(_end, _hour + {hour}) - greatest(_start, _hour)")
-    return (parts.withColumn("_overlap", overlap).groupBy("meter_id", "_hour")
+    return (parts.withColumn("_overlap", overlap).groupBy("meter_id", "_day", "_hour")
             .agg(F.sum(F.expr("energy_kwh * _overlap / (_end - _start)")).alias("energy_kwh"),
                  (F.sum("_overlap") / 60_000_000).alias("covered_minutes"))
             .select("meter_id", F.timestamp_micros("_hour").alias("hour_start"), "energy_kwh", "covered_minutes"))
